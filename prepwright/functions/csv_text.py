@@ -1,0 +1,31 @@
+"""RFC 4180 records of a CSV file that is held in a column.
+
+Spark's CSV reader works on paths and applies one header to all files. These expressions let each
+row carry a whole file with a header of its own.
+"""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# Possessive repeats keep matching linear and free of recursion, however long a record is.
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|"|\r(?!\n))++'
+_CELL_AND_COMMA = r'((?:[^",]++|"[^"]*+"|")*+),'
+_QUOTED = r'(?s)\A"(.*)"\z'
+
+
+def csv_records(text: Column) -> Column:
+    """The records of a file, ended by LF or CRLF outside quotes. Blank lines are skipped."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def csv_cells(record: Column) -> Column:
+    """The cells of a record, unquoted but not trimmed."""
+    cells = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+    return F.when(record.contains('"'), F.transform(cells, _unquote)).otherwise(
+        F.split(record, ",")
+    )
+
+
+def _unquote(cell: Column) -> Column:
+    inner = F.replace(F.regexp_replace(cell, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
+    return F.when(cell.startswith('"'), inner).otherwise(cell)
