@@ -26,6 +26,11 @@ def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
 
 
+def is_blank(text: Column) -> Column:
+    """Whether ``text`` is empty or all Unicode white space."""
+    return ~text.rlike(r"\P{IsWhite_Space}")
+
+
 def file_name(path: Column) -> Column:
     """What follows the last slash."""
     return F.substring_index(path, "/", -1)

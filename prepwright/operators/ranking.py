@@ -91,6 +91,23 @@ def number_rows(
     )
 
 
+def number_all(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts all rows from 1 in a unique order, with one shuffle.
+
+    After a sort each task numbers its own rows. The offsets to add are one row per task.
+    """
+    marked = checkpoint(
+        frame.orderBy(*order_by).withColumns(
+            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+        )
+    )
+    slices = marked.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
+    shift = sum_before(F.col("n"), Window.orderBy("_slice")) - F.col("first") + 1
+    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
+    numbered = marked.join(shifts, "_slice").withColumn(name, F.col("_serial") + F.col("_shift"))
+    return numbered.drop("_slice", "_serial", "_shift")
+
+
 def first_rows(frame: DataFrame, limit: int, *, by: Sequence[str], row_id: str) -> DataFrame:
     """The first ``limit`` rows of each group by a unique integer id, numbered."""
     slices = F.shiftright(row_id, ID_SLICE_BITS)

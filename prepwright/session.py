@@ -38,9 +38,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable], threads: int
 
     The threads inherit the caller's job group, so cancelling the caller cancels their jobs too.
     """
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inherit(action)) for action in actions]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         try:
             return [future.result() for future in futures]
         finally:
