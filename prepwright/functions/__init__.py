@@ -1 +1 @@
-"""Row-level expressions: ``Column`` in, ``Column`` out, all evaluated inside the JVM."""
+"""Row-level expressions: ``Column`` in, ``Column`` out."""

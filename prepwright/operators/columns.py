@@ -66,6 +66,29 @@ def add_pairwise_products(frame: DataFrame, columns: Sequence[str]) -> DataFrame
     return frame.withColumns({name: wide[a] * wide[b] for name, (a, b) in pairs.items()})
 
 
+def with_feature_list(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``features``, the columns as doubles, and the names of its ``missing_columns``.
+
+    No gap ever enters a list of features: if a value is missing, the whole list is null.
+    """
+    values = {name: nan_to_null(F.col(name)) for name in columns}
+    gaps = F.array(*[F.when(value.isNull(), name).otherwise("") for name, value in values.items()])
+    listed = frame.withColumn("missing_columns", F.array_remove(gaps, ""))
+    complete = F.array_size("missing_columns") == 0
+    return listed.withColumn("features", F.when(complete, F.array(*values.values())))
+
+
+def with_computed_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add costly columns that later filters will use.
+
+    Spark moves a filter below a projection by copying the projected expressions into it, so they
+    are computed again for every mention. It does not move a filter below a generator.
+    """
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    kept = [name for name in frame.columns if name not in columns]
+    return frame.select(*kept, F.inline(F.array(row)))
+
+
 def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``keep``, ``column_no`` and ``value`` (NaN as null).
 

@@ -117,24 +117,27 @@ class CategoryIndex:
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, frame: DataFrame, columns: Sequence[str], levels: int = 64) -> "CategoryIndex":
+    def learn(cls, frame: DataFrame, columns: Sequence[str], levels: int) -> "CategoryIndex":
         """Give each column at most ``levels`` indexes, 0 included."""
         by_count = Window.partitionBy("column_name").orderBy(F.desc("count"), "category")
-        counts = _stack_categories(frame, columns).dropna().groupBy("column_name", "category").count()
-        ranked = counts.withColumn("index", F.row_number().over(by_count))
-        found = sorted(ranked.filter(F.col("index") < levels).collect(), key=lambda r: r["index"])
+        ranked = (
+            _stack_categories(frame, columns)
+            .dropna()
+            .groupBy("column_name", "category")
+            .count()
+            .withColumn("place", F.row_number().over(by_count))
+            .filter(F.col("place") < levels)
+        )
+        found = sorted(ranked.collect(), key=lambda row: row.place)
         return cls({n: [r.category for r in found if r.column_name == n] for n in columns})
 
-    @property
-    def levels(self) -> dict[str, int]:
-        """How many indexes each column has."""
-        return {name: len(values) + 1 for name, values in self.categories.items()}
-
     def apply(self, frame: DataFrame) -> DataFrame:
-        """Replace the columns by their indexes."""
+        """Replace the columns by their indexes, marked so that MLlib treats them as unordered."""
 
         def index(name: str) -> Column:
-            known = F.lit(self.categories[name]).cast("array<string>")
-            return F.coalesce(F.array_position(known, F.col(name)), F.lit(0))
+            known = self.categories[name]
+            place = F.array_position(F.lit(known).cast("array<string>"), F.col(name))
+            levels = {"type": "nominal", "num_vals": max(2, len(known) + 1)}
+            return F.coalesce(place, F.lit(0.0)).alias(name, metadata={"ml_attr": levels})
 
-        return frame.withColumns({name: index(name) for name in self.categories})
+        return frame.select(*[index(n) if n in self.categories else n for n in frame.columns])

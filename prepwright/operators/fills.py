@@ -6,11 +6,12 @@ A column without any value has no mean, median or mode; its fill is ``None`` and
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.functions.missing import present
 from prepwright.functions.numbers import nan_to_null
+from prepwright.operators.columns import stack_numbers
 from prepwright.operators.frequencies import column_modes
 from prepwright.operators.quantiles import exact_quartiles
 
@@ -28,6 +29,29 @@ def learn_modes(frame: DataFrame, columns: Sequence[str]) -> Fills:
     return {name: modes[f"{name}_mode"] for name in columns}
 
 
+def learn_modes_and_means(frame: DataFrame, modes: Sequence[str], means: Sequence[str]) -> Fills:
+    """``learn_modes`` of some numeric columns and ``learn_means`` of others, from one scan.
+
+    Values are counted per column and candidate; a column that takes its mean has one candidate.
+    """
+    columns = [*modes, *means]
+    number = F.col("column_no")
+    candidates = (
+        stack_numbers(frame, columns)
+        .dropna()
+        .withColumn("mode", F.when(number < len(modes), F.col("value")))
+        .groupBy("column_no", "mode")
+        .agg((-F.count("*")).alias("order"), F.coalesce("mode", F.avg("value")).alias("fill"))
+    )
+    types = {name: frame.schema[name].dataType for name in modes}
+
+    def best(place: int, name: str) -> Column:
+        fill = F.min(F.when(number == place, F.struct("order", "fill")))["fill"]
+        return fill.cast(types.get(name, "double")).alias(name)
+
+    return candidates.agg(*[best(*column) for column in enumerate(columns)]).first().asDict()
+
+
 def learn_medians(frame: DataFrame, columns: Sequence[str]) -> Fills:
     """The exact median of each column's present values."""
     return {name: found.median for name, found in exact_quartiles(frame, columns).items()}

@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType
 
 from prepwright.workspace import checkpoint
 
@@ -13,6 +13,23 @@ ROWS_PER_SALT = 1_000_000
 SALTED_KEYS = 50_000
 
 
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table, allowing 16 bytes per value plus the length of those that are no number."""
+    lengths = [
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in table.schema
+        if not isinstance(field.dataType, NumericType)
+    ]
+    row_bytes = sum(lengths, start=F.lit(16 * len(table.columns)).cast("bigint"))
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Compute one side of a join, and mark it for broadcast only if its measured size allows."""
+    table = checkpoint(frame)
+    return F.broadcast(table) if _fits_broadcast(table) else table
+
+
 @dataclass(frozen=True)
 class GroupLookup:
     """Figures per group, ready to be joined back to the rows of the groups.
@@ -25,19 +42,12 @@ class GroupLookup:
     table: DataFrame
     key: str
     small: bool
-    rows_per_salt: int = ROWS_PER_SALT
 
     @classmethod
-    def of(cls, figures: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES):
+    def of(cls, figures: DataFrame, key: str) -> "GroupLookup":
         """Compute ``figures`` once and measure them."""
         table = checkpoint(figures)
-        texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-        row_bytes = sum(
-            (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts),
-            start=F.lit(16 * len(table.columns)).cast("bigint"),
-        )
-        size = table.agg(F.sum(row_bytes)).first()[0] or 0
-        return cls(table, key, small=size <= broadcast_bytes)
+        return cls(table, key, small=_fits_broadcast(table))
 
     def part(self, condition: Column, *columns: Column | str) -> "GroupLookup":
         """The lookup restricted to some rows and figures, which cannot make it larger."""
@@ -55,11 +65,12 @@ class GroupLookup:
             joined = left.join(F.broadcast(right.select("_key", *figures)), "_key", "left")
             return joined.select(*rows.columns, *figures)
 
+        # Groups beyond the largest SALTED_KEYS join unsalted; none of them can hold a large share.
         hot = F.broadcast(
-            right.filter(F.col("group_rows") > self.rows_per_salt)
+            right.filter(F.col("group_rows") > ROWS_PER_SALT)
             .orderBy(F.desc("group_rows"), self.key)
             .limit(SALTED_KEYS)
-            .select("_key", F.ceil(F.col("group_rows") / self.rows_per_salt).alias("_salts"))
+            .select("_key", F.ceil(F.col("group_rows") / ROWS_PER_SALT).alias("_salts"))
         )
         salts = F.coalesce("_salts", F.lit(1))
         left = left.join(hot, "_key", "left").withColumn("_salt", F.pmod(F.xxhash64(row_id), salts))

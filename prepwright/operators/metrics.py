@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import magnitude_bucket
-from prepwright.operators.dedupe import keep_first
-from prepwright.operators.ranking import sum_before, with_range_slices
+from prepwright.operators.dedupe import keep_first, without_copies
+from prepwright.operators.ranking import sum_before, with_serials
 from prepwright.workspace import checkpoint
 
 AUC_BUCKET_BITS = 10
@@ -19,7 +19,7 @@ AUC_BUCKET_BITS = 10
 
 def judged(predictions: DataFrame) -> DataFrame:
     """The rows that have both a label and a prediction."""
-    return predictions.dropna(subset=["label", "prediction"])
+    return predictions.filter(F.col("label").isNotNull() & F.col("prediction").isNotNull())
 
 
 def accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -109,13 +109,6 @@ def _scored(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("label").isin(0, 1) & score.isNotNull() & ~F.isnan(score))
 
 
-def _class_counts() -> list[Column]:
-    return [
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
-    ]
-
-
 def _merge_steps(steps: DataFrame, by: Sequence[str], order_by: str, *extra: Column) -> DataFrame:
     """Merge ascending steps of the score scale, counting the pairs that the positive ``wins``.
 
@@ -138,19 +131,33 @@ def _area(totals: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     return totals.select(*by, "positives", "negatives", area, *extra)
 
 
-def roc_auc(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def roc_auc(predictions: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
     """The exact area under the ROC curve, with ties counting half; null if a class is absent.
 
-    Distinct scores are cut into ranges. Each range is ranked by its own task and shrinks to one
-    row, so a model with a trillion distinct scores is no bottleneck.
+    Copies of a row count once. There is one shuffle, into ranges of scores; the id lets several
+    ranges share a very frequent score. Each task sorts its range and passes on one row per group.
+
+    Every negative is listed twice, before and after the positives of its score. The negatives
+    listed ahead of a positive are then twice its wins, ties included.
     """
-    scores = _scored(predictions).groupBy(*by, "score").agg(*_class_counts())
-    ranges = with_range_slices(scores.withColumn("wins", _all_pairs() / 2), [*by, "score"])
-    return _area(_merge_steps(_merge_steps(ranges, [*by, "_slice"], "score"), by, "_slice"), by)
+    turns = F.when(F.col("label") == 1, F.lit([1])).otherwise(F.lit([0, 2]))
+    listed = _scored(predictions).select(*by, "score", F.explode(turns).alias("turn"), row_id)
+    order = listed.columns
+    ranked = with_serials(listed.repartitionByRange(*order).distinct().sortWithinPartitions(*order))
+
+    positives = F.count_if(F.col("turn") == 1)
+    serials = F.sum(F.when(F.col("turn") == 1, F.col("_serial")).otherwise(0))
+    negatives_ahead = serials - positives * F.min("_serial") - positives * (positives - 1) / 2
+    ranges = ranked.groupBy(*by, "_slice").agg(
+        positives.alias("positives"),
+        F.count_if(F.col("turn") == 0).alias("negatives"),
+        (negatives_ahead / 2).alias("wins"),
+    )
+    return _area(_merge_steps(ranges, by, "_slice"), by)
 
 
 def estimated_roc_auc(
-    predictions: DataFrame, by: Sequence[str], tolerance: float = 0.005
+    predictions: DataFrame, by: Sequence[str], row_id: str, tolerance: float = 0.005
 ) -> DataFrame:
     """The area under the ROC curve within ``tolerance``, from a histogram of the scores.
 
@@ -160,8 +167,13 @@ def estimated_roc_auc(
     scored = _scored(predictions)
     bucket = magnitude_bucket(F.col("score"), AUC_BUCKET_BITS).alias("bucket")
     steps = (
-        scored.groupBy(*by, bucket)
-        .agg(*_class_counts(), (F.min("score") < F.max("score")).alias("mixed"))
+        without_copies(scored, row_id, [*by, "label", "score"])
+        .groupBy(*by, bucket)
+        .agg(
+            F.count_if(F.col("label") == 1).alias("positives"),
+            F.count_if(F.col("label") == 0).alias("negatives"),
+            (F.min("score") < F.max("score")).alias("mixed"),
+        )
         .withColumns({"wins": _all_pairs() / 2, "doubt": F.when(F.col("mixed"), _all_pairs() / 2)})
     )
     totals = _merge_steps(steps, by, "bucket", F.sum("doubt").alias("doubt"))
@@ -172,7 +184,7 @@ def estimated_roc_auc(
     if redo.isEmpty():
         return certain
     again = scored.join(redo, F.struct(*by) == F.col("_group"), "left_semi")
-    return certain.unionByName(roc_auc(again, by))
+    return certain.unionByName(roc_auc(again, by, row_id))
 
 
 def best_by(

@@ -28,7 +28,9 @@ def moments(stacked: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def running_moments(batches: DataFrame, by: Sequence[str], order_by: str) -> DataFrame:
+def running_moments(
+    batches: DataFrame, by: Sequence[str], order_by: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """For each row of moments, the moments of all batches of its group up to and including it.
 
     Each batch's sums are shifted to the common mean (Pébay 2008), which avoids the cancellation
@@ -39,6 +41,7 @@ def running_moments(batches: DataFrame, by: Sequence[str], order_by: str) -> Dat
     combined = batches.select(
         *by,
         order_by,
+        *keep,
         n.alias("n"),
         F.sum("missing").over(so_far).alias("missing"),
         F.min("min").over(so_far).alias("min"),

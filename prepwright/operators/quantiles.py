@@ -1,25 +1,25 @@
-"""Exact quantiles at any size, and estimates with a guaranteed rank error.
+"""Exact quartiles at any size, and estimates with a guaranteed rank error.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. The operators here never
 do. Quantiles skip missing values and interpolate linearly at position ``share * (n - 1)``.
 """
 
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import interpolate, magnitude_bucket, nan_to_null
 from prepwright.operators.columns import stack_numbers
-from prepwright.operators.ranking import running_totals
+from prepwright.operators.ranking import running_totals, sum_before
+from prepwright.sources.inline import inline_table
 
 QUARTILE_SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-FIRST_PASS_BITS = 8
-SPLIT_WAYS = 65_536
+# 128 buckets for each doubling of the value.
+BUCKET_BITS = 8
 
 
 class Quartiles(NamedTuple):
@@ -30,93 +30,130 @@ class Quartiles(NamedTuple):
     q3: float | None = None
 
 
-class RankedColumns:
-    """Finds the values at given ranks of several numeric columns, without sorting or moving rows.
+@dataclass(frozen=True)
+class RankedValues:
+    """What decides a column's quartiles: its counts and its values ``at`` a few ranks, from 0.
 
-    The first scan builds a coarse histogram of every column. Each further scan splits only the
-    buckets that hold a wanted rank, ``split_ways`` ways, until they hold a single value. Two scans
-    settle millions of rows and about four a trillion. Only bucket counts leave the tasks, and the
-    number of buckets has a bound that does not depend on the number of rows.
+    Filling and capping move ranks in a known way, so the quartiles after them need no new scan.
     """
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str], split_ways: int = SPLIT_WAYS):
-        self._column_no = {name: number for number, name in enumerate(columns)}
-        self._split_ways = split_ways
-        self._values = stack_numbers(frame, columns).filter(F.col("value").isNotNull())
-        self._buckets = self._count(self._values, magnitude_bucket(F.col("value"), FIRST_PASS_BITS))
-
-    def size(self, column: str) -> int:
-        """How many values the column has."""
-        return int(self._buckets["n"][self._buckets["column_no"] == self._column_no[column]].sum())
-
-    def values_at(self, ranks: Mapping[str, Iterable[int]]) -> dict[str, dict[int, float]]:
-        """For each column, the values at the given ranks, counted from 0 in ascending order."""
-        wanted = [(column, rank) for column in ranks for rank in ranks[column]]
-        starts = np.cumsum([0, *map(self.size, self._column_no)])
-        places = [starts[self._column_no[column]] + rank for column, rank in wanted]
-        while True:
-            holding = np.searchsorted(np.cumsum(self._buckets["n"]), places, side="right")
-            mixed = np.unique(holding[self._buckets["low"][holding] < self._buckets["high"][holding]])
-            if not mixed.size:
-                break
-            self._split(mixed)
-        found = {column: {} for column in ranks}
-        for (column, rank), value in zip(wanted, self._buckets["low"][holding].tolist()):
-            found[column][rank] = value
-        return found
-
-    def _split(self, chosen: np.ndarray) -> None:
-        """Replace the chosen buckets by finer ones; a small bucket is split into its values."""
-        spans = pa.table({name: self._buckets[name][chosen] for name in self._buckets.dtype.names})
-        value, low, high = F.col("value"), F.col("low"), F.col("high")
-        inside = self._values.join(
-            F.broadcast(self._values.sparkSession.createDataFrame(spans)), "column_no"
-        ).filter(value.between(low, high))
-        part = F.rint((value - low) / (high - low) * self._split_ways)
-        finer = self._count(
-            inside, low, F.when(F.col("n") <= self._split_ways, value).otherwise(part)
-        )
-        buckets = np.concatenate([np.delete(self._buckets, chosen), finer])
-        self._buckets = _in_order(buckets)
-
-    @staticmethod
-    def _count(values: DataFrame, *bucket: Column) -> np.ndarray:
-        keys = [key.alias(f"key_{number}") for number, key in enumerate(bucket)]
-        counts = values.groupBy("column_no", *keys).agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("n")
-        )
-        table = counts.select("column_no", "low", "high", "n").toArrow()
-        arrays = [column.to_numpy() for column in table.columns]
-        return _in_order(np.rec.fromarrays(arrays, names=table.column_names))
+    n: int = 0
+    missing: int = 0
+    at: dict[int, float] = field(default_factory=dict)
+
+    def quartiles(self) -> Quartiles:
+        """The exact quartiles."""
+
+        def quantile(share: float) -> float:
+            position = share * (self.n - 1)
+            lower, upper = self.at[math.floor(position)], self.at[math.ceil(position)]
+            return lower if lower == upper else lower + (upper - lower) * (position % 1)
 
+        return Quartiles(*map(quantile, QUARTILE_SHARES.values())) if self.n else Quartiles()
 
-def _in_order(buckets: np.ndarray) -> np.ndarray:
-    return buckets[np.lexsort((buckets["low"], buckets["column_no"]))]
+    def filled(self, fill: float | None) -> "RankedValues":
+        """The column with ``fill`` in every gap. It must have been ranked as ``fillable``."""
+        if fill is None or not self.missing:
+            return self
 
+        def value_at(rank: int) -> float:
+            if_below_fill = self.at[rank] if rank < self.n else math.inf
+            if_above_fill = self.at[rank - self.missing] if rank >= self.missing else -math.inf
+            return min(if_below_fill, max(fill, if_above_fill))
 
-def quartile_ranks(size: int) -> set[int]:
-    """The ranks, from 0, of the values between which the quartiles of ``size`` values lie."""
-    positions = [share * (size - 1) for share in QUARTILE_SHARES.values()] if size else []
-    return {nearest(position) for position in positions for nearest in (math.floor, math.ceil)}
+        size = self.n + self.missing
+        positions = [share * (size - 1) for share in QUARTILE_SHARES.values()]
+        ranks = [*map(math.floor, positions), *map(math.ceil, positions)]
+        return RankedValues(size, 0, {rank: value_at(rank) for rank in ranks})
 
+    def capped(self, lower: float, upper: float) -> "RankedValues":
+        """The column with its values bounded."""
+        return replace(self, at={r: min(max(value, lower), upper) for r, value in self.at.items()})
 
-def quartiles_from(size: int, value_at: Callable[[int], float]) -> Quartiles:
-    """The quartiles of ``size`` values, given a way to fetch those at ``quartile_ranks(size)``."""
 
-    def quantile(share: float) -> float:
-        position = share * (size - 1)
-        lower, upper = value_at(math.floor(position)), value_at(math.ceil(position))
-        return lower if lower == upper else lower + (upper - lower) * (position % 1)
+def rank_columns(
+    frame: DataFrame, columns: Sequence[str], fillable: Collection[str] = ()
+) -> dict[str, RankedValues]:
+    """Find the values around the quartiles of all columns in two scans, sorting hardly any.
+
+    The first scan builds histograms and picks the buckets that hold a wanted rank. The second
+    ranks only the distinct values of those buckets. At most 18 values per column come back.
+    """
+    values = stack_numbers(frame, columns)
+    values = values.withColumn("bucket", magnitude_bucket(F.col("value"), BUCKET_BITS))
+    wanted = _wanted_ranks(values, [columns.index(name) for name in fillable]).collect()
+    refined = _refine(values, [row for row in wanted if row.low != row.high])
+
+    found = {}
+    for row in wanted:
+        column = found.setdefault(row.column_no, RankedValues(row.size, row.missing))
+        if row.rank is not None:
+            column.at[row.rank] = refined.get((row.column_no, row.rank), row.low)
+    return {name: found.get(number, RankedValues()) for number, name in enumerate(columns)}
+
+
+def _quartile_ranks(size: Column) -> Column:
+    positions = F.transform(F.lit(list(QUARTILE_SHARES.values())), lambda p: p * (size - 1))
+    return F.flatten(F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at))))
+
+
+def _wanted_ranks(values: DataFrame, fillable: Sequence[int]) -> DataFrame:
+    """Each wanted ``rank`` with its bucket, and a row without rank for a column's gaps."""
+    column = Window.partitionBy("column_no")
+    n, start, size, missing = map(F.col, ("n", "start", "size", "missing"))
+    gaps = F.when(F.col("column_no").isin(fillable), missing).otherwise(0)
+    after_filling = _quartile_ranks(size + gaps)
+    ranks = F.array_union(
+        _quartile_ranks(size),
+        F.concat(after_filling, F.transform(after_filling, lambda rank: rank - gaps)),
+    )
+    held = F.filter(ranks, lambda rank: (rank >= start) & (rank < start + n))
+    return (
+        values.groupBy("column_no", "bucket")
+        .agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count("value").alias("n"),
+            F.count("*").alias("rows"),
+        )
+        .select(
+            "*",
+            sum_before(n, column.orderBy("bucket")).alias("start"),
+            F.sum(n).over(column).alias("size"),
+            F.sum(F.col("rows") - n).over(column).alias("missing"),
+        )
+        .withColumn("rank", F.explode_outer(held))
+        .filter(F.col("rank").isNotNull() | F.col("bucket").isNull())
+    )
+
 
-    return Quartiles(*map(quantile, QUARTILE_SHARES.values())) if size else Quartiles()
+def _refine(values: DataFrame, wanted: Sequence[Row]) -> dict[tuple[int, int], float]:
+    """The value for each column and rank that lies in a bucket of several values."""
+    if not wanted:
+        return {}
+    bucket = ["column_no", "bucket"]
+    places = F.broadcast(
+        inline_table(
+            values.sparkSession,
+            [(row.column_no, row.bucket, row.rank, row.rank - row.start) for row in wanted],
+            "column_no int, bucket double, rank bigint, place bigint",
+        )
+    )
+    counts = values.join(places, bucket, "left_semi").groupBy(*bucket, "value").count()
+    largest = max(row.n for row in wanted)
+    n, before, place = F.col("count"), F.col("before"), F.col("place")
+    hits = (
+        running_totals(counts, n, by=bucket, order_by=["value"], largest_group=largest)
+        .join(places, bucket)
+        .filter((place >= before) & (place < before + n))
+        .select("column_no", "rank", "value")
+    )
+    return {(number, rank): value for number, rank, value in hits.collect()}
 
 
 def exact_quartiles(frame: DataFrame, columns: Sequence[str]) -> dict[str, Quartiles]:
-    """The exact quartiles of each column. All columns share the same few scans."""
-    ranked = RankedColumns(frame, columns)
-    sizes = {name: ranked.size(name) for name in columns}
-    values = ranked.values_at({name: quartile_ranks(size) for name, size in sizes.items()})
-    return {name: quartiles_from(size, values[name].get) for name, size in sizes.items()}
+    """The exact quartiles of each column. All columns share the same two scans."""
+    return {name: ranked.quartiles() for name, ranked in rank_columns(frame, columns).items()}
 
 
 def estimated_quartiles(

@@ -10,19 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepwright.functions.draws import SEED, shuffle_key
 from prepwright.workspace import checkpoint
 
-SHUFFLE_SLICE_BITS = 16
 ID_SLICE_BITS = 20
+ROWS_PER_WINDOW = 2_000_000
 
 
-def with_range_slices(frame: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add ``_slice``, which ascends with ``order_by`` and cuts the rows into even parts.
-
-    The cuts are sampled, so checkpoint the result before reading it twice.
-    """
-    return frame.repartitionByRange(*order_by).withColumn("_slice", F.spark_partition_id())
+def with_serials(ordered: DataFrame) -> DataFrame:
+    """For sorted rows, add the ``_slice`` that holds a row and its ``_serial`` there, from 0."""
+    serial = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
+    return ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": serial})
 
 
 def running_totals(
@@ -33,21 +30,31 @@ def running_totals(
     order_by: Sequence[Column | str],
     slices: Column | None = None,
     below: int | None = None,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``.
 
-    ``order_by`` must be unique within a group; null is a group like any other. Pass ``slices`` if
-    a coarse, ascending function of the order is known, which saves a shuffle. With ``below``, only
-    rows whose ``before`` is smaller are returned, and later slices are never sorted.
+    ``order_by`` must be unique within a group; null is a group like any other. With ``below``,
+    only rows whose ``before`` is smaller are returned, and later slices are never sorted.
+
+    Two hints save work: ``slices``, a coarse and ascending function of the order, and
+    ``largest_group``, a measured bound on the rows of any one group.
     """
+    group = Window.partitionBy(*by)
+    wanted = F.lit(True) if below is None else F.col("before") < below
+    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
+        before, total = sum_before(amount, group.orderBy(*order_by)), F.sum(amount).over(group)
+        return frame.withColumns({"before": before, "total": total}).filter(wanted)
+
     if slices is None:
-        sliced = checkpoint(with_range_slices(frame, [*by, *order_by]))
+        # The ranges are sampled, so both readers below must see one stored result.
+        ranges = frame.repartitionByRange(*by, *order_by)
+        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     else:
         sliced = frame.withColumn("_slice", slices)
 
     # As a struct the key matches nulls, and the join's partitioning also serves the window.
     cell = F.struct(*by, "_slice")
-    group = Window.partitionBy(*by)
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(F.sum(amount).alias("_amount"))
@@ -60,12 +67,12 @@ def running_totals(
     if below is not None:
         offsets = offsets.filter(F.col("_offset") < below)
     inside = sum_before(amount, Window.partitionBy("_cell").orderBy(*order_by))
-    totals = (
+    return (
         sliced.withColumn("_cell", cell)
         .join(offsets, "_cell")
         .select(*frame.columns, (F.col("_offset") + inside).alias("before"), "total")
+        .filter(wanted)
     )
-    return totals if below is None else totals.filter(F.col("before") < below)
 
 
 def sum_before(amount: Column, ordered: Window) -> Column:
@@ -96,11 +103,7 @@ def number_all(frame: DataFrame, order_by: Sequence[Column | str], name: str) ->
 
     After a sort each task numbers its own rows. The offsets to add are one row per task.
     """
-    marked = checkpoint(
-        frame.orderBy(*order_by).withColumns(
-            {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-        )
-    )
+    marked = checkpoint(with_serials(frame.orderBy(*order_by)))
     slices = marked.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
     shift = sum_before(F.col("n"), Window.orderBy("_slice")) - F.col("first") + 1
     shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
@@ -114,15 +117,6 @@ def first_rows(frame: DataFrame, limit: int, *, by: Sequence[str], row_id: str)
     return number_rows(frame, by=by, order_by=[row_id], slices=slices, limit=limit)
 
 
-def number_shuffled(
-    frame: DataFrame, *, by: Sequence[str], row_id: str, purpose: str, seed: int = SEED
-) -> DataFrame:
-    """Number each group's rows in a random order that depends only on their ids and the seed."""
-    key = shuffle_key(row_id, purpose, seed)
-    slices = F.shiftright(key, 64 - SHUFFLE_SLICE_BITS)
-    return number_rows(frame, by=by, order_by=[key, row_id], slices=slices)
-
-
 def top_rows(frame: DataFrame, limit: int, order_by: Sequence[Column | str]) -> DataFrame:
     """The first ``limit`` rows with their ``rank``. No task passes on more rows than that."""
     rank = F.row_number().over(Window.orderBy(*order_by))

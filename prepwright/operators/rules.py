@@ -5,6 +5,15 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.functions.numbers import nan_to_null
+from prepwright.operators.columns import Bounds
+
+
+def out_of_bounds(column: str, bounds: Bounds) -> Column:
+    """The rule that a number lies within ``bounds``. Missing values and absent bounds pass."""
+    number, (lower, upper) = nan_to_null(F.col(column)), bounds
+    return (number < lower) | (number > upper)
+
 
 def violations(frame: DataFrame, row_id: str, rules: Mapping[str, Column]) -> DataFrame:
     """One row per ``rule`` and ``row_id`` that breaks it, from one scan."""
@@ -21,3 +30,10 @@ def violation_figures(rules: Mapping[str, Column]) -> list[Column]:
 def violation_counts(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Each ``rule`` with the number ``n`` of rows that break it, zero included."""
     return frame.agg(*violation_figures(rules)).unpivot([], list(rules), "rule", "n")
+
+
+def require_rules(frame: DataFrame, rules: Mapping[str, Column]) -> None:
+    """Stop if any row breaks a rule, naming the rules and their counts."""
+    broken = dict(violation_counts(frame, rules).filter(F.col("n") > 0).collect())
+    if broken:
+        raise ValueError(f"Rows break these rules: {broken}")

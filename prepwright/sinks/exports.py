@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.sources.csv_files import LOSSLESS_DIALECT, read_exported_csv
@@ -13,9 +13,14 @@ CSV_ROWS_PER_FILE = 1_000_000
 SHARD_ROWS_PER_FILE = 20_000_000
 
 
-def _writer(frame: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
-    if not overwrite and exists(frame.sparkSession, folder):
+def require_writable(spark: SparkSession, folder: str, overwrite: bool) -> None:
+    """Refuse an existing output. A job calls this early, so as not to fail after hours of work."""
+    if not overwrite and exists(spark, folder):
         raise FileExistsError(f"The output {folder} exists already.")
+
+
+def _writer(frame: DataFrame, folder: str, overwrite: bool) -> DataFrameWriter:
+    require_writable(frame.sparkSession, folder, overwrite)
     return frame.write.mode("overwrite" if overwrite else "errorifexists")
 
 

@@ -10,6 +10,8 @@ from prepwright.sources import files
 SMALL_TABLE_BYTES = 64 * 2**20
 MAX_WAITING_PARTS = 256
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class MergedTable:
     """A table in ``folder``; ``combine`` reduces stored and new rows to one row per key.
@@ -26,7 +28,7 @@ class MergedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType | str,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Step,
         small_table_bytes: int = SMALL_TABLE_BYTES,
     ):
         self._spark = spark

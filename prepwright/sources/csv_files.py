@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 DIALECT = {
     "header": True,
@@ -20,13 +20,14 @@ LOSSLESS_DIALECT = {
 }
 # Spark reads both an empty cell and "" as null, unless null is given a spelling of its own. With
 # one that never occurs, only the empty cell is null.
-_KEEP_EMPTY_TEXT = {"nullValue": uuid.uuid4().hex}
+READ_DIALECT = {**DIALECT, "nullValue": uuid.uuid4().hex}
 
 
-def read_exported_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
+def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read back exactly the rows that ``sinks.exports.export_csv`` wrote."""
-    reader = spark.read.schema(schema).options(**LOSSLESS_DIALECT, **_KEEP_EMPTY_TEXT)
-    return reader.csv(folder, multiLine=True, mode="FAILFAST")
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    reader = spark.read.schema(schema).options(**LOSSLESS_DIALECT | READ_DIALECT)
+    return reader.csv(folder, multiLine=has_text, mode="FAILFAST")
 
 
 def read_csv(
@@ -38,7 +39,7 @@ def read_csv(
     does not fit its type stops a ``strict`` read and is null otherwise. Large files are split
     between tasks unless ``multiline`` says that cells may hold line breaks.
     """
-    options = {**DIALECT, **_KEEP_EMPTY_TEXT, "multiLine": multiline}
+    options = {**READ_DIALECT, "multiLine": multiline}
     header = [name.lower() for name in spark.read.options(**options).csv(pattern).columns]
     schema = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
     reader = spark.read.schema(schema).options(**options)

@@ -13,6 +13,7 @@ from prepwright.operators.ranking import number_all
 from prepwright.sources.csv_files import read_csv
 from prepwright.sources.datasets import Dataset
 from prepwright.sources.files import require_input
+from prepwright.workspace import stored
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -40,13 +41,15 @@ def read_rows(
 ) -> DataFrame:
     """A table, or CSV files with a header row; see ``read_csv`` for the options.
 
-    Files without the id column get ids that count the rows in file order. Any other absent column
-    is null, with a warning.
+    Files without the id column get ids that count the rows in file order, and an absent
+    ``file_id`` is a hash of the path. Any other absent column is null, with a warning.
     """
     if is_table(path):
         return read_table(spark, path, dataset)
     require_input(spark, path)
     rows = read_csv(spark, path, dataset.types, strict=strict, multiline=multiline)
+    if "file_id" in dataset.types and "file_id" not in rows.columns:
+        rows = rows.withColumn("file_id", F.xxhash64("_metadata.file_path"))
     if dataset.row_id not in rows.columns:
         place = F.struct(
             "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
@@ -59,6 +62,12 @@ def read_rows(
     return rows.select(*dataset.types)
 
 
+def load_rows(spark: SparkSession, path: str, dataset: Dataset, **options: bool) -> DataFrame:
+    """``read_rows`` for a job that makes several passes: CSV files are parsed only once."""
+    rows = read_rows(spark, path, dataset, **options)
+    return rows if is_table(path) else stored(rows)
+
+
 def read_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """A table with a ``line`` column, or the lines of text files."""
     if is_table(path):

@@ -66,6 +66,22 @@ def parse_objects(
     )
 
 
+def manifest(parsed: DataFrame) -> DataFrame:
+    """One row per parsed object: "loaded", "rejected" or "ignored", with its counts."""
+    outcome = F.col("outcome")
+    status = (
+        F.when(F.col("source_format").isNull(), "ignored")
+        .when(F.bool_or(outcome == "bad_file"), "rejected")
+        .otherwise("loaded")
+    )
+    files = parsed.groupBy("file_id", "path", "source_format").agg(
+        status.alias("status"),
+        F.count_if(outcome == "record").alias("n_records"),
+        F.count_if(outcome == "bad_line").alias("n_bad_lines"),
+    )
+    return files.drop("source_format")
+
+
 def _by_format(formats: Sequence[str], **cases: Column) -> Column:
     """The case for a row's ``source_format``. Formats that are not read stay out of the plan."""
     kind = F.col("source_format")

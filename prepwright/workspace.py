@@ -2,8 +2,6 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,10 +35,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-@contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``frame`` on the executors during a ``with`` block. Lost parts are computed again."""
-    try:
-        yield frame.persist()
-    finally:
-        frame.unpersist()
+def stored(frame: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for wide tables: as Parquet, so each reader takes only its columns."""
+    folder = new_folder(frame.sparkSession, "rows")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
