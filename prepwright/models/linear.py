@@ -1,13 +1,15 @@
 """Logistic regression and linear support vector machines.
 
 The penalty is given in one of two ways. With ``c``, the fit minimises c times the summed loss plus
-half the squared weights of the unscaled features. With ``l2``, it minimises the mean loss plus l2
-times half the squared weights of the standardised features. The intercept is never penalised.
+half the squared weights, by default of the unscaled features. With ``l2``, it minimises the mean
+loss plus l2 times half the squared weights of the standardised features. The intercept is never
+penalised.
 """
 
 from abc import abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 import numpy as np
 from pyspark.ml import Model
@@ -19,7 +21,6 @@ from prepwright.models.training import Family, Params, Scorer, TrainingRows
 
 C_GRID = (0.1, 1.0, 10.0)
 L2_GRID = (0.1, 1.0)
-MAX_ITERATIONS = 1000
 # The margin that a model has everywhere if it saw only one class.
 CERTAIN_MARGIN = 20.0
 
@@ -63,16 +64,23 @@ def logistic(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
+@dataclass(frozen=True, kw_only=True)
 class LinearFamily(Family):
-    """A linear classifier with the values of ``c`` or of ``l2`` to try."""
+    """A linear classifier with the values of ``c`` or of ``l2`` to try.
 
-    gives_chances: bool
+    A fit ends when the gradient is ``tolerance`` times the objective, or stops improving.
+    """
 
-    def __init__(self, c: Sequence[float] = (), l2: Sequence[float] = ()):
-        self._points = [{"c": value} for value in c] + [{"l2": value} for value in l2]
+    c: Sequence[float] = ()
+    l2: Sequence[float] = ()
+    standardise: bool = False
+    tolerance: float
+    max_iterations: int = 1000
+
+    gives_chances: ClassVar[bool]
 
     def grid(self) -> list[list[Params]]:
-        return [[params] for params in self._points]
+        return [[{"c": value}] for value in self.c] + [[{"l2": value}] for value in self.l2]
 
     def fit(self, rows: TrainingRows, params: Params) -> LinearModel:
         if len(rows.labels) < 2:
@@ -80,12 +88,13 @@ class LinearFamily(Family):
         fitted, iterations = self._fit(
             rows.frame,
             regParam=params["l2"] if "l2" in params else 1 / (params["c"] * rows.size),
-            standardization="l2" in params,
+            standardization=self.standardise or "l2" in params,
             weightCol="weight",
-            maxIter=MAX_ITERATIONS,
+            tol=self.tolerance,
+            maxIter=self.max_iterations,
         )
         weights = dict(zip(rows.features, fitted.coefficients.toArray().tolist(), strict=True))
-        converged = iterations < MAX_ITERATIONS
+        converged = iterations < self.max_iterations
         return LinearModel(weights, fitted.intercept, self.gives_chances, converged)
 
     def fit_group(self, rows: TrainingRows, points: Sequence[Params]) -> Scorer:
@@ -99,25 +108,33 @@ class LinearFamily(Family):
         """The fitted MLlib model and the iterations that it took."""
 
 
+@dataclass(frozen=True, kw_only=True)
 class Logistic(LinearFamily):
-    """Logistic regression, fitted to convergence; scores are chances."""
+    """Logistic regression; scores are chances, by default right to about five decimals."""
+
+    tolerance: float = 1e-7
 
     name = "logistic"
     threshold = 0.5
     gives_chances = True
 
     def _fit(self, vectors: DataFrame, **settings) -> tuple[Model, int]:
-        fitted = LogisticRegression(tol=1e-10, **settings).fit(vectors)
+        fitted = LogisticRegression(**settings).fit(vectors)
         return fitted, fitted.summary.totalIterations
 
 
+@dataclass(frozen=True, kw_only=True)
 class LinearSvm(LinearFamily):
     """A linear support vector machine with the hinge loss; scores are signed margins."""
 
+    # The hinge loss has corners, so its gradient never vanishes. Asking for more than this costs
+    # several times the passes and lowers the objective by about 0.01%.
+    tolerance: float = 0.01
+
     name = "linear_svm"
     threshold = 0.0
     gives_chances = False
 
     def _fit(self, vectors: DataFrame, **settings) -> tuple[Model, int]:
-        fitted = LinearSVC(tol=1e-4, **settings).fit(vectors)
+        fitted = LinearSVC(**settings).fit(vectors)
         return fitted, fitted.summary().totalIterations

@@ -128,7 +128,7 @@ def _all_pairs() -> Column:
 
 def _area(totals: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
     area = F.try_divide(F.col("wins"), _all_pairs()).alias("auc")
-    return totals.select(*by, "positives", "negatives", area, *extra)
+    return totals.select(*by, "positives", F.col("negatives").cast("bigint"), area, *extra)
 
 
 def roc_auc(predictions: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
@@ -150,7 +150,7 @@ def roc_auc(predictions: DataFrame, by: Sequence[str], row_id: str) -> DataFrame
     negatives_ahead = serials - positives * F.min("_serial") - positives * (positives - 1) / 2
     ranges = ranked.groupBy(*by, "_slice").agg(
         positives.alias("positives"),
-        F.count_if(F.col("turn") == 0).alias("negatives"),
+        (F.count_if(F.col("turn") != 1) / 2).alias("negatives"),
         (negatives_ahead / 2).alias("wins"),
     )
     return _area(_merge_steps(ranges, by, "_slice"), by)

@@ -4,9 +4,8 @@ from prepwright.plans.credit.columns import CATEGORICAL, FLAGS, NOMINAL, NUMERIC
 from prepwright.plans.sql_parts import (
     FENCES,
     QUARTILES,
-    SHAPE,
-    SUMMARY,
     bounded,
+    described,
     each,
     mode_of,
     number,
@@ -114,9 +113,7 @@ SELECT application_id, {_SIDE_BY_SIDE} FROM (
 GROUP BY 1
 """
 
-CLEANED_STATISTICS = f"""
-{_cleaning()} SELECT column_name, {SUMMARY}, {QUARTILES}, {SHAPE} FROM capped GROUP BY 1
-"""
+CLEANED_STATISTICS = _cleaning() + described("capped", "column_name", QUARTILES)
 
 OUTLIER_VALUES = f"""
 {_cleaning()}
@@ -162,12 +159,12 @@ FROM (
 GROUP BY 1
 """
 
-RUNNING_PROFILE = f"""
-SELECT month, column_name, count(*) - count(value) AS missing, {SUMMARY}, {SHAPE}
-FROM (SELECT DISTINCT date_trunc('month', applied_at)::DATE AS month FROM credit_applications)
-JOIN ({_SIGNED}) ON applied_at < month + INTERVAL 1 MONTH
-GROUP BY 1, 2
-"""
+RUNNING_PROFILE = described(
+    f"""(SELECT DISTINCT date_trunc('month', applied_at)::DATE AS month FROM credit_applications)
+    JOIN ({_SIGNED}) ON applied_at < month + INTERVAL 1 MONTH""",
+    "month, column_name",
+    "count(*) - count(value) AS missing",
+)
 
 VALUE_COUNTS = union(
     """SELECT '$' AS column_name, $::VARCHAR AS value, count(*) AS n,

@@ -36,13 +36,24 @@ def mode_of(column: str, table: str) -> str:
         GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)"""
 
 
+def described(rows: str, by: str, more: str) -> str:
+    """Per group of ``rows``: ``SUMMARY``, corrected skewness and kurtosis, and ``more``."""
+    g1 = "avg(distance ** 3) / avg(distance ** 2) ** 1.5"
+    g2 = "(avg(distance ** 4) / avg(distance ** 2) ** 2 - 3)"
+    return f"""
+    SELECT {by}, {more}, {SUMMARY},
+        CASE WHEN n < 3 THEN NULL WHEN min = max THEN 0
+            ELSE {g1} * sqrt(n * (n - 1)) / (n - 2) END AS skewness,
+        CASE WHEN n < 4 THEN NULL WHEN min = max THEN 0
+            ELSE ((n + 1) * {g2} + 6) * (n - 1) / ((n - 2) * (n - 3)) END AS kurtosis
+    FROM (SELECT *, value - avg(value) OVER (PARTITION BY {by}) AS distance FROM {rows})
+    GROUP BY {by}
+    """
+
+
 # Aggregates over a column named value.
 QUARTILES = """quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
     quantile_cont(value, 0.75) AS q3"""
 SUMMARY = """count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
     min(value) AS min, max(value) AS max"""
-SHAPE = """
-    CASE WHEN count(value) >= 3 THEN if(min(value) = max(value), 0, skewness(value)) END AS skewness,
-    CASE WHEN count(value) >= 4 THEN if(min(value) = max(value), 0, kurtosis(value)) END AS kurtosis
-"""
 FENCES = "q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence"

@@ -23,6 +23,8 @@ from prepwright.sources.readers import read_rows
 ID = "sample_id"
 FEATURES = ["feature1", "new_feature"]
 TEST_SHARE = 0.2
+# With three unknowns the SVM is settled within a dozen iterations; later ones only circle a corner.
+RIVALS = {"svm": LinearSvm(max_iterations=12), "logistic": Logistic()}
 # How many values, counted from 0, each generated column takes.
 VALUE_COUNTS = {"feature1": 101, "feature2": 101, "label": 2}
 
@@ -64,16 +66,15 @@ def build_feature_stages(spark: SparkSession, source: str, folder: str) -> DataF
 
 def train_models(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Run the data stages, train a linear SVM and a logistic model, and choose by test accuracy."""
-    families = {"svm": LinearSvm(), "logistic": Logistic()}
     with staged_run(spark, folder, "toy training", [source]) as stages:
         # Labels are not filled here: a mean is no class.
         featured = _data_stages(stages, source, filled=["feature1", "feature2"], as_csv=False)
         samples = random_split(featured, ID, TEST_SHARE, usable=has_label())
         steps = [
             partial(stages.step, f"train_{name}", partial(_train, family, samples))
-            for name, family in families.items()
+            for name, family in RIVALS.items()
         ]
-        trained = dict(zip(families, concurrently(spark, steps)))
+        trained = dict(zip(RIVALS, concurrently(spark, steps)))
         accuracies = {name: result["accuracy"] for name, result in trained.items()}
         winner = stages.step("merge", lambda: highest(accuracies))
     report.figure("Test accuracies", accuracies)

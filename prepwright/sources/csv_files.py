@@ -3,7 +3,8 @@
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 DIALECT = {
@@ -40,7 +41,21 @@ def read_csv(
     between tasks unless ``multiline`` says that cells may hold line breaks.
     """
     options = {**READ_DIALECT, "multiLine": multiline}
-    header = [name.lower() for name in spark.read.options(**options).csv(pattern).columns]
-    schema = ", ".join(f"`{name.replace('`', '``')}` {types.get(name, 'string')}" for name in header)
-    reader = spark.read.schema(schema).options(**options)
-    return reader.csv(pattern, enforceSchema=False, mode="FAILFAST" if strict else "PERMISSIVE")
+    cells = spark.read.options(**options).csv(pattern, enforceSchema=False)
+    return with_types(cells, types, strict)
+
+
+def with_types(cells: DataFrame, types: Mapping[str, str], strict: bool) -> DataFrame:
+    """Convert text cells. Unlike Spark's CSV parser, this takes " 7", "7.0" and "nan" as meant."""
+
+    def convert(name: str) -> Column:
+        if types[name] == "string":
+            return F.col(name)
+        text = F.nullif(F.trim(name), F.lit(""))
+        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+        value = value.try_cast(types[name])
+        complaint = F.raise_error(F.concat(F.lit(f"Not a valid {types[name]} in {name}: "), text))
+        return F.coalesce(value, F.when(text.isNotNull(), complaint)) if strict else value
+
+    names = [name for name in map(str.lower, cells.columns) if name in types]
+    return cells.withColumns({name: convert(name) for name in names})

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from prepwright.sources import files
-from prepwright.sources.csv_files import READ_DIALECT
+from prepwright.sources.csv_files import READ_DIALECT, with_types
 from prepwright.sources.datasets import Dataset
 from prepwright.sources.readers import file_lines, file_objects, is_table
 
@@ -26,11 +26,12 @@ class Feed:
 
     def rows(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         """Parquet files, or CSV files whose header lists the data set's columns in order."""
-        reader = self._reader(spark).schema(dataset.schema)
+        reader, pattern = self._reader(spark), self._pattern(spark)
         if is_table(self.path):
-            return reader.parquet(self._pattern(spark))
-        reader = reader.options(**READ_DIALECT, multiLine=True, enforceSchema=False)
-        return reader.csv(self._pattern(spark), mode="FAILFAST")
+            return reader.schema(dataset.schema).parquet(pattern)
+        reader = reader.schema(", ".join(f"{name} string" for name in dataset.types))
+        cells = reader.options(**READ_DIALECT).csv(pattern, multiLine=True, enforceSchema=False)
+        return with_types(cells, dataset.types, strict=True)
 
     def lines(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
         """A table with a ``line`` column, or the lines of text files."""
