@@ -26,11 +26,6 @@ def strip_whitespace(text: Column) -> Column:
     return F.regexp_replace(text, rf"\A{space}++|(?<!{space}){space}++\z", "")
 
 
-def is_blank(text: Column) -> Column:
-    """Whether ``text`` is empty or all Unicode white space."""
-    return ~text.rlike(r"\P{IsWhite_Space}")
-
-
 def file_name(path: Column) -> Column:
     """What follows the last slash."""
     return F.substring_index(path, "/", -1)
@@ -50,8 +45,3 @@ def extension(path: Column) -> Column:
 def decode_utf8(content: Column) -> Column:
     """Bytes as text; null unless all of them are well-formed UTF-8. Nothing is guessed."""
     return F.try_validate_utf8(content.cast("string"))
-
-
-def without_byte_order_mark(text: Column) -> Column:
-    """``text`` without one leading byte order mark."""
-    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)

@@ -17,6 +17,8 @@ from prepwright.workspace import checkpoint
 SMALL_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
 MAX_PARALLEL_FITS = 16
+# Tells MLlib what it would otherwise scan the labels for.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Params = dict[str, float]
 # Takes a matrix of rows by features and gives one column of scores per grid point.
@@ -59,33 +61,39 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """Labelled vectors, stored once and shared by all the fits of a search.
+    """Labelled vectors: ``frame`` has ``features``, ``label``, ``weight`` and ``fold``.
 
-    ``frame`` has ``row_id``, ``features``, ``label``, ``weight`` and ``fold``. Rows are placed and
-    ordered by their ids alone, so a forest draws the same samples however the input was stored.
+    The rows given to a constructor have a ``label`` and may have a ``fold`` and a ``weight``.
     """
 
     frame: DataFrame
     features: tuple[str, ...]
-    partitions: int
     weights: Mapping[tuple[int | None, int], float]
 
     @classmethod
-    def of(cls, rows: DataFrame, row_id: str, features: Sequence[str]) -> "TrainingRows":
-        """Take all ``rows``. They have a ``label`` and may have a ``fold`` and a ``weight``."""
+    def in_place(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingRows":
+        """For a single linear fit, which needs the rows neither moved nor stored."""
         defaults = {"fold": F.lit(None).cast("int"), "weight": F.lit(1.0)}
-        rows = rows.withColumns({n: value for n, value in defaults.items() if n not in rows.columns})
-        sizes = rows.groupBy("fold", "label").agg(F.sum("weight"), F.count("*")).collect()
-        partitions = _partitions_for(sum(count for *_, count in sizes))
+        rows = rows.withColumns({n: defaults[n] for n in defaults if n not in rows.columns})
+        sums = rows.groupBy("fold", "label").sum("weight").collect()
+        weights = {(fold, label): weight for fold, label, weight in sums}
+        vectors = with_vectors(rows.withMetadata("label", TWO_CLASSES), features)
+        return cls(vectors, tuple(features), weights)
+
+    @classmethod
+    def of(cls, rows: DataFrame, row_id: str, features: Sequence[str]) -> "TrainingRows":
+        """For the many fits of a search: stored once, with the id as ``row_id``.
+
+        Rows are placed and ordered by their ids alone, so a forest draws the same samples however
+        the input was stored.
+        """
+        found = cls.in_place(rows, features)
         placed = (
-            rows.select(F.col(row_id).alias("row_id"), *features, "label", "weight", "fold")
-            .repartition(partitions, "row_id")
+            found.frame.select(F.col(row_id).alias("row_id"), "features", "label", "weight", "fold")
+            .repartition(found.partitions, "row_id")
             .sortWithinPartitions("row_id")
-            .withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
         )
-        vectors = checkpoint(with_vectors(placed, features).drop(*features))
-        weights = {(fold, label): weight for fold, label, weight, _ in sizes}
-        return cls(vectors, tuple(features), partitions, weights)
+        return replace(found, frame=checkpoint(placed))
 
     @classmethod
     def merged(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingRows":
@@ -94,8 +102,7 @@ class TrainingRows:
         With few distinct feature values, every pass of a fit is then tiny at any input size.
         """
         groups = rows.groupBy(*features, "label").agg(F.count("*").alias("weight"))
-        groups = groups.withColumn("group_id", F.xxhash64(*features, "label"))
-        return cls.of(checkpoint(groups), "group_id", features)
+        return cls.in_place(checkpoint(groups), features)
 
     @property
     def size(self) -> float:
@@ -112,6 +119,12 @@ class TrainingRows:
         """The folds that hold rows."""
         return sorted({fold for fold, _ in self.weights if fold is not None})
 
+    @property
+    def partitions(self) -> int:
+        """How to divide the rows. A fit runs hundreds of jobs, so parts grow in size and number."""
+        balanced = math.sqrt(self.size / SMALL_PARTITION_ROWS)
+        return math.ceil(max(1, balanced, self.size / MAX_PARTITION_ROWS))
+
     @property
     def parallel_fits(self) -> int:
         """How many fits to run at once. Each caches the rows, so no more than keep cores busy."""
@@ -124,12 +137,6 @@ class TrainingRows:
         return replace(self, frame=self.frame.filter(F.col("fold") != fold), weights=weights)
 
 
-def _partitions_for(rows: int) -> int:
-    """A fit runs hundreds of jobs, so partitions grow in size as well as in number."""
-    balanced = math.sqrt(rows / SMALL_PARTITION_ROWS)
-    return math.ceil(max(1, balanced, rows / MAX_PARTITION_ROWS))
-
-
 class Family(ABC):
     """A kind of classifier together with the grid of parameters to try."""
 

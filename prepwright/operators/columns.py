@@ -1,5 +1,6 @@
 """Column clean-up and derived columns. Each step is one projection and shuffles nothing."""
 
+import json
 from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
@@ -101,7 +102,8 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
 def per_column(values: Sequence, data_type: str = "double") -> Column:
     """For a stacked row, the entry of ``values`` that belongs to its ``column_no``."""
-    return F.get(F.lit(list(values)).cast(f"array<{data_type}>"), F.col("column_no"))
+    constant = F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
+    return F.get(constant, F.col("column_no"))
 
 
 def column_name(columns: Sequence[str]) -> Column:

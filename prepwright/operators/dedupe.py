@@ -14,6 +14,17 @@ def without_copies(frame: DataFrame, row_id: str, columns: Sequence[str]) -> Dat
     return frame.select(row_id, *columns).distinct()
 
 
+def tally_once(frame: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
+    """``without_copies`` for counting: ``columns`` with an ``n`` that sums to their distinct ids.
+
+    Each integer id sets one bit in a word that it shares with 63 neighbours. Logs hand out ids in
+    turn, so many rows merge into one before the shuffle; scattered ids merely cost a row each.
+    """
+    bit = F.expr(f"shiftleft(1L, int(`{row_id}` & 63))")
+    words = frame.groupBy(*columns, F.shiftright(row_id, 6).alias("_word"))
+    return words.agg(F.bit_count(F.bit_or(bit)).alias("n")).drop("_word")
+
+
 def keep_first(
     frame: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], **figures: Column
 ) -> DataFrame:

@@ -13,7 +13,7 @@ ROWS_PER_SALT = 1_000_000
 SALTED_KEYS = 50_000
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def _size_in_bytes(table: DataFrame) -> int:
     """Measure a table, allowing 16 bytes per value plus the length of those that are no number."""
     lengths = [
         F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
@@ -21,13 +21,13 @@ def _fits_broadcast(table: DataFrame) -> bool:
         if not isinstance(field.dataType, NumericType)
     ]
     row_bytes = sum(lengths, start=F.lit(16 * len(table.columns)).cast("bigint"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Compute one side of a join, and mark it for broadcast only if its measured size allows."""
     table = checkpoint(frame)
-    return F.broadcast(table) if _fits_broadcast(table) else table
+    return F.broadcast(table) if _size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
 @dataclass(frozen=True)
@@ -41,13 +41,13 @@ class GroupLookup:
 
     table: DataFrame
     key: str
-    small: bool
+    size_in_bytes: int
 
     @classmethod
     def of(cls, figures: DataFrame, key: str) -> "GroupLookup":
         """Compute ``figures`` once and measure them."""
         table = checkpoint(figures)
-        return cls(table, key, small=_fits_broadcast(table))
+        return cls(table, key, _size_in_bytes(table))
 
     def part(self, condition: Column, *columns: Column | str) -> "GroupLookup":
         """The lookup restricted to some rows and figures, which cannot make it larger."""
@@ -61,7 +61,7 @@ class GroupLookup:
         # Wrapped in a struct, a null key matches and is salted like any other.
         left = rows.withColumn("_key", F.struct(F.col(on).alias(self.key)))
         right = self.table.withColumn("_key", F.struct(self.key))
-        if self.small:
+        if self.size_in_bytes <= BROADCAST_BYTES:
             joined = left.join(F.broadcast(right.select("_key", *figures)), "_key", "left")
             return joined.select(*rows.columns, *figures)
 

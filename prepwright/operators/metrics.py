@@ -1,7 +1,8 @@
 """Classifier metrics as aggregates, so that one pass scores any number of runs and models.
 
 Inputs have the columns ``label``, ``prediction`` (any integers) and ``score`` (higher means 1).
-Results have one row, or one set of rows, for each group named by ``by``.
+Results have one row, or one set of rows, for each group named by ``by``. Given a ``row_id``, copies
+of a row count once.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import magnitude_bucket
-from prepwright.operators.dedupe import keep_first, without_copies
+from prepwright.operators.dedupe import keep_first, tally_once, without_copies
 from prepwright.operators.ranking import sum_before, with_serials
 from prepwright.workspace import checkpoint
 
@@ -22,37 +23,45 @@ def judged(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("label").isNotNull() & F.col("prediction").isNotNull())
 
 
-def accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def _tally(rows: DataFrame, columns: Sequence[str], row_id: str | None) -> DataFrame:
+    return tally_once(rows, row_id, columns) if row_id else rows.withColumn("n", F.lit(1))
+
+
+def _count_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+
+def accuracy(predictions: DataFrame, by: Sequence[str], row_id: str | None = None) -> DataFrame:
     """``n``, ``n_correct`` and ``accuracy``."""
-    n, correct = F.count("*"), F.count_if(F.col("label") == F.col("prediction"))
+    marked = judged(predictions).withColumn("is_right", F.col("label") == F.col("prediction"))
+    n, correct = F.sum("n"), _count_where(F.col("is_right"))
     return (
-        judged(predictions)
+        _tally(marked, [*by, "is_right"], row_id)
         .groupBy(*by)
         .agg(n.alias("n"), correct.alias("n_correct"), F.try_divide(correct, n).alias("accuracy"))
     )
 
 
-def confusion_matrix(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def confusion_matrix(
+    predictions: DataFrame, by: Sequence[str], row_id: str | None = None
+) -> DataFrame:
     """The count ``n`` of each pair of label and prediction that occurs."""
-    return judged(predictions).groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"))
+    cell = [*by, "label", "prediction"]
+    return _tally(judged(predictions), cell, row_id).groupBy(*cell).agg(F.sum("n").alias("n"))
 
 
 def _ratio(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def class_figures(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def _class_figures(predictions: DataFrame, by: Sequence[str], row_id: str | None) -> DataFrame:
     """``precision``, ``recall``, ``f1``, ``support`` and ``hits`` of each ``class``."""
-    label, prediction, n = F.col("label"), F.col("prediction"), F.col("n")
-
-    def count_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, n).otherwise(0))
-
-    support = count_where(label == F.col("class"))
-    predicted = count_where(prediction == F.col("class"))
-    hits = count_where(label == prediction)
+    label, prediction = F.col("label"), F.col("prediction")
+    support = _count_where(label == F.col("class"))
+    predicted = _count_where(prediction == F.col("class"))
+    hits = _count_where(label == prediction)
     return (
-        confusion_matrix(predictions, by)
+        confusion_matrix(predictions, by, row_id)
         .withColumn("class", F.explode(F.array_distinct(F.array(label, prediction))))
         .groupBy(*by, "class")
         .agg(
@@ -69,10 +78,12 @@ def _by_support(figure: str) -> Column:
     return F.try_divide(F.sum(F.col(figure) * F.col("support")), F.sum("support"))
 
 
-def accuracy_and_f1(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def accuracy_and_f1(
+    predictions: DataFrame, by: Sequence[str], row_id: str | None = None
+) -> DataFrame:
     """``n``, ``accuracy`` and ``weighted_f1``, the classes' F1 weighted by their support."""
     return (
-        class_figures(predictions, by)
+        _class_figures(predictions, by, row_id)
         .groupBy(*by)
         .agg(
             F.sum("support").alias("n"),
@@ -82,10 +93,12 @@ def accuracy_and_f1(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def classification_report(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+def classification_report(
+    predictions: DataFrame, by: Sequence[str], row_id: str | None = None
+) -> DataFrame:
     """One ``entry`` per class, and the entries "accuracy", "macro avg" and "weighted avg"."""
     figures = ("precision", "recall", "f1")
-    classes = checkpoint(class_figures(predictions, by))
+    classes = checkpoint(_class_figures(predictions, by, row_id))
     rows = F.sum("support")
 
     def entry(name: str, values: Sequence[Column]) -> Column:

@@ -27,9 +27,9 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 def missing_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: ``missing``, ``n_rows`` and ``missing_pct``, from one scan."""
     wide = frame.groupBy(*by).agg(F.count("*").alias("n_rows"), *missing_figures(frame, columns))
-    return wide.unpivot([*by, "n_rows"], list(columns), "column_name", "missing").select(
-        *by, "column_name", "missing", "n_rows", percentage("missing", "n_rows").alias("missing_pct")
-    )
+    long = wide.unpivot([*by, "n_rows"], list(columns), "column_name", "missing")
+    share = percentage("missing", "n_rows").alias("missing_pct")
+    return long.select(*by, "column_name", "missing", "n_rows", share)
 
 
 def _stack_every_column(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

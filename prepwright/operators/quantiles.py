@@ -1,7 +1,7 @@
 """Exact quartiles at any size, and estimates with a guaranteed rank error.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. The operators here never
-do. Quantiles skip missing values and interpolate linearly at position ``share * (n - 1)``.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it serves only groups
+known to be small. Quantiles skip missing values and interpolate linearly at ``share * (n - 1)``.
 """
 
 import math
@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import interpolate, magnitude_bucket, nan_to_null
-from prepwright.operators.columns import stack_numbers
+from prepwright.operators.columns import per_column, stack_numbers
+from prepwright.operators.groups import with_group_figures
+from prepwright.operators.joins import broadcast_if_small
 from prepwright.operators.ranking import running_totals, sum_before
-from prepwright.sources.inline import inline_table
 
 QUARTILE_SHARES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 # 128 buckets for each doubling of the value.
@@ -79,10 +80,12 @@ def rank_columns(
     The first scan builds histograms and picks the buckets that hold a wanted rank. The second
     ranks only the distinct values of those buckets. At most 18 values per column come back.
     """
-    values = stack_numbers(frame, columns)
-    values = values.withColumn("bucket", magnitude_bucket(F.col("value"), BUCKET_BITS))
-    wanted = _wanted_ranks(values, [columns.index(name) for name in fillable]).collect()
-    refined = _refine(values, [row for row in wanted if row.low != row.high])
+    values = _with_bucket(stack_numbers(frame, columns))
+    is_fillable = per_column([name in fillable for name in columns], "boolean")
+    wanted = _wanted_ranks(values, "column_no", is_fillable).collect()
+    mixed = [row for row in wanted if row.low != row.high]
+    by_column = [[row for row in mixed if row.column_no == i] for i in range(len(columns))]
+    refined = _refine(values, by_column) if mixed else {}
 
     found = {}
     for row in wanted:
@@ -92,16 +95,20 @@ def rank_columns(
     return {name: found.get(number, RankedValues()) for number, name in enumerate(columns)}
 
 
+def _with_bucket(values: DataFrame) -> DataFrame:
+    return values.withColumn("bucket", magnitude_bucket(F.col("value"), BUCKET_BITS))
+
+
 def _quartile_ranks(size: Column) -> Column:
     positions = F.transform(F.lit(list(QUARTILE_SHARES.values())), lambda p: p * (size - 1))
     return F.flatten(F.transform(positions, lambda at: F.array(F.floor(at), F.ceil(at))))
 
 
-def _wanted_ranks(values: DataFrame, fillable: Sequence[int]) -> DataFrame:
-    """Each wanted ``rank`` with its bucket, and a row without rank for a column's gaps."""
-    column = Window.partitionBy("column_no")
+def _wanted_ranks(values: DataFrame, key: str, is_fillable: Column) -> DataFrame:
+    """Each wanted ``rank`` of each group with its bucket, and a row without rank for its gaps."""
+    group = Window.partitionBy(key)
     n, start, size, missing = map(F.col, ("n", "start", "size", "missing"))
-    gaps = F.when(F.col("column_no").isin(fillable), missing).otherwise(0)
+    gaps = F.when(is_fillable, missing).otherwise(0)
     after_filling = _quartile_ranks(size + gaps)
     ranks = F.array_union(
         _quartile_ranks(size),
@@ -109,7 +116,7 @@ def _wanted_ranks(values: DataFrame, fillable: Sequence[int]) -> DataFrame:
     )
     held = F.filter(ranks, lambda rank: (rank >= start) & (rank < start + n))
     return (
-        values.groupBy("column_no", "bucket")
+        values.groupBy(key, "bucket")
         .agg(
             F.min("value").alias("low"),
             F.max("value").alias("high"),
@@ -118,34 +125,41 @@ def _wanted_ranks(values: DataFrame, fillable: Sequence[int]) -> DataFrame:
         )
         .select(
             "*",
-            sum_before(n, column.orderBy("bucket")).alias("start"),
-            F.sum(n).over(column).alias("size"),
-            F.sum(F.col("rows") - n).over(column).alias("missing"),
+            sum_before(n, group.orderBy("bucket")).alias("start"),
+            F.sum(n).over(group).alias("size"),
+            F.sum(F.col("rows") - n).over(group).alias("missing"),
         )
         .withColumn("rank", F.explode_outer(held))
         .filter(F.col("rank").isNotNull() | F.col("bucket").isNull())
     )
 
 
-def _refine(values: DataFrame, wanted: Sequence[Row]) -> dict[tuple[int, int], float]:
-    """The value for each column and rank that lies in a bucket of several values."""
-    if not wanted:
-        return {}
-    bucket = ["column_no", "bucket"]
-    places = F.broadcast(
-        inline_table(
-            values.sparkSession,
-            [(row.column_no, row.bucket, row.rank, row.rank - row.start) for row in wanted],
-            "column_no int, bucket double, rank bigint, place bigint",
-        )
+def _rank_in_buckets(values: DataFrame, key: str, largest: int | None = None) -> DataFrame:
+    """Each distinct value with its ``count`` and how many lie ``before`` it in its bucket."""
+    counts = values.groupBy(key, "bucket", "value").count()
+    return running_totals(
+        counts, F.col("count"), by=[key, "bucket"], order_by=["value"], largest_group=largest
     )
-    counts = values.join(places, bucket, "left_semi").groupBy(*bucket, "value").count()
-    largest = max(row.n for row in wanted)
-    n, before, place = F.col("count"), F.col("before"), F.col("place")
+
+
+def _holds_rank() -> Column:
+    place = F.col("rank") - F.col("start") - F.col("before")
+    return (place >= 0) & (place < F.col("count"))
+
+
+def _refine(values: DataFrame, wanted: Sequence[Sequence[Row]]) -> dict[tuple[int, int], float]:
+    """The value for each column and rank in ``wanted``, which holds one list per column."""
+    buckets = per_column([sorted({row.bucket for row in rows}) for rows in wanted], "array<double>")
+    places = per_column(
+        [[{"of": r.bucket, "start": r.start, "rank": r.rank} for r in rows] for rows in wanted],
+        "array<struct<of double, start bigint, rank bigint>>",
+    )
+    largest = max(row.n for rows in wanted for row in rows)
+    inside = values.filter(F.array_contains(buckets, F.col("bucket")))
     hits = (
-        running_totals(counts, n, by=bucket, order_by=["value"], largest_group=largest)
-        .join(places, bucket)
-        .filter((place >= before) & (place < before + n))
+        _rank_in_buckets(inside, "column_no", largest)
+        .select("*", F.inline(places))
+        .filter((F.col("of") == F.col("bucket")) & _holds_rank())
         .select("column_no", "rank", "value")
     )
     return {(number, rank): value for number, rank, value in hits.collect()}
@@ -167,27 +181,42 @@ def estimated_quartiles(
     return {name: Quartiles(*found) for name, found in zip(columns, estimates)}
 
 
-def group_quartiles(frame: DataFrame, key: str, column: str) -> DataFrame:
-    """Exact ``q1``, ``median`` and ``q3`` of ``column`` per ``key``, with the ``group_rows``.
+def with_group_quartiles(frame: DataFrame, key: str, column: str, row_id: str) -> DataFrame:
+    """Each distinct row with the exact ``q1``, ``median`` and ``q3`` of ``column`` for its ``key``.
 
-    Suits any number of groups of any size: equal values are counted before the shuffle, and the
-    distinct values of a large group are ranked by many tasks. Null is a key like any other.
+    Suits any number of groups of any size. NaN in ``column`` comes out null.
     """
-    value = F.col("value")
-    counts = frame.groupBy(key, nan_to_null(F.col(column)).alias("value")).count()
-    ranked = running_totals(
-        counts, F.when(value.isNotNull(), F.col("count")).otherwise(0), by=[key], order_by=[value]
+    rows = with_group_figures(
+        frame.withColumn(column, nan_to_null(F.col(column))),
+        key,
+        row_id,
+        {"_quartiles": F.percentile(column, list(QUARTILE_SHARES.values()))},
+        of_large_groups=lambda large: _quartiles_of_large_groups(large, key, column),
     )
+    named = [F.get("_quartiles", place).alias(name) for place, name in enumerate(QUARTILE_SHARES)]
+    return rows.select(*frame.columns, *named)
+
+
+def _quartiles_of_large_groups(frame: DataFrame, key: str, column: str) -> DataFrame:
+    """The method of ``rank_columns``, with joins in place of what that sends to the driver."""
+    # Wrapped in a struct, a null key matches like any other.
+    values = _with_bucket(frame.select(F.struct(key).alias("group"), F.col(column).alias("value")))
+    wanted = broadcast_if_small(_wanted_ranks(values, "group", is_fillable=F.lit(False)))
+    cell = ["group", "bucket"]
+    ranked = _rank_in_buckets(values.join(wanted, cell, "left_semi"), "group")
+    hits = ranked.join(wanted, cell).filter(_holds_rank())
 
     def quantile(share: float) -> Column:
-        position = share * (F.col("total") - 1)
+        position = share * (F.col("size") - 1)
         lower, upper = (
-            F.max(F.when(F.col("before") <= nearest(position), value))
+            F.max(F.when(F.col("rank") == nearest(position), F.col("value")))
             for nearest in (F.floor, F.ceil)
         )
-        return interpolate(lower, upper, F.max(position % 1))
+        return interpolate(lower, upper, position % 1)
 
-    return ranked.groupBy(key).agg(
-        *[quantile(share).alias(name) for name, share in QUARTILE_SHARES.items()],
-        F.sum("count").alias("group_rows"),
+    return (
+        hits.unionByName(wanted.filter(F.col("rank").isNull()), allowMissingColumns=True)
+        .groupBy("group", "size", "missing")
+        .agg(F.array(*map(quantile, QUARTILE_SHARES.values())).alias("_quartiles"))
+        .select("group.*", (F.col("size") + F.col("missing")).alias("group_rows"), "_quartiles")
     )

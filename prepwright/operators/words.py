@@ -29,11 +29,12 @@ def frequent_words(frame: DataFrame, words: Column, share: float, error: float)
     size = math.ceil(3.5 / error)
     listed = math.ceil(1 / (share - error))
     merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
+    sketch = F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch")
     sketches = (
         tokens(frame, words)
         .select("word", merger)
         .groupBy("merger")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch"), F.count("*").alias("n"))
+        .agg(sketch, F.count("*").alias("n"))
     )
     merged = sketches.agg(
         F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),

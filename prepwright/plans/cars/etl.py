@@ -45,8 +45,8 @@ class Extraction:
 
 
 def extract(objects: DataFrame, folder: str, formats: Sequence[str] = FORMATS) -> Extraction:
-    """Parse the files once into ``folder``: records, bad lines and bad files in a sub-folder each."""
-    parsed = parse_objects(of_formats(spread(objects), formats), CAR_FIELDS, formats)
+    """Parse the files once into ``folder``, with records, bad lines and bad files kept apart."""
+    parsed = parse_objects(of_formats(spread(objects), formats), CAR_FIELDS)
     found = parsed.filter(F.col("outcome") != "nothing")
     return Extraction(export_parquet(found, folder, overwrite=True, split_by="outcome"))
 

@@ -1,20 +1,18 @@
 """The dealer feed. It delivers some rows twice, and one model holds a large share of them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright import report
 from prepwright.functions.numbers import clip, nan_to_null, round_half_even
 from prepwright.operators.dedupe import keep_first, without_copies
-from prepwright.operators.joins import GroupLookup
+from prepwright.operators.groups import with_group_figures
 from prepwright.operators.outliers import fences_around
-from prepwright.operators.quantiles import QUARTILE_SHARES, group_quartiles
+from prepwright.operators.quantiles import QUARTILE_SHARES, with_group_quartiles
 from prepwright.sinks.monthly import merge_new_months
 from prepwright.sources.datasets import CAR_LISTINGS
 from prepwright.sources.readers import read_rows
-from prepwright.workspace import checkpoint, stored
+from prepwright.workspace import checkpoint
 
 ID = "listing_id"
 CAR_FIELDS = {
@@ -59,31 +57,21 @@ def merge_new_listings(spark: SparkSession, source: str, folder: str) -> DataFra
     return table.withColumnRenamed("month", "first_batch")
 
 
-def _prices(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Each listing once, with its model and its price, NaN as null."""
-    priced = listings.withColumn("price", nan_to_null(F.col("price")))
-    return without_copies(priced, ID, ["car_model", "price", *keep])
+def _prices(listings: DataFrame, *keep: str) -> DataFrame:
+    return listings.select(ID, "car_model", nan_to_null(F.col("price")).alias("price"), *keep)
 
 
 def encode_model_by_price(listings: DataFrame) -> DataFrame:
     """Give each listing its model's mean price and the number of prices behind it."""
-    prices = _prices(listings)
-    of_known_model = F.when(F.col("car_model").isNotNull(), F.col("price"))
-    figures = prices.groupBy("car_model").agg(
-        F.avg(of_known_model).alias("model_mean_price"),
-        F.count(of_known_model).alias("model_prices"),
-        F.count("*").alias("group_rows"),
-    )
-    models = without_copies(listings, ID, ["car_model"])
-    return GroupLookup.of(figures, "car_model").attach(models, "car_model", ID)
+    known = F.when(F.col("car_model").isNotNull(), F.col("price"))
+    figures = {"model_mean_price": F.avg(known), "model_prices": F.count(known)}
+    return with_group_figures(_prices(listings), "car_model", ID, figures).drop("price")
 
 
 def repair_prices(listings: DataFrame) -> DataFrame:
     """Fill missing prices with their model's median and cap the rest at its fences."""
-    prices = stored(_prices(listings))
-    quartiles = GroupLookup.of(group_quartiles(prices, "car_model", "price"), "car_model")
     capped = clip(F.col("price"), *fences_around(F.col("q1"), F.col("q3")))
-    return quartiles.attach(prices, "car_model", ID).select(
+    return with_group_quartiles(_prices(listings), "car_model", "price", ID).select(
         ID, "car_model", *QUARTILE_SHARES, F.coalesce(capped, "median").alias("price_repaired")
     )
 
@@ -102,7 +90,8 @@ def compare_feeds(listings: DataFrame, left: str, right: str) -> DataFrame:
         .otherwise("both")
     )
     return (
-        _prices(listings.filter(feed.isin(*names)), keep=["source_format"])
+        _prices(listings.filter(feed.isin(*names)), "source_format")
+        .distinct()
         .groupBy(model, F.when(model.isNull(), feed).alias("unmatched"))
         .agg(
             *[F.when(counts[name] > 0, model).alias(f"{name}_model") for name in names],

@@ -94,7 +94,8 @@ def car_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def car_table_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of first listings, built by merging one month of the feed after another."""
-    return listings.merge_new_listings(spark, CAR_LISTINGS.path(data_dir), new_folder(spark, "cars"))
+    source = CAR_LISTINGS.path(data_dir)
+    return listings.merge_new_listings(spark, source, new_folder(spark, "cars"))
 
 
 def car_dedupe_size_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,9 @@ FROM (
 ) AS counts(column_name, present, n_rows)
 """
 
-PAIRWISE_PRODUCTS = f"SELECT *, {_PRODUCTS} FROM (SELECT person_id, {_TRUNCATED} FROM census_people)"
+PAIRWISE_PRODUCTS = f"""
+SELECT *, {_PRODUCTS} FROM (SELECT person_id, {_TRUNCATED} FROM census_people)
+"""
 
 GAIN_BY_MARITAL_STATUS = f"""
 SELECT marital_status, count(*) AS n, avg(capital_gain) AS average_capital_gain

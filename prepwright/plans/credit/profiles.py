@@ -33,7 +33,7 @@ def missing_before_and_after(applications: DataFrame) -> DataFrame:
 
 
 def clean_with_estimates(applications: DataFrame) -> DataFrame:
-    """Each numeric ``value``, its column's estimated quartiles, and the value ``cleaned`` by them."""
+    """Each numeric ``value``, its column's estimated quartiles, and the ``cleaned`` value."""
     applications = absolute(applications, DAY_COUNTS)
     quartiles = quartile_columns(estimated_quartiles(applications, NUMERIC))
     capped = clip(F.col("value"), *fences_around(F.col("q1"), F.col("q3")))

@@ -58,7 +58,8 @@ def credit_cap_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric columns capped at their interquartile fences; gaps and signs stay."""
     applications = CREDIT_APPLICATIONS.table(spark, data_dir).select(ID, *NUMERIC)
     quartiles = exact_quartiles(applications, NUMERIC)
-    return outliers.cap_outliers(applications, {n: outliers.fences(q) for n, q in quartiles.items()})
+    fences = {name: outliers.fences(found) for name, found in quartiles.items()}
+    return outliers.cap_outliers(applications, fences)
 
 
 def credit_approx_fill_and_cap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def credit_target_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def credit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the applications with one boolean column per category, and list each row's true ones."""
+    """Store the applications with a boolean column per category; list each row's true ones."""
     applications = CREDIT_APPLICATIONS.table(spark, data_dir)
     encoding = OneHot.learn(applications, NOMINAL)
     export_parquet(encoding.apply(applications), new_folder(spark, "one-hot"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.operators import metrics
-from prepwright.operators.dedupe import without_copies
 from prepwright.plans.evaluation.winners import GRID_POINT, grid_winners, store_best_models
 from prepwright.sources.datasets import MODEL_PREDICTIONS, TASK_METRICS
 from prepwright.workspace import new_folder
@@ -15,26 +14,21 @@ from prepwright.workspace import new_folder
 ID = "prediction_id"
 
 
-def _outcomes(log: DataFrame, *by: str) -> DataFrame:
-    return without_copies(log, ID, [*by, "label", "prediction"])
-
-
 def prediction_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted classes for each run and model."""
-    by = ["run_id", "model"]
-    return metrics.confusion_matrix(_outcomes(MODEL_PREDICTIONS.table(spark, data_dir), *by), by)
+    log = MODEL_PREDICTIONS.table(spark, data_dir)
+    return metrics.confusion_matrix(log, ["run_id", "model"], ID)
 
 
 def prediction_accuracy_f1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy and weighted F1 of each grid point on its test cases, which have no fold."""
     tested = MODEL_PREDICTIONS.table(spark, data_dir).filter(F.col("fold").isNull())
-    return metrics.accuracy_and_f1(_outcomes(tested, *GRID_POINT), GRID_POINT)
+    return metrics.accuracy_and_f1(tested, GRID_POINT, ID)
 
 
 def prediction_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support per model and class, with accuracy and averages."""
-    outcomes = _outcomes(MODEL_PREDICTIONS.table(spark, data_dir), "model")
-    return metrics.classification_report(outcomes, ["model"])
+    return metrics.classification_report(MODEL_PREDICTIONS.table(spark, data_dir), ["model"], ID)
 
 
 def prediction_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +44,7 @@ def prediction_approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cv_grid_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean fold accuracy of every grid point, with each model's and each run's best marked."""
-    return grid_winners(_outcomes(MODEL_PREDICTIONS.table(spark, data_dir), *GRID_POINT, "fold"))
+    return grid_winners(MODEL_PREDICTIONS.table(spark, data_dir), ID)
 
 
 def run_best_model(spark: SparkSession, data_dir: str) -> DataFrame:

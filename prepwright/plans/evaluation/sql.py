@@ -15,7 +15,8 @@ def _classes(rows: str, by: str) -> str:
         JOIN (SELECT DISTINCT {by}, unnest([label, prediction]) AS class FROM {rows}) USING ({by})
         GROUP BY ALL),
     classes AS (
-        SELECT *, if(tp = 0, 0, tp / (tp + fp)) AS precision, if(tp = 0, 0, tp / (tp + fn)) AS recall,
+        SELECT *, if(tp = 0, 0, tp / (tp + fp)) AS precision,
+            if(tp = 0, 0, tp / (tp + fn)) AS recall,
             2 * tp / (2 * tp + fp + fn) AS f1, tp + fn AS support
         FROM counts)
     """

@@ -16,12 +16,12 @@ GRID_POINT = ["run_id", "model", "params"]
 FLOW_MODELS = ("svm_fe1", "logistic_fe1", "svm_fe2", "logistic_fe2")
 
 
-def grid_winners(predictions: DataFrame) -> DataFrame:
+def grid_winners(predictions: DataFrame, row_id: str) -> DataFrame:
     """Each grid point's mean fold accuracy, marking the best of its model and of its run.
 
     Means are compared at nine decimals, so the order of adding cannot break a tie.
     """
-    folds = accuracy(predictions.filter(F.col("fold").isNotNull()), [*GRID_POINT, "fold"])
+    folds = accuracy(predictions.filter(F.col("fold").isNotNull()), [*GRID_POINT, "fold"], row_id)
     points = folds.groupBy(*GRID_POINT).agg(
         F.count("*").cast("int").alias("n_folds"), F.avg("accuracy").alias("mean_accuracy")
     )

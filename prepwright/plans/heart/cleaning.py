@@ -95,7 +95,8 @@ def clean_first_rows(exams: DataFrame, rows: int = EXPORT_ROWS) -> DataFrame:
 
 def verify(cleaned: DataFrame, fills: Fills) -> None:
     """Stop if a filled column still has gaps or a bound does not hold."""
-    gaps = {f"{n} has gaps": is_missing(cleaned, n) for n, fill in fills.items() if fill is not None}
+    filled = [name for name, fill in fills.items() if fill is not None]
+    gaps = {f"{name} has gaps": is_missing(cleaned, name) for name in filled}
     bounds = MEASURE_BOUNDS | FLAG_BOUNDS
     strays = {f"{name} is out of bounds": out_of_bounds(name, bounds[name]) for name in bounds}
     require_rules(cleaned, gaps | strays)

@@ -25,7 +25,7 @@ from prepwright.operators.splits import random_split, stratified_split
 from prepwright.plans.heart.cleaning import FEATURES, ID
 from prepwright.plans.heart.features import (
     TEST_SHARE,
-    blood_pressure_above_normal,
+    blood_pressure_excess,
     cleaned_with_smoking,
     max_heart_rate,
 )
@@ -55,7 +55,7 @@ BRANCHES = (
     ),
     Branch(
         name="fe2",
-        feature=blood_pressure_above_normal,
+        feature=blood_pressure_excess,
         split=random_split,
         families={"svm_fe2": LinearSvm(l2=L2_GRID), "logistic_fe2": Logistic(l2=L2_GRID)},
         metric="auc",

@@ -16,7 +16,8 @@ _WITH_YEARS = f"(SELECT *, trunc({_AGE}) AS years FROM heart_exams)"
 _HAND_TYPED = ["age", "chol", "cigs"]
 _TYPED_NUMBER = r"""CASE
     WHEN regexp_full_match(heart_exams.$, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')
-        AND isfinite(TRY_CAST(heart_exams.$ AS DOUBLE)) THEN TRY_CAST(heart_exams.$ AS DOUBLE) END"""
+        AND isfinite(TRY_CAST(heart_exams.$ AS DOUBLE))
+    THEN TRY_CAST(heart_exams.$ AS DOUBLE) END"""
 
 
 def _cleaned(kept: str) -> str:

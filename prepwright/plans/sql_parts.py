@@ -15,7 +15,7 @@ def union(template: str, names: Iterable[str]) -> str:
 
 def number(value: str) -> str:
     """A double, with NaN as null."""
-    return f"nullif({value}::DOUBLE, 'NaN'::DOUBLE)"
+    return f"(CASE WHEN NOT isnan({value}::DOUBLE) THEN {value}::DOUBLE END)"
 
 
 def padded_decimal(text: str) -> str:
@@ -27,7 +27,7 @@ def padded_decimal(text: str) -> str:
 
 def bounded(value: str, lower: str, upper: str) -> str:
     """A value within two bounds; null stays null."""
-    return f"CASE WHEN {value} < {lower} THEN {lower} WHEN {value} > {upper} THEN {upper} ELSE {value} END"
+    return f"if({value} < {lower}, {lower}, if({value} > {upper}, {upper}, {value}))"
 
 
 def mode_of(column: str, table: str) -> str:

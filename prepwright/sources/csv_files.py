@@ -34,7 +34,7 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
 def read_csv(
     spark: SparkSession, pattern: str, types: Mapping[str, str], *, strict: bool, multiline: bool
 ) -> DataFrame:
-    """Read files from another system, giving the columns named in ``types`` those types.
+    """Read files from another system, keeping the columns named in ``types``, in those types.
 
     Header names match in any case and order, but all files must have the same header. A cell that
     does not fit its type stops a ``strict`` read and is null otherwise. Large files are split
@@ -48,14 +48,13 @@ def read_csv(
 def with_types(cells: DataFrame, types: Mapping[str, str], strict: bool) -> DataFrame:
     """Convert text cells. Unlike Spark's CSV parser, this takes " 7", "7.0" and "nan" as meant."""
 
-    def convert(name: str) -> Column:
-        if types[name] == "string":
-            return F.col(name)
-        text = F.nullif(F.trim(name), F.lit(""))
-        value = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
-        value = value.try_cast(types[name])
-        complaint = F.raise_error(F.concat(F.lit(f"Not a valid {types[name]} in {name}: "), text))
-        return F.coalesce(value, F.when(text.isNotNull(), complaint)) if strict else value
-
-    names = [name for name in map(str.lower, cells.columns) if name in types]
-    return cells.withColumns({name: convert(name) for name in names})
+    def convert(cell: Column, data_type: str) -> Column:
+        if data_type == "string":
+            return cell
+        text = F.nullif(F.trim(cell), F.lit(""))
+        if data_type in ("int", "bigint"):
+            text = F.regexp_replace(text, r"\.0+\z", "")
+        return text.cast(data_type) if strict else text.try_cast(data_type)
+
+    known = [name for name in map(str.lower, cells.columns) if name in types]
+    return cells.select(*[convert(F.col(name), types[name]).alias(name) for name in known])

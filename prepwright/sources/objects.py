@@ -6,7 +6,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.functions.csv_text import csv_cells, csv_records
+from prepwright.functions.file_text import csv_rows
 from prepwright.functions.numbers import PLAIN_DECIMAL, plain_integer
 from prepwright.functions.text import (
     BYTE_ORDER_MARK,
@@ -14,7 +14,6 @@ from prepwright.functions.text import (
     extension,
     file_name,
     folder_name,
-    without_byte_order_mark,
 )
 
 # Each type can hold the values of those before it.
@@ -61,39 +60,24 @@ def check_encoding(objects: DataFrame) -> DataFrame:
     )
 
 
-def _csv_files(objects: DataFrame) -> DataFrame:
-    """Each CSV file's ``header`` cells and further ``records``; null if it cannot be decoded."""
-    records = F.col("records")
-    text = without_byte_order_mark(decode_utf8(F.col("content")))
+def _csv_records(objects: DataFrame, limit: int | None = None) -> DataFrame:
+    """The ``header`` and the ``cells`` of each record of the UTF-8 CSV files; the header is 0."""
     return (
         objects.filter(F.col("path").endswith(".csv"))
-        .select("file_id", csv_records(text).alias("records"))
-        .select(
-            "file_id",
-            csv_cells(F.get(records, 0)).alias("header"),
-            F.slice(records, 2, F.array_size(records)).alias("records"),
-        )
+        .withColumn("rows", csv_rows(decode_utf8(F.col("content")), limit))
+        .withColumn("header", F.get("rows", 0))
+        .select("file_id", "header", F.posexplode_outer("rows").alias("record_no", "cells"))
     )
 
 
 def preview_csv(objects: DataFrame, records: int = 5) -> DataFrame:
     """The ``header`` and the ``cells`` of the first records of each CSV file, as written."""
-    first = F.posexplode(F.slice("records", 1, records)).alias("index", "record")
-    return (
-        _csv_files(objects)
-        .select("file_id", "header", first)
-        .select(
-            "file_id",
-            (F.col("index") + 1).alias("record_no"),
-            "header",
-            csv_cells(F.col("record")).alias("cells"),
-        )
-    )
+    return _csv_records(objects, limit=records + 1).filter(F.col("record_no") > 0)
 
 
 def infer_csv_types(objects: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each CSV file."""
-    cell = F.col("cell")
+    cell, written = F.col("cell"), F.get("cells", F.col("index"))
     width = (
         F.when(plain_integer(cell, "bigint").isNotNull(), 0)
         .when(cell.rlike(PLAIN_DECIMAL), 1)
@@ -101,11 +85,10 @@ def infer_csv_types(objects: DataFrame) -> DataFrame:
     )
     widest = F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), F.max(width)), F.lit("string"))
     return (
-        _csv_files(objects)
-        .select("file_id", "header", F.explode_outer("records").alias("record"))
-        .withColumn("cells", csv_cells(F.col("record")))
-        .select("file_id", "cells", F.posexplode("header").alias("index", "column_name"))
-        .withColumn("cell", F.nullif(F.get("cells", F.col("index")), F.lit("")))
+        _csv_records(objects)
+        .select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .filter(F.col("index").isNotNull())
+        .withColumn("cell", F.when((F.col("record_no") > 0) & (written != ""), written))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
         .agg(widest.alias("inferred_type"), F.count(cell).alias("n_values"))
     )

@@ -1,20 +1,16 @@
 """The records of CSV, JSON-lines and XML objects, aligned by name to one declared schema.
 
-Spark's own readers apply one header to all CSV files, need to know an XML record's tag, and read
-past faults. Here every file stands alone, and all formats are read in one scan without a shuffle.
+All formats are read in one scan and without a shuffle.
 """
 
 from collections.abc import Mapping, Sequence
-from xml.etree import ElementTree
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.functions.csv_text import csv_cells, csv_records
-from prepwright.functions.json_text import json_values, parse_json_line
+from prepwright.functions.file_text import file_records
 from prepwright.functions.numbers import plain_decimal, plain_integer
-from prepwright.functions.text import decode_utf8, extension, is_blank, without_byte_order_mark
+from prepwright.functions.text import decode_utf8, extension
 
 FORMATS = ("csv", "json", "xml")
 
@@ -23,8 +19,6 @@ _CONVERSIONS = {
     "int": plain_integer,
     "double": plain_decimal,
 }
-# XML text cannot hold this character, so it can separate the values of a record.
-_XML_SEPARATOR = "\0"
 
 
 def of_formats(objects: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -32,37 +26,44 @@ def of_formats(objects: DataFrame, formats: Sequence[str]) -> DataFrame:
     return objects.filter(extension(F.col("path")).isin(*formats))
 
 
-def parse_objects(
-    objects: DataFrame, fields: Mapping[str, str], formats: Sequence[str] = FORMATS
-) -> DataFrame:
+def parse_objects(objects: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     """At least one row per object, with ``file_id``, ``path``, ``source_format`` and ``outcome``:
 
     * "record": the ``fields`` hold its values, and ``place`` its record or JSON line number. A
       value that is absent, empty or not of the field's type is null.
     * "bad_line": a JSON line that is no object, with its ``place``, ``text`` and ``reason``.
     * "bad_file": a file that is not UTF-8 or not well-formed XML, with the ``reason``.
-    * "nothing": a header, a blank line, or a file that is empty or of another format.
+    * "nothing": a file without records, or of another format.
     """
-    names = list(fields)
-    piece, values, kind = F.col("piece"), F.col("values"), F.col("source_format")
-    is_header = (kind == "csv") & (F.col("index") == 0)
+    kind, ending, record = F.col("source_format"), extension(F.col("path")), F.col("record")
+    text = F.when(kind.isNotNull(), decode_utf8(F.col("content")))
+    fault = F.when(kind.isNotNull() & text.isNull(), "not UTF-8").otherwise(F.col("file.fault"))
+    is_bad_line = record["bad_line"].isNotNull()
     outcome = (
         F.when(F.col("fault").isNotNull(), "bad_file")
-        .when(piece.isNull() | is_header | ((kind == "json") & is_blank(piece)), "nothing")
-        .when(values.isNull(), "bad_line")
+        .when(record.isNull(), "nothing")
+        .when(is_bad_line, "bad_line")
         .otherwise("record")
     )
-    is_bad_line = F.col("outcome") == "bad_line"
-    pieces = _with_values(_pieces(objects, names, formats), names, formats)
-    return pieces.withColumn("outcome", outcome).select(
-        "file_id",
-        "path",
-        "source_format",
-        "outcome",
-        (F.col("index") + (kind != "csv").cast("int")).alias("place"),
-        F.when(is_bad_line, "not one JSON object").otherwise(F.col("fault")).alias("reason"),
-        F.when(is_bad_line, piece).alias("text"),
-        *[_CONVERSIONS[fields[name]](F.get(values, i)).alias(name) for i, name in enumerate(names)],
+    values = [
+        _CONVERSIONS[data_type](F.get(record["values"], place)).alias(name)
+        for place, (name, data_type) in enumerate(fields.items())
+    ]
+    return (
+        objects.withColumn("source_format", F.when(ending.isin(*FORMATS), ending))
+        .withColumn("file", file_records(kind, text, list(fields)))
+        .withColumn("fault", fault)
+        .withColumn("record", F.explode_outer("file.records"))
+        .select(
+            "file_id",
+            "path",
+            "source_format",
+            outcome.alias("outcome"),
+            record["place"].alias("place"),
+            F.when(is_bad_line, "not one JSON object").otherwise(F.col("fault")).alias("reason"),
+            record["bad_line"].alias("text"),
+            *values,
+        )
     )
 
 
@@ -80,68 +81,3 @@ def manifest(parsed: DataFrame) -> DataFrame:
         F.count_if(outcome == "bad_line").alias("n_bad_lines"),
     )
     return files.drop("source_format")
-
-
-def _by_format(formats: Sequence[str], **cases: Column) -> Column:
-    """The case for a row's ``source_format``. Formats that are not read stay out of the plan."""
-    kind = F.col("source_format")
-    return F.coalesce(*[F.when((kind == n) & (n in formats), case) for n, case in cases.items()])
-
-
-def _pieces(objects: DataFrame, names: Sequence[str], formats: Sequence[str]) -> DataFrame:
-    """Cut each file into the text of its records: a ``piece`` each, with its ``index``."""
-    text, kind, ending = F.col("text"), F.col("source_format"), extension(F.col("path"))
-    xml = _by_format(formats, xml=_xml_records(F.when(kind == "xml", text), names))
-    pieces = _by_format(
-        formats,
-        csv=csv_records(without_byte_order_mark(text)),
-        json=F.split(text, "\n"),
-        xml=F.col("xml.records"),
-    )
-    fault = F.when(kind.isNotNull() & text.isNull(), "not UTF-8").otherwise(F.col("xml.fault"))
-    columns = [(F.array_position("header", name) - 1).cast("int") for name in names]
-    return (
-        objects.withColumn("source_format", F.when(ending.isin(*formats), ending))
-        .withColumn("text", F.when(kind.isNotNull(), decode_utf8(F.col("content"))))
-        .withColumn("xml", xml)
-        .withColumns({"pieces": pieces, "fault": fault})
-        .withColumn("header", _by_format(formats, csv=csv_cells(F.get("pieces", 0))))
-        .select("file_id", "path", kind, "fault", "pieces", F.array(*columns).alias("columns"))
-        .select("*", F.posexplode_outer("pieces").alias("index", "piece"))
-    )
-
-
-def _with_values(pieces: DataFrame, names: Sequence[str], formats: Sequence[str]) -> DataFrame:
-    """Add each piece's ``values`` as text, in the order of ``names``."""
-    piece = F.col("piece")
-    parsed = pieces.withColumns(
-        {
-            "cells": _by_format(formats, csv=csv_cells(piece)),
-            "json": _by_format(formats, json=parse_json_line(piece, names)),
-        }
-    )
-    values = _by_format(
-        formats,
-        csv=F.array(*[F.get("cells", F.get("columns", i)) for i in range(len(names))]),
-        json=json_values(F.col("json"), names),
-        xml=F.split(piece, _XML_SEPARATOR),
-    )
-    return parsed.withColumn("values", values)
-
-
-def _xml_records(text: Column, names: Sequence[str]) -> Column:
-    """The ``records`` of a document, one per child of the root, or its ``fault``."""
-
-    def parse(document: str) -> dict:
-        try:
-            root = ElementTree.fromstring(document)
-        except ElementTree.ParseError as error:
-            return {"fault": f"not well-formed XML: {error}"}
-        return {"records": [_XML_SEPARATOR.join(r.findtext(n, "") for n in names) for r in root]}
-
-    @F.arrow_udf("records array<string>, fault string")
-    def parse_xml(documents: pa.Array) -> pa.Array:
-        shape = pa.struct({"records": pa.list_(pa.string()), "fault": pa.string()})
-        return pa.array([{} if d is None else parse(d) for d in documents.to_pylist()], shape)
-
-    return parse_xml(text)

@@ -61,5 +61,7 @@ class Feed:
 
     def _pattern(self, spark: SparkSession) -> str:
         """A stream cannot name a single file, but it can name a pattern that matches only one."""
+        if not files.is_file(spark, self.path):
+            return self.path
         parent, name = posixpath.split(self.path)
-        return posixpath.join(parent, f"{{{name}}}") if files.is_file(spark, self.path) else self.path
+        return posixpath.join(parent, f"{{{name}}}")

@@ -72,8 +72,12 @@ def ingest_car_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 
 
 def keep_earliest_listings(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
-    """Keep a table with each car model's earliest listing, from a feed with late and double rows."""
+    """Keep each car model's earliest listing, from a feed with late and repeated rows."""
     order = [F.col("listed_at").isNull(), "listed_at", listings.ID]
     earliest = partial(keep_first, by=["car_model"], order_by=order)
+
+    def summarise(batch: DataFrame) -> DataFrame:
+        return listings.round_prices(earliest(batch))
+
     cars = feed.rows(spark, CAR_LISTINGS).select(listings.ID, *listings.CAR_FIELDS, "listed_at")
-    return merge_rows(cars, feed, folder, lambda new: listings.round_prices(earliest(new)), earliest)
+    return merge_rows(cars, feed, folder, summarise, earliest)

@@ -26,7 +26,8 @@ def fill_applications(spark: SparkSession, feed: Feed, folder: str, learn_before
 
     arriving = absolute(feed.rows(spark, CREDIT_APPLICATIONS), columns.DAY_COUNTS)
     filled = fill_missing(arriving, files.read_json(spark, learned))
-    return append_rows(filled.select(columns.ID, *columns.FILLED, *columns.DAY_COUNTS), feed, folder)
+    cleaned = filled.select(columns.ID, *columns.FILLED, *columns.DAY_COUNTS)
+    return append_rows(cleaned, feed, folder)
 
 
 def score_samples(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:

@@ -10,8 +10,8 @@ from tests.helpers import add_rows
 
 ROWS = 400
 TEXTS = [
-    *("a", "a", "a", "A", "a ", " b", "b\t", "", " ", "?", "null", "NaN", "#c", "﻿d"),
-    *("é", "é", "Ａ", "🚗", 'say "hi", ok', '"', '""', "back\\slash\\", "x.y`z"),
+    *("a", "a", "a", "A", "a ", " b", "b\t", "", " ", "?", "null", "NaN", "#c", "\N{BOM}d"),
+    *("é", "e\u0301", "Ａ", "🚗", 'say "hi", ok', '"', '""', "back\\slash\\", "x.y`z"),
     *("two\nlines", "two\r\nlines", "carriage\rreturn", "end\n"),
 ]
 AGES = [
@@ -92,7 +92,8 @@ CAR_OBJECTS = [
     ("archive/empty.xml", b""),
 ]
 
-RATE_PAGE = """<!DOCTYPE html><!-- <table class="responsive-enabled"><tr><td>no</td></tr></table> -->
+RATE_PAGE = """<!DOCTYPE html>
+<!-- <table class="responsive-enabled"><tr><td>no</td></tr></table> -->
 <script>let t = "<table class='responsive-enabled'><tr><td>no</td></tr></table>";</script>
 <a title="<table> <!-- ">1 < 2</a><table><caption>None</caption></table>
 <table data-class="x" class="responsive-enabled-not"><tr><td></td></tr></table>

@@ -65,7 +65,7 @@ def assert_same_rows(actual, expected):
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
         assert got.keys() == wanted.keys()
         differing = {n: (got[n], wanted[n]) for n in got if not _same(got[n], wanted[n])}
-        assert not differing, got
+        assert not differing, f"{differing} in {got}"
 
 
 def _same(a, b):

@@ -5,6 +5,7 @@ import io
 import json
 import re
 from html.parser import HTMLParser
+from operator import itemgetter
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -33,7 +34,7 @@ def car(fields):
 
 def texts(data_dir, ending):
     """``(file_id, text)`` of the files with an ending, in path order; no text unless UTF-8."""
-    for file in sorted(table_rows(data_dir, CAR_FILES), key=lambda f: (f["path"], f["file_id"])):
+    for file in sorted(table_rows(data_dir, CAR_FILES), key=itemgetter("path", "file_id")):
         if file["path"].endswith(f".{ending}"):
             try:
                 yield file["file_id"], file["content"].decode()
@@ -43,7 +44,7 @@ def texts(data_dir, ending):
 
 def csv_table(text):
     """The header and the further records."""
-    lines = io.StringIO((text or "").removeprefix("﻿"), newline="")
+    lines = io.StringIO((text or "").removeprefix("\N{BOM}"), newline="")
     header, *records = [cells for cells in csv.reader(lines) if cells] or [[]]
     return header, records
 
@@ -128,7 +129,7 @@ class PageTables(HTMLParser):
 
 def smoking_rates(data_dir):
     """For each url, the id of its newest successful fetch and the rates on it."""
-    fetches = sorted(table_rows(data_dir, STAT_PAGES), key=lambda f: (f["fetched_at"], f["fetch_id"]))
+    fetches = sorted(table_rows(data_dir, STAT_PAGES), key=itemgetter("fetched_at", "fetch_id"))
     found = {}
     for fetch in {f["url"]: f for f in fetches if f["status"] == 200}.values():
         tables = PageTables(fetch["html"]).tables

@@ -74,7 +74,8 @@ def test_manifest_of_the_stream(spark, data_dir):
     expected = []
     for file in table_rows(data_dir, CAR_FILES):
         cars = parsed.get(file["file_id"], {})
-        status = "rejected" if cars is None else "loaded" if file["file_id"] in parsed else "ignored"
+        read = "rejected" if cars is None else "loaded"
+        status = read if file["file_id"] in parsed else "ignored"
         found = list((cars or {}).values())
         counts = {"n_records": len(found) - found.count(None), "n_bad_lines": found.count(None)}
         if not file["path"].endswith("/"):

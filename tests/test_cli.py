@@ -58,12 +58,13 @@ def test_cells_are_read_as_meant_or_refused(spark, tmp_path):
     assert str([tuple(row) for row in loaded.select("target", "amt_credit").collect()]) == (
         "[(1, 7.0), (None, nan)]"
     )
-    with pytest.raises(Exception, match="Not a valid int in target: 1.5"):
+    with pytest.raises(Exception, match="'1.5' .* cannot be cast to .INT"):
         run("credit-load", write_files(source, {"a.csv": "target\n1.5\n"}))
 
 
 def test_word_count(tmp_path):
-    texts = write_files(tmp_path / "in", {"a.txt": "to be  to\n\nbe To", "b.txt": "to ", "c.md": "be"})
+    files = {"a.txt": "to be  to\n\nbe To", "b.txt": "to ", "c.md": "be"}
+    texts = write_files(tmp_path / "in", files)
     run("word-count", texts / "*.txt", tmp_path / "out")
     saved = [line for part in tmp_path.glob("out/part-*") for line in part.read_text().splitlines()]
     assert sorted(saved) == [" 3", "to 3"]
@@ -148,7 +149,8 @@ def test_heart_exports_without_ids(spark, small_dir, tmp_path, reported):
     write_csv(tmp_path / "in" / "b.csv", cells[100:])
     run("heart-clean", tmp_path / "in", tmp_path / "out")
 
-    expected = [row | {"exam_id": place[row["exam_id"]]} for row in run_sql(small_dir, CLEANED_EXAMS)]
+    cleaned = run_sql(small_dir, CLEANED_EXAMS)
+    expected = [row | {"exam_id": place[row["exam_id"]]} for row in cleaned]
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/cleaned"), expected)
     scraps = spark.read.parquet(f"{tmp_path}/out/scraps").count()
     assert reported()["Scraps set aside"] == scraps == len(exams) - len(expected)

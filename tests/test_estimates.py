@@ -52,7 +52,7 @@ def test_fill_and_cap(spark, data_dir):
 
 def test_distinct_models(spark, data_dir):
     listings = table_rows(data_dir, CAR_LISTINGS)
-    found = {row["source_format"]: row for row in rows_of(car_dedupe_size_estimate(spark, data_dir))}
+    found = {row.source_format: row for row in car_dedupe_size_estimate(spark, data_dir).collect()}
     assert found.keys() == {None, *(row["source_format"] for row in listings)}
     for feed, estimate in found.items():
         models = [row["car_model"] for row in listings if feed in (None, row["source_format"])]

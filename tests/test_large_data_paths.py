@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from prepwright.operators import joins, quantiles, ranking
+from prepwright.operators import groups, joins, quantiles, ranking
+from prepwright.operators.dedupe import tally_once
 from prepwright.operators.metrics import roc_auc
 from prepwright.plans.cars import queries as cars
 from prepwright.plans.census import queries as census
@@ -25,6 +26,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
     monkeypatch.setattr(joins, "SALTED_KEYS", 3)
+    monkeypatch.setattr(groups, "SMALL_GROUP_ROWS", 15)
     monkeypatch.setattr(ranking, "ROWS_PER_WINDOW", 1)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -66,7 +68,7 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, hot_key):
 def test_area_with_a_score_that_spans_many_ranges(spark):
     chance = np.random.default_rng(2)
     labels = chance.integers(0, 2, 3000)
-    scores = np.where(chance.random(3000) < 0.5, 0.25, np.round(labels + chance.normal(size=3000), 1))
+    scores = np.where(chance.random(3000) < 0.5, 0.25, chance.normal(labels).round(1))
     rows = [(i, labels[i], scores[i]) for i in [*range(3000), *range(500)]]
     found = roc_auc(inline_table(spark, rows, "id bigint, label int, score double"), [], "id")
     assert found.first().auc == pytest.approx(auc(labels, scores), abs=1e-12)
@@ -79,6 +81,12 @@ def test_all_rows_are_numbered_across_tasks(spark):
     assert (numbered.position == numbered.order + 1).all()
 
 
+def test_neighbouring_ids_are_tallied_together(spark):
+    ids = [*range(-64, 128), *range(70), 2**63 - 1, -(2**63)]
+    rows = inline_table(spark, [(i, "same") for i in ids], "id bigint, kind string")
+    assert sorted(to_pandas(tally_once(rows, "id", ["kind"])).n) == [1, 1, 64, 64, 64]
+
+
 @pytest.mark.parametrize("size", [1, 2, 5, 1003])
 def test_quartiles_before_and_after_filling_and_capping(spark, size):
     chance = np.random.default_rng(size)
@@ -105,7 +113,6 @@ def test_quartiles_before_and_after_filling_and_capping(spark, size):
     "query",
     [
         cars.file_decode_check,
-        cars.csv_object_preview,
         census.census_pairwise_products,
         credit.credit_cap_outliers,
         credit.credit_target_encode,

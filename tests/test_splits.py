@@ -17,14 +17,18 @@ from tests.helpers import add_rows, assert_same_rows, rows_of, table_rows, to_pa
 
 
 def test_random_split_has_its_share_in_every_class(spark, sample_dir):
-    for _, rows in to_pandas(credit_random_split(spark, sample_dir)).groupby("target", dropna=False):
+    found = to_pandas(credit_random_split(spark, sample_dir))
+    for _, rows in found.groupby("target", dropna=False):
         assert set(rows.split) <= {"train", "test"}
         assert abs((rows.split == "test").sum() - 0.2 * len(rows)) <= 2 * math.sqrt(len(rows)) + 1
 
 
 @pytest.mark.parametrize(
     ("query", "dataset"),
-    [(credit_random_split, datasets.CREDIT_APPLICATIONS), (toy_rows_generate, datasets.TOY_SAMPLES)],
+    [
+        (credit_random_split, datasets.CREDIT_APPLICATIONS),
+        (toy_rows_generate, datasets.TOY_SAMPLES),
+    ],
 )
 def test_a_draw_does_not_depend_on_other_rows(spark, small_dir, tmp_path, query, dataset):
     add_rows(tmp_path, dataset, table_rows(small_dir, dataset)[::-3], files=4)

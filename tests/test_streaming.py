@@ -65,8 +65,8 @@ def test_no_car_file_is_loaded_twice(spark, run_with_a_crash, awkward_dir, tmp_p
 def test_fills_are_learned_once(run_with_a_crash, awkward_dir):
     job = partial(serving.fill_applications, learn_before=LEARN_FILLS_BEFORE)
     filled = run_with_a_crash(job, datasets.CREDIT_APPLICATIONS, lambda r: r["application_id"] % 2)
-    first_run_only = sql.FILLED_APPLICATIONS.replace("WHERE", "WHERE application_id % 2 <> 0 AND", 1)
-    assert_same_rows(filled, run_sql(awkward_dir, first_run_only))
+    first_run = sql.FILLED_APPLICATIONS.replace("WHERE", "WHERE application_id % 2 <> 0 AND", 1)
+    assert_same_rows(filled, run_sql(awkward_dir, first_run))
 
 
 def test_the_model_is_fitted_once(run_with_a_crash, awkward_dir):

@@ -52,7 +52,7 @@ def _assert_best_is_chosen(found, figure, order):
     return figures
 
 
-def test_selection_by_accuracy_saves_a_model_that_scores_alike(spark, sample_dir, tmp_path, reported):
+def test_selection_by_accuracy_saves_its_model(spark, sample_dir, tmp_path, reported):
     source, pages = HEART_EXAMS.path(sample_dir), STAT_PAGES.path(sample_dir)
     families = [SMALL_FOREST, LinearSvm(c=(1.0,))]
     chosen = selection.select_by_cv_accuracy(spark, source, pages, str(tmp_path), families)
@@ -70,7 +70,8 @@ def test_selection_by_accuracy_saves_a_model_that_scores_alike(spark, sample_dir
 
 def test_selection_by_test_area(spark, sample_dir, tmp_path):
     families = [Logistic(l2=(0.1,)), SMALL_FOREST, SMALL_BOOSTING]
-    chosen = selection.select_by_test_auc(spark, HEART_EXAMS.path(sample_dir), str(tmp_path), families)
+    source = HEART_EXAMS.path(sample_dir)
+    chosen = selection.select_by_test_auc(spark, source, str(tmp_path), families)
     found = to_pandas(chosen.predictions)
     for _, rows in found.groupby("model"):
         _assert_covers_the_exams(rows, sample_dir)
@@ -138,7 +139,7 @@ def test_default_risk(spark, sample_dir, tmp_path):
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=0.001)
     assert _auc(found, "probability") >= 0.63
 
-    scores = default_risk.score_applications(spark, source, f"{tmp_path}/model", f"{tmp_path}/again")
+    scores = default_risk.score_applications(spark, source, f"{tmp_path}/model", f"{tmp_path}/new")
     np.testing.assert_allclose(to_pandas(scores).probability, found.probability)
 
 
