@@ -36,7 +36,8 @@ def frequent_words(frame: DataFrame, words: Column, share: float, error: float)
         .groupBy("merger")
         .agg(sketch, F.count("*").alias("n"))
     )
-    merged = sketches.agg(
+    # Grouped by a constant, as Spark fails to combine the sketches of a task that has none.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {size})").alias("sketch"),
         F.sum("n").alias("total_words"),
     )

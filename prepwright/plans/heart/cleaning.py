@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from prepwright import report
 from prepwright.functions.missing import is_missing
 from prepwright.functions.numbers import PADDED_DECIMAL, plain_decimal
-from prepwright.operators.columns import clip_columns
+from prepwright.operators.columns import as_doubles, clip_columns
 from prepwright.operators.fills import Fills, fill_missing, learn_modes_and_means
 from prepwright.operators.ranking import first_rows
 from prepwright.operators.rules import out_of_bounds, require_rules
@@ -78,7 +78,8 @@ def learn_fills(exams: DataFrame) -> Fills:
 
 def bound_and_fill(exams: DataFrame, fills: Fills) -> DataFrame:
     """Clean the values of rows that have a numeric ``age``."""
-    return clip_columns(fill_missing(exams, fills), MEASURE_BOUNDS | FLAG_BOUNDS)
+    filled = fill_missing(as_doubles(exams, MEAN_FILLED), fills)
+    return clip_columns(filled, MEASURE_BOUNDS | FLAG_BOUNDS)
 
 
 def clean(exams: DataFrame, fills: Fills) -> DataFrame:

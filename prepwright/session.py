@@ -14,6 +14,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line of every expression costs seconds for a wide projection.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile longer methods; Spark then splits the work instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -72,7 +72,8 @@ def _csv_records(objects: DataFrame, limit: int | None = None) -> DataFrame:
 
 def preview_csv(objects: DataFrame, records: int = 5) -> DataFrame:
     """The ``header`` and the ``cells`` of the first records of each CSV file, as written."""
-    return _csv_records(objects, limit=records + 1).filter(F.col("record_no") > 0)
+    first = _csv_records(objects, limit=records + 1).filter(F.col("record_no") > 0)
+    return first.select("file_id", "record_no", "header", "cells")
 
 
 def infer_csv_types(objects: DataFrame) -> DataFrame:

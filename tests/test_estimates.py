@@ -13,6 +13,7 @@ from prepwright.plans.credit.queries import credit_approx_fill_and_cap, credit_a
 from prepwright.plans.evaluation.queries import prediction_approx_auc
 from prepwright.plans.evaluation.sql import areas_by
 from prepwright.plans.text.queries import word_heavy_hitters
+from prepwright.session import session_settings
 from prepwright.sources.datasets import CAR_LISTINGS, CREDIT_APPLICATIONS, TEXT_LINES
 from prepwright.sources.inline import inline_table
 from tests.helpers import add_rows, auc, rows_of, run_sql, table_rows, to_pandas
@@ -96,4 +97,10 @@ def test_heavy_hitters(spark, data_dir):
 def test_heavy_hitters_among_more_words_than_the_sketch_holds(spark, tmp_path):
     lines = [f"the r{i} s{i} t{i} w{i % 200 if i % 2 else i % 260}" for i in range(80_000)]
     add_rows(tmp_path, TEXT_LINES, [{"line": line} for line in lines], files=3)
-    _assert_heavy_hitters(spark, tmp_path)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        _assert_heavy_hitters(spark, tmp_path)
+
+
+def test_no_lines_have_no_heavy_hitters(spark, tmp_path):
+    add_rows(tmp_path, TEXT_LINES, [])
+    assert word_heavy_hitters(spark, str(tmp_path)).isEmpty()
