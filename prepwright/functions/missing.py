@@ -12,10 +12,9 @@ def is_floating(frame: DataFrame, name: str) -> bool:
 
 def present(frame: DataFrame, name: str) -> Column:
     """The column in its own type, with every missing value as null."""
-    column = F.col(name)
-    return F.when(~F.isnan(column), column) if is_floating(frame, name) else column
+    return F.expr(f"nanvl(`{name}`, null)" if is_floating(frame, name) else f"`{name}`")
 
 
 def is_missing(frame: DataFrame, name: str) -> Column:
     """Whether the value is missing. Text such as "?", "NaN" or "" is a value."""
-    return present(frame, name).isNull()
+    return F.isnull(present(frame, name))

@@ -4,6 +4,8 @@ A *plain decimal* is an optional minus, ASCII digits, and optionally a point wit
 *plain integer* has no point. Casts alone accept much more ("NaN", "20d", "1e3"), hence the checks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,9 +41,14 @@ def percent_to_fraction(text: Column) -> Column:
     return plain_decimal(text) / 100
 
 
-def nan_to_null(number: Column) -> Column:
+def nan_to_null(number: Column | str) -> Column:
     """``number`` as a double with NaN as null. Spark would sort NaN above every number."""
-    return F.nanvl(number.cast("double"), F.lit(None).cast("double"))
+    return F.nanvl(number, F.expr("double(null)"))
+
+
+def array_of_doubles(columns: Sequence[str]) -> Column:
+    """The named numeric or boolean columns as one array."""
+    return F.expr(f"array({', '.join(f'double(`{name}`)' for name in columns)})")
 
 
 def truncate_to_int(number: Column) -> Column:
@@ -57,9 +64,9 @@ def round_half_even(number: Column, decimals: int) -> Column:
 def clip(number: Column, lower: Column | float | None, upper: Column | float | None) -> Column:
     """Bound ``number``; an absent bound does not apply.
 
-    A null stays null, whereas ``greatest`` and ``least`` would turn it into the bound.
+    A null stays null, whereas ``greatest`` and ``least`` alone would turn it into the bound.
     """
-    return F.when(number < lower, lower).when(number > upper, upper).otherwise(number)
+    return F.nvl2(number, F.least(F.greatest(number, F.lit(lower)), F.lit(upper)), number)
 
 
 def interpolate(lower: Column, upper: Column, fraction: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.models.training import Family, Params, Scorer, TrainingRows
+from prepwright.models.training import Family, Params, Scorer, TrainingRows, with_scores
 
 C_GRID = (0.1, 1.0, 10.0)
 L2_GRID = (0.1, 1.0)
@@ -47,10 +47,9 @@ class LinearModel:
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Add ``score``, the chance of 1 or the margin, and ``prediction``."""
-        margin = self.margin()
-        score, threshold = (1 / (1 + F.exp(-margin)), 0.5) if self.gives_chances else (margin, 0)
-        scored = frame.withColumn("score", score)
-        return scored.withColumn("prediction", (F.col("score") > threshold).cast("int"))
+        if self.gives_chances:
+            return with_scores(frame, 1 / (1 + F.exp(-self.margin())), threshold=0.5)
+        return with_scores(frame, self.margin(), threshold=0.0)
 
 
 def _balanced_sum(terms: Sequence[str]) -> str:

@@ -12,7 +12,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.workspace import checkpoint
+from prepwright.functions.draws import uniform_index
+from prepwright.functions.numbers import array_of_doubles
+from prepwright.workspace import checkpoint, stored
 
 SMALL_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 1_000_000
@@ -21,7 +23,7 @@ MAX_PARALLEL_FITS = 16
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Params = dict[str, float]
-# Takes a matrix of rows by features and gives one column of scores per grid point.
+# Takes a matrix of rows by features and gives their scores; in a search, one per grid point.
 Scorer = Callable[[np.ndarray], np.ndarray]
 
 
@@ -42,10 +44,23 @@ def has_label() -> Column:
     return F.col("label").isin(0, 1)
 
 
-def with_vectors(frame: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the vector column ``features``, in which a gap is NaN. MLlib refuses to fit on gaps."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    return assembler.setHandleInvalid("keep").transform(frame)
+def with_scores(frame: DataFrame, score: Column, threshold: float) -> DataFrame:
+    """Add ``score`` and the ``prediction``, which is 1 above ``threshold``."""
+    scored = frame.withColumn("score", score)
+    return scored.withColumn("prediction", (F.col("score") > threshold).cast("int"))
+
+
+def with_batch_scores(
+    frame: DataFrame, features: Sequence[str], score: Scorer, threshold: float
+) -> DataFrame:
+    """``with_scores`` for a model that scores a matrix of rows at a time."""
+
+    @F.arrow_udf("double")
+    def score_batch(vectors: pa.Array) -> pa.Array:
+        matrix = to_matrix(vectors)
+        return pa.array(score(np.nan_to_num(matrix)), mask=np.isnan(matrix).any(axis=1))
+
+    return with_scores(frame, score_batch(array_of_doubles(features)), threshold)
 
 
 def to_matrix(lists: pa.Array) -> np.ndarray:
@@ -77,7 +92,8 @@ class TrainingRows:
         rows = rows.withColumns({n: defaults[n] for n in defaults if n not in rows.columns})
         sums = rows.groupBy("fold", "label").sum("weight").collect()
         weights = {(fold, label): weight for fold, label, weight in sums}
-        vectors = with_vectors(rows.withMetadata("label", TWO_CLASSES), features)
+        assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+        vectors = assembler.transform(rows.withMetadata("label", TWO_CLASSES))
         return cls(vectors, tuple(features), weights)
 
     @classmethod
@@ -88,12 +104,8 @@ class TrainingRows:
         the input was stored.
         """
         found = cls.in_place(rows, features)
-        placed = (
-            found.frame.select(F.col(row_id).alias("row_id"), "features", "label", "weight", "fold")
-            .repartition(found.partitions, "row_id")
-            .sortWithinPartitions("row_id")
-        )
-        return replace(found, frame=checkpoint(placed))
+        kept = [F.col(row_id).alias("row_id"), "features", "label", "weight", "fold"]
+        return replace(found, frame=checkpoint(found._placed(found.frame.select(*kept))))
 
     @classmethod
     def merged(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingRows":
@@ -136,6 +148,19 @@ class TrainingRows:
         weights = {key: weight for key, weight in self.weights.items() if key[0] != fold}
         return replace(self, frame=self.frame.filter(F.col("fold") != fold), weights=weights)
 
+    def shares(self, count: int) -> list["TrainingRows"]:
+        """Deal the rows at random into ``count`` shares, each of which can be read on its own."""
+        if count == 1:
+            return [self]
+        dealt = self.frame.withColumn("share", uniform_index("row_id", count, "share"))
+        dealt = stored(dealt, split_by="share")
+        share = replace(self, weights={key: weight / count for key, weight in self.weights.items()})
+        frames = [dealt.filter(F.col("share") == number) for number in range(count)]
+        return [replace(share, frame=share._placed(frame)) for frame in frames]
+
+    def _placed(self, frame: DataFrame) -> DataFrame:
+        return frame.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")
+
 
 class Family(ABC):
     """A kind of classifier together with the grid of parameters to try."""

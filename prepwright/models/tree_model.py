@@ -1,0 +1,101 @@
+"""Fitted trees as arrays, which can be joined, cut short and stored, and score whole batches."""
+
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.ml.util import MLWritable
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from prepwright.models.linear import logistic
+from prepwright.models.training import with_batch_scores
+from prepwright.workspace import new_folder
+
+# The deepest tree that MLlib grows.
+UNLIMITED_DEPTH = 30
+MAX_CATEGORIES = 32
+
+
+@dataclass(frozen=True)
+class TreeNodes:
+    """One entry per node, and the ``roots`` of the trees.
+
+    ``left`` and ``right`` say how many entries further on the children lie; both are 0 for a leaf.
+    A row goes left if its ``feature`` is at most ``threshold`` or a bit of ``left_categories``.
+    """
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    left_categories: np.ndarray
+    vote: np.ndarray
+
+    @classmethod
+    def of(cls, spark: SparkSession, ensemble: MLWritable, vote: Column) -> "TreeNodes":
+        """Save an ensemble, which is how MLlib gives out its nodes, and read them."""
+        folder = new_folder(spark, "ensemble")
+        ensemble.save(folder)
+        test, categories = F.col("split.leftCategoriesOrThreshold"), F.col("split.numCategories")
+        as_bits = F.aggregate(test, F.lit(0.0), lambda bits, category: bits + F.pow(2, category))
+        arrays = {
+            "left": F.greatest(F.col("leftChild") - F.col("id"), F.lit(0)),
+            "right": F.greatest(F.col("rightChild") - F.col("id"), F.lit(0)),
+            "feature": F.col("split.featureIndex"),
+            "threshold": F.when(categories < 0, F.get(test, 0)),
+            "left_categories": F.when(categories > 0, as_bits.cast("bigint")).otherwise(0),
+            "vote": vote,
+        }
+        nodes = spark.read.parquet(f"{folder}/data").select("treeID", "nodeData.*")
+        table = nodes.withColumns(arrays).select("treeID", "id", *arrays).toArrow()
+        table = table.sort_by([("treeID", "ascending"), ("id", "ascending")])
+        roots = np.flatnonzero(table["id"].to_numpy() == 0)
+        return cls(roots, **{name: table[name].to_numpy() for name in arrays})
+
+    @classmethod
+    def joined(cls, parts: Sequence["TreeNodes"]) -> "TreeNodes":
+        """The trees of equally large ensembles, taken from each in turn."""
+        arrays = zip(*(vars(part).values() for part in parts))
+        starts = np.cumsum([0, *(len(part.vote) for part in parts)])
+        roots = np.column_stack([part.roots + start for part, start in zip(parts, starts)])
+        return replace(cls(*map(np.concatenate, arrays)), roots=roots.ravel())
+
+    def votes(self, matrix: np.ndarray, depths: Sequence[int]) -> Iterator[np.ndarray]:
+        """For each of the ascending ``depths``, every tree's vote on every row if cut there."""
+        trees = len(self.roots)
+        categories = 1 << np.clip(matrix, 0, MAX_CATEGORIES).astype(np.int64)
+        reached = np.tile(self.roots, len(matrix))
+        moving = np.arange(len(reached))
+        for depth in range(1, depths[-1] + 1):
+            moving = moving[self.left[reached[moving]] > 0]
+            nodes = reached[moving]
+            cell = moving // trees, self.feature[nodes]
+            goes_left = matrix[cell] <= self.threshold[nodes]
+            goes_left |= (categories[cell] & self.left_categories[nodes]) > 0
+            reached[moving] = nodes + np.where(goes_left, self.left[nodes], self.right[nodes])
+            if depth in depths:
+                yield self.vote[reached].reshape(len(matrix), trees)
+
+
+def chance_from(votes: np.ndarray, boosted: bool) -> np.ndarray:
+    """A forest's votes are chances to average; boosted trees' votes are log-odds to add up."""
+    return logistic(votes.sum(axis=1)) if boosted else votes.mean(axis=1)
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """A forest or boosted trees, with the order of the features."""
+
+    features: Sequence[str]
+    nodes: TreeNodes
+    boosted: bool
+
+    def apply(self, frame: DataFrame) -> DataFrame:
+        """Add ``score``, the chance of 1, and ``prediction``."""
+        return with_batch_scores(frame, self.features, self._chances, threshold=0.5)
+
+    def _chances(self, matrix: np.ndarray) -> np.ndarray:
+        (votes,) = self.nodes.votes(matrix, [UNLIMITED_DEPTH])
+        return chance_from(votes, self.boosted)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from prepwright.functions.missing import is_floating, present
-from prepwright.functions.numbers import clip, coerce_number, nan_to_null, truncate_to_int
+from prepwright.functions.numbers import (
+    array_of_doubles,
+    clip,
+    coerce_number,
+    nan_to_null,
+    truncate_to_int,
+)
 
 Bounds = tuple[float | None, float | None]
 
@@ -45,7 +51,7 @@ def absolute(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def as_doubles(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into doubles with every missing value as null."""
-    return frame.withColumns({name: nan_to_null(F.col(name)) for name in columns})
+    return frame.withColumns({name: nan_to_null(name) for name in columns})
 
 
 def clip_columns(frame: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
@@ -72,7 +78,7 @@ def with_feature_list(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     No gap ever enters a list of features: if a value is missing, the whole list is null.
     """
-    values = {name: nan_to_null(F.col(name)) for name in columns}
+    values = {name: nan_to_null(name) for name in columns}
     gaps = F.array(*[F.when(value.isNull(), name).otherwise("") for name, value in values.items()])
     listed = frame.withColumn("missing_columns", F.array_remove(gaps, ""))
     complete = F.array_size("missing_columns") == 0
@@ -95,9 +101,8 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
     A statistic of many columns then is one aggregate grouped by ``column_no``, in one scan.
     """
-    values = F.array(*[F.col(name).cast("double") for name in columns])
-    stacked = frame.select(*keep, F.posexplode(values).alias("column_no", "value"))
-    return stacked.withColumn("value", nan_to_null(F.col("value")))
+    stacked = frame.select(*keep, F.posexplode(array_of_doubles(columns)).alias("column_no", "value"))
+    return stacked.withColumn("value", nan_to_null("value"))
 
 
 def per_column(values: Sequence, data_type: str = "double") -> Column:

@@ -20,7 +20,7 @@ Fills = dict[str, float | int | str | None]
 
 def learn_means(frame: DataFrame, columns: Sequence[str]) -> Fills:
     """The mean of each column's present values."""
-    return frame.agg(*[F.avg(nan_to_null(F.col(n))).alias(n) for n in columns]).first().asDict()
+    return frame.agg(*[F.avg(nan_to_null(n)).alias(n) for n in columns]).first().asDict()
 
 
 def learn_modes(frame: DataFrame, columns: Sequence[str]) -> Fills:

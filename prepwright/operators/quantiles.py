@@ -187,7 +187,7 @@ def with_group_quartiles(frame: DataFrame, key: str, column: str, row_id: str) -
     Suits any number of groups of any size. NaN in ``column`` comes out null.
     """
     rows = with_group_figures(
-        frame.withColumn(column, nan_to_null(F.col(column))),
+        frame.withColumn(column, nan_to_null(column)),
         key,
         row_id,
         {"_quartiles": F.percentile(column, list(QUARTILE_SHARES.values()))},

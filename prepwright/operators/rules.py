@@ -11,7 +11,7 @@ from prepwright.operators.columns import Bounds
 
 def out_of_bounds(column: str, bounds: Bounds) -> Column:
     """The rule that a number lies within ``bounds``. Missing values and absent bounds pass."""
-    number, (lower, upper) = nan_to_null(F.col(column)), bounds
+    number, (lower, upper) = nan_to_null(column), bounds
     return (number < lower) | (number > upper)
 
 

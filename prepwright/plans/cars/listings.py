@@ -58,7 +58,7 @@ def merge_new_listings(spark: SparkSession, source: str, folder: str) -> DataFra
 
 
 def _prices(listings: DataFrame, *keep: str) -> DataFrame:
-    return listings.select(ID, "car_model", nan_to_null(F.col("price")).alias("price"), *keep)
+    return listings.select(ID, "car_model", nan_to_null("price").alias("price"), *keep)
 
 
 def encode_model_by_price(listings: DataFrame) -> DataFrame:

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepwright import report
-from prepwright.sinks.exports import export_parquet
 from prepwright.sinks.merged import MergedTable, Step
-from prepwright.workspace import new_folder
+from prepwright.workspace import stored
 
 
 def merge_new_months(
@@ -25,7 +24,7 @@ def merge_new_months(
     for merged in table.merged_batches:
         rows = rows.filter(_outside_month(time, date.fromisoformat(merged)))
 
-    batches = export_parquet(summarise(rows), new_folder(spark, "months"), split_by="month")
+    batches = stored(summarise(rows), split_by="month")
     months = sorted(month for (month,) in batches.select("month").distinct().collect())
     for month in months:
         table.merge(batches.filter(F.col("month") == month), month.isoformat())

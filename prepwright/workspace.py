@@ -35,8 +35,11 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def stored(frame: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for wide tables: as Parquet, so each reader takes only its columns."""
+def stored(frame: DataFrame, split_by: str | None = None) -> DataFrame:
+    """Like ``checkpoint``, but as Parquet, so that each reader takes only the part that it needs.
+
+    That is its columns and, if it filters on ``split_by``, the rows of its values.
+    """
     folder = new_folder(frame.sparkSession, "rows")
-    frame.write.parquet(folder)
+    frame.write.parquet(folder, partitionBy=split_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
