@@ -9,7 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from prepwright import report
-from prepwright.plans.cars import etl, listings
+from prepwright.plans.cars import etl, inspection, listings
 from prepwright.plans.census import enrichment, income, reading
 from prepwright.plans.credit import default_risk, profiles, tables
 from prepwright.plans.evaluation import winners
@@ -22,6 +22,8 @@ from prepwright.streaming import ingest, monitors, serving
 from prepwright.streaming.feeds import Feed
 
 JOBS: dict[str, Callable] = {
+    "csv-preview": inspection.preview_csv_file,
+    "cars-inspect": inspection.inspect_landing,
     "cars-extract": etl.load_raw_table,
     "cars-etl": etl.run_etl,
     "cars-merge": listings.merge_new_listings,

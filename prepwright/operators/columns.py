@@ -101,8 +101,8 @@ def stack_numbers(frame: DataFrame, columns: Sequence[str], keep: Sequence[str]
 
     A statistic of many columns then is one aggregate grouped by ``column_no``, in one scan.
     """
-    stacked = frame.select(*keep, F.posexplode(array_of_doubles(columns)).alias("column_no", "value"))
-    return stacked.withColumn("value", nan_to_null("value"))
+    values = F.posexplode(array_of_doubles(columns)).alias("column_no", "value")
+    return frame.select(*keep, values).withColumn("value", nan_to_null("value"))
 
 
 def per_column(values: Sequence, data_type: str = "double") -> Column:

@@ -1,7 +1,8 @@
 """Choosing one row per key, by a stated order and never by the order in which rows are stored."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,21 @@ def without_copies(frame: DataFrame, row_id: str, columns: Sequence[str]) -> Dat
     return frame.select(row_id, *columns).distinct()
 
 
+def with_fewer_copies(frame: DataFrame) -> DataFrame:
+    """Collapse the equal rows of each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` does not reduce rows before it shuffles them, so a row that was
+    delivered millions of times would otherwise swamp one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return frame.mapInArrow(distinct, frame.schema)
+
+
 def tally_once(frame: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
     """``without_copies`` for counting: ``columns`` with an ``n`` that sums to their distinct ids.
 

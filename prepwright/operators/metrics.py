@@ -147,16 +147,16 @@ def _area(totals: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
 def roc_auc(predictions: DataFrame, by: Sequence[str], row_id: str) -> DataFrame:
     """The exact area under the ROC curve, with ties counting half; null if a class is absent.
 
-    Copies of a row count once. There is one shuffle, into ranges of scores; the id lets several
-    ranges share a very frequent score. Each task sorts its range and passes on one row per group.
+    The distinct rows are shuffled into ranges of scores; the id lets several ranges share a very
+    frequent score. Each task sorts its range and passes on one row per group.
 
     Every negative is listed twice, before and after the positives of its score. The negatives
     listed ahead of a positive are then twice its wins, ties included.
     """
     turns = F.when(F.col("label") == 1, F.lit([1])).otherwise(F.lit([0, 2]))
-    listed = _scored(predictions).select(*by, "score", F.explode(turns).alias("turn"), row_id)
-    order = listed.columns
-    ranked = with_serials(listed.repartitionByRange(*order).distinct().sortWithinPartitions(*order))
+    distinct = without_copies(_scored(predictions), row_id, [*by, "label", "score"])
+    listed = distinct.select(*by, "score", F.explode(turns).alias("turn"), row_id)
+    ranked = with_serials(listed.orderBy(*listed.columns))
 
     positives = F.count_if(F.col("turn") == 1)
     serials = F.sum(F.when(F.col("turn") == 1, F.col("_serial")).otherwise(0))

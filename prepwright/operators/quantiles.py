@@ -198,7 +198,7 @@ def with_group_quartiles(frame: DataFrame, key: str, column: str, row_id: str) -
 
 
 def _quartiles_of_large_groups(frame: DataFrame, key: str, column: str) -> DataFrame:
-    """The method of ``rank_columns``, with joins in place of what that sends to the driver."""
+    """The method of ``rank_columns``, for any number of groups: nothing is collected."""
     # Wrapped in a struct, a null key matches like any other.
     values = _with_bucket(frame.select(F.struct(key).alias("group"), F.col(column).alias("value")))
     wanted = broadcast_if_small(_wanted_ranks(values, "group", is_fillable=F.lit(False)))

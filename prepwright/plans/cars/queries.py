@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prepwright import report
 from prepwright.operators.dedupe import without_copies
 from prepwright.operators.frequencies import column_modes, estimate_distinct
-from prepwright.plans.cars import etl, listings
+from prepwright.plans.cars import etl, inspection, listings
 from prepwright.plans.cars.listings import CAR_FIELDS
 from prepwright.sinks.exports import export_csv
 from prepwright.sources import objects
@@ -22,10 +21,7 @@ LANDING_PREFIX = "landing/cars/"
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files under the landing prefix, with relative paths and sizes."""
-    listing = objects.list_files(CAR_FILES.table(spark, data_dir), LANDING_PREFIX)
-    if listing.isEmpty():
-        report.warning("No files under the prefix", LANDING_PREFIX)
-    return listing
+    return inspection.list_landing_files(CAR_FILES.table(spark, data_dir), LANDING_PREFIX)
 
 
 def file_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:

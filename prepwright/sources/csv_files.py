@@ -31,6 +31,11 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
     return reader.csv(folder, multiLine=has_text, mode="FAILFAST")
 
 
+def read_csv_inferred(spark: SparkSession, pattern: str) -> DataFrame:
+    """Read files of unknown layout. Finding the types costs an extra scan of all of them."""
+    return spark.read.options(**DIALECT).csv(pattern, inferSchema=True)
+
+
 def read_csv(
     spark: SparkSession, pattern: str, types: Mapping[str, str], *, strict: bool, multiline: bool
 ) -> DataFrame:

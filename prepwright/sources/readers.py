@@ -103,7 +103,9 @@ def file_objects(reader: Reader, folder: str) -> DataFrame:
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores before costly work on each row.
 
-    A scan that already has a partition for each core, as any large one does, is left alone.
+    A file without inner divisions is read by one task, however Spark splits it. A scan with more
+    partitions than there are cores, as any large one has, is left alone.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    cores, parts = scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    is_narrow = parts <= cores and 2 * min(parts, len(scan.inputFiles()) or parts) <= cores
+    return scan.repartition(cores) if is_narrow else scan

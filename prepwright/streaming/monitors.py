@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prepwright.operators.dedupe import with_fewer_copies
 from prepwright.operators.metrics import accuracy, judged
 from prepwright.operators.profile import missing_counts, percentage
 from prepwright.plans.credit.columns import VALUES
@@ -69,6 +70,6 @@ def track_accuracy(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
 
     day = F.col("scored_at").cast("date").alias("day")
     log = judged(feed.rows(spark, MODEL_PREDICTIONS))
-    new = log.select("prediction_id", day, "model", "label", "prediction")
+    new = with_fewer_copies(log.select("prediction_id", day, "model", "label", "prediction"))
     with session_settings(spark, DISK_STATE):
         return merge_rows(new.dropDuplicates(["prediction_id"]), feed, folder, summarise, combine)

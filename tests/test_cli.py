@@ -82,6 +82,26 @@ def test_streamed_word_count(spark, tmp_path):
     assert dict(spark.read.parquet(str(newest)).collect()) == {"x": 4, "y": 2}
 
 
+def test_inspecting_files(tmp_path, reported):
+    landing = write_files(tmp_path, {"a.csv": "price,fuel\n1,CNG\n2.5,\n", "b.csv": "price\nask\n"})
+    run("csv-preview", landing / "a.csv", "--rows", 1)
+    run("cars-inspect", landing)
+    assert reported()["Types"] == {"price": "double", "fuel": "string"}
+    assert reported()["First rows"] == [{"price": 1.0, "fuel": "CNG"}]
+    assert reported()["Files"] == [{"extension": "csv", "n": 2, "n_bytes": 32}]
+    assert len(reported()["CSV files by column and type"]) == 3
+
+
+def test_generated_samples_feed_the_small_flow_and_the_stream(spark, tmp_path):
+    run("toy-generate", 300, tmp_path / "samples")
+    run("toy-features", tmp_path / "samples", tmp_path / "stages")
+    run("stream-toy-scores", tmp_path / "samples", tmp_path / "scores")
+    featured = pd.concat(map(pd.read_csv, tmp_path.glob("stages/featured/*.csv")))
+    assert sorted(featured.sample_id) == list(range(300))
+    assert (featured.new_feature == featured.feature1 / 2).all()
+    assert spark.read.parquet(f"{tmp_path}/scores/rows").dropna().count() == 300
+
+
 def test_cars_from_a_folder(spark, tmp_path):
     files = {
         "dealer one/b.csv": "price,car_model\n1.125,ritz\n3,ritz\n",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prepwright.operators import groups, joins, quantiles, ranking
-from prepwright.operators.dedupe import tally_once
+from prepwright.operators.dedupe import tally_once, with_fewer_copies
 from prepwright.operators.metrics import roc_auc
 from prepwright.plans.cars import queries as cars
 from prepwright.plans.census import queries as census
@@ -133,7 +133,22 @@ def test_scans_are_pruned_and_filtered(spark, small_dir):
     assert "remarks" not in plan and "Join" not in plan
 
 
-def test_the_exact_area_shuffles_the_log_once(spark, small_dir):
-    plan = plan_of(evaluation.prediction_roc_auc(spark, small_dir))
-    before_shrinking = plan[plan.index("monotonically_increasing_id") :]
-    assert re.findall(r"Exchange (\w+)", before_shrinking) == ["rangepartitioning"]
+@pytest.mark.parametrize(
+    "query",
+    [
+        cars.car_column_modes,
+        cars.car_sources_compare,
+        evaluation.cv_grid_winners,
+        evaluation.prediction_confusion_matrix,
+        evaluation.prediction_roc_auc,
+    ],
+)
+def test_copies_collapse_before_the_first_shuffle(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    assert "HashAggregate" in plan[plan.rindex("Exchange") :]
+
+
+def test_copies_in_a_batch_collapse_without_a_shuffle(spark):
+    fewer = with_fewer_copies(spark.range(0, 9000, 1, 3).select((F.col("id") % 2).alias("id")))
+    assert to_pandas(fewer).id.tolist() == [0, 0, 0, 1, 1, 1]
+    assert "Exchange" not in plan_of(fewer)
