@@ -26,7 +26,7 @@ def frequent_words(frame: DataFrame, words: Column, share: float, error: float)
     receives all of them.
     """
     # The sketch's error is at most 3.5 / size of the total, and it never underestimates.
-    size = math.ceil(3.5 / error)
+    size = math.ceil(3.5 / (error / 2))
     listed = math.ceil(1 / (share - error))
     merger = (F.spark_partition_id() % SKETCH_MERGERS).alias("merger")
     sketch = F.expr(f"approx_top_k_accumulate(word, {size})").alias("sketch")
@@ -43,6 +43,6 @@ def frequent_words(frame: DataFrame, words: Column, share: float, error: float)
     )
     return (
         merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {listed})")), "total_words")
-        .filter(F.col("count") >= share * F.col("total_words"))
+        .filter(F.col("count") >= (share - error / 2) * F.col("total_words"))
         .select(F.col("item").alias("word"), F.col("count").alias("n_estimate"), "total_words")
     )

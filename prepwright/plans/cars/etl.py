@@ -13,7 +13,7 @@ from prepwright.operators.ranking import number_all
 from prepwright.plans.cars.listings import CAR_FIELDS, round_prices
 from prepwright.session import concurrently
 from prepwright.sinks.exports import export_parquet
-from prepwright.sinks.tables import Warehouse
+from prepwright.sinks.tables import open_warehouse
 from prepwright.sources.datasets import CAR_FILES
 from prepwright.sources.files import require_apart
 from prepwright.sources.readers import read_objects, spread
@@ -52,32 +52,32 @@ def extract(objects: DataFrame, folder: str, formats: Sequence[str] = FORMATS) -
 
 
 def load_raw_table(
-    spark: SparkSession, source: str, staging: str, tables_folder: str | None = None
+    spark: SparkSession, source: str, staging: str, warehouse: str | None = None
 ) -> DataFrame:
     """Replace the raw table with all records of a folder, numbered in extraction order."""
     require_apart(spark, staging, source)
     records = extract(read_objects(spark, source, CAR_FILES), f"{staging}/extracted").records
     numbered = number_all(records, EXTRACTION_ORDER, "position")
-    return Warehouse(spark, tables_folder).replace(RAW_TABLE, numbered)
+    return open_warehouse(spark, warehouse).replace(RAW_TABLE, numbered)
 
 
 def run_etl(
-    spark: SparkSession, source: str, staging: str, tables_folder: str | None = None
+    spark: SparkSession, source: str, staging: str, warehouse: str | None = None
 ) -> DataFrame:
     """Extract a folder of cars, keep the first of each model, stage them and load two tables."""
     require_apart(spark, staging, source)
-    warehouse = Warehouse(spark, tables_folder)
+    tables = open_warehouse(spark, warehouse)
     extraction = extract(read_objects(spark, source, CAR_FILES), f"{staging}/extracted")
     cars = round_prices(keep_first(extraction.records, ["car_model"], EXTRACTION_ORDER))
     raw, staged, faults = concurrently(
         spark,
         [
-            lambda: warehouse.replace(RAW_TABLE, extraction.records),
+            lambda: tables.replace(RAW_TABLE, extraction.records),
             lambda: export_parquet(cars.select(*CAR_FIELDS, "file_id"), f"{staging}/cars", True),
             extraction.set_aside.count,
         ],
     )
-    loads = [partial(warehouse.replace, table, staged) for table in CAR_TABLES]
+    loads = [partial(tables.replace, table, staged) for table in CAR_TABLES]
     before, after, loaded, _ = concurrently(spark, [raw.count, staged.count, *loads])
     report.figure("Files and lines set aside", faults)
     report.figure("Rows", {"before": before, "after": after})

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from prepwright import report
 from prepwright.functions.numbers import clip, nan_to_null, round_half_even
-from prepwright.operators.dedupe import keep_first, without_copies
+from prepwright.operators.dedupe import keep_first, tally_once
 from prepwright.operators.groups import with_group_figures
 from prepwright.operators.outliers import fences_around
 from prepwright.operators.quantiles import QUARTILE_SHARES, with_group_quartiles
@@ -32,9 +32,11 @@ def round_prices(cars: DataFrame) -> DataFrame:
 
 def first_of_each_model(listings: DataFrame) -> DataFrame:
     """Each model's first listing in extraction order, with its number of distinct listings."""
-    distinct = without_copies(listings, ID, LISTING[1:])
-    first = keep_first(distinct, ["car_model"], EXTRACTION_ORDER, n_listings=F.count("*"))
-    kept = checkpoint(round_prices(first))
+    first = keep_first(listings.select(*LISTING), ["car_model"], EXTRACTION_ORDER)
+    tallies = tally_once(listings, ID, ["car_model"]).groupBy(F.col("car_model").alias("counted"))
+    counts = tallies.agg(F.sum("n").alias("n_listings"))
+    same_model = F.col("car_model").eqNullSafe(F.col("counted"))
+    kept = checkpoint(round_prices(first).join(counts, same_model).drop("counted"))
     report.figure("Rows", {"before": listings.count(), "after": kept.count()})
     return kept
 

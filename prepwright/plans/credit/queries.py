@@ -45,7 +45,7 @@ BIN_WIDTHS = {
 def credit_final_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the cleaned table for analysts, with all its reports, and return what it holds."""
     source = CREDIT_APPLICATIONS.path(data_dir)
-    return tables.build_final_table(spark, source, tables_folder=new_folder(spark, "tables"))
+    return tables.build_final_table(spark, source, warehouse=new_folder(spark, "tables"))
 
 
 def credit_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from prepwright.operators.rules import violation_figures
 from prepwright.plans.credit.cleaning import Preparation, input_rules
 from prepwright.plans.credit.columns import CATEGORICAL, FLAGS, ID, MODE_FILLED, NUMERIC, VALUES
 from prepwright.session import concurrently
-from prepwright.sinks.tables import Warehouse
+from prepwright.sinks.tables import open_warehouse
 from prepwright.sources.datasets import CREDIT_APPLICATIONS
 from prepwright.sources.readers import load_rows, read_rows
 
@@ -23,7 +23,7 @@ def load_initial_table(
     spark: SparkSession,
     source: str,
     table: str = "initial_data_table",
-    tables_folder: str | None = None,
+    warehouse: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
     """Load the applications' CSV files, unchanged, into a freshly created table.
@@ -31,10 +31,10 @@ def load_initial_table(
     Ask for ``multiline`` if cells may hold line breaks; a file is then read by a single task.
     """
     applications = read_rows(spark, source, CREDIT_APPLICATIONS, multiline=multiline)
-    warehouse = Warehouse(spark, tables_folder)
-    warehouse.create_empty(table, like=applications)
-    loaded = warehouse.append(table, applications)
-    report.table(f"Sample of {table}", warehouse.sample(table, order_by=ID))
+    tables = open_warehouse(spark, warehouse)
+    tables.create_empty(table, like=applications)
+    loaded = tables.append(table, applications)
+    report.table(f"Sample of {table}", tables.sample(table, order_by=ID))
     return loaded
 
 
@@ -42,7 +42,7 @@ def build_final_table(
     spark: SparkSession,
     source: str,
     table: str = "final_data_table",
-    tables_folder: str | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
     """Clean the applications into the final table, and report what the cleaning found and did.
 
@@ -62,8 +62,8 @@ def build_final_table(
     filled = filled.observe(after, *missing_figures(filled, VALUES))
     filled = filled.observe(outliers, *outlier_figures(numbers.fences))
     final = preparation.codes.apply(cap_outliers(filled, numbers.fences), FLAGS, ID)
-    warehouse = Warehouse(spark, tables_folder)
-    final = warehouse.replace(table, final)
+    tables = open_warehouse(spark, warehouse)
+    final = tables.replace(table, final)
 
     report.figure("Missing before filling", before.get)
     report.figure("Missing after filling", after.get)
@@ -82,7 +82,7 @@ def build_final_table(
         [
             lambda: report.table("Statistics", describe(final, NUMERIC, numbers.quartiles)),
             lambda: report.table("Value counts and modes", _ranked_values(categories)),
-            lambda: report.table(f"Sample of {table}", warehouse.sample(table, order_by=ID)),
+            lambda: report.table(f"Sample of {table}", tables.sample(table, order_by=ID)),
         ],
     )
     return final

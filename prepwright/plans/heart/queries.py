@@ -148,7 +148,7 @@ def heart_saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a classifier, then score all exams with the copy loaded from storage."""
     source, folder = HEART_EXAMS.path(data_dir), new_folder(spark, "heart")
     scoring.train_and_save(spark, source, f"{folder}/model")
-    return scoring.score_exams(spark, source, f"{folder}/model", tables_folder=folder).select(
+    return scoring.score_exams(spark, source, f"{folder}/model", warehouse=folder).select(
         ID,
         "target",
         F.coalesce(F.col("target").isin(0, 1), F.lit(False)).alias("used_in_training"),

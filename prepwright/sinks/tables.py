@@ -1,40 +1,83 @@
-"""Named tables in the session's catalog, which SQL users can query."""
+"""Named tables that SQL users can query, in the session's catalog or in a database."""
 
-from dataclasses import dataclass
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepwright.sources.files import full_path
+
 SAMPLE_ROWS = 5
+# A database takes far fewer connections than a cluster has tasks.
+JDBC_WRITING = {"numPartitions": "32", "batchsize": "10000"}
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """Creates and fills tables.
+class Warehouse(ABC):
+    """Creates and fills tables."""
+
+    @abstractmethod
+    def replace(self, name: str, frame: DataFrame) -> DataFrame:
+        """Make ``frame`` the table's only content, and return that content."""
+
+    @abstractmethod
+    def append(self, name: str, frame: DataFrame) -> DataFrame:
+        """Add rows to an existing table, matching columns by name, and return the table."""
+
+    @abstractmethod
+    def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+        """The table's first rows by a key, so that the same rows are shown every time."""
+
+    def create_empty(self, name: str, like: DataFrame) -> None:
+        """Create the table with the schema of ``like`` and no rows, replacing an earlier one."""
+        self.replace(name, like.limit(0))
 
-    With a ``folder``, each table is Parquet in a sub-folder of its name. Without one, the catalog
-    decides, so a name may also point into a database that is configured as a Spark catalog.
-    """
+
+def open_warehouse(spark: SparkSession, location: str | None = None) -> Warehouse:
+    """The database at a JDBC URL, or else the catalog, with its tables in the given folder."""
+    is_database = (location or "").startswith("jdbc:")
+    return Database(spark, location) if is_database else Catalog(spark, location)
+
+
+@dataclass(frozen=True)
+class Catalog(Warehouse):
+    """With a ``folder``, each table is Parquet in a sub-folder of its name; else Spark decides."""
 
     spark: SparkSession
-    folder: str | None = None
+    folder: str | None
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
-        """Make ``frame`` the table's only content, and return the table."""
         writer = frame.write.mode("overwrite")
         if self.folder:
-            writer = writer.format("parquet").option("path", f"{self.folder}/{name}")
+            # Spark would take a relative path as relative to its own warehouse folder.
+            path = full_path(self.spark, f"{self.folder}/{name}")
+            writer = writer.format("parquet").option("path", path)
         writer.saveAsTable(name)
         return self.spark.table(name)
 
-    def create_empty(self, name: str, like: DataFrame) -> None:
-        """Create the table with the schema of ``like`` and no rows, replacing an earlier one."""
-        self.replace(name, like.limit(0))
-
     def append(self, name: str, frame: DataFrame) -> DataFrame:
-        """Add rows to an existing table, matching columns by name, and return the table."""
         frame.select(*self.spark.table(name).columns).write.insertInto(name)
         return self.spark.table(name)
 
     def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-        """The table's first rows by a key, so that the same rows are shown every time."""
         return self.spark.table(name).orderBy(order_by).limit(rows)
+
+
+@dataclass(frozen=True)
+class Database(Warehouse):
+    """PostgreSQL or MySQL, whose JDBC jar must be on Spark's class path."""
+
+    spark: SparkSession
+    url: str = field(repr=False)
+
+    def replace(self, name: str, frame: DataFrame) -> DataFrame:
+        frame.write.jdbc(self.url, name, "overwrite", JDBC_WRITING)
+        # Reading the same rows back would take them through a single connection.
+        return frame
+
+    def append(self, name: str, frame: DataFrame) -> DataFrame:
+        frame.write.jdbc(self.url, name, "append", JDBC_WRITING)
+        return self.spark.read.jdbc(self.url, name)
+
+    def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+        first = f"(SELECT * FROM {name} ORDER BY {order_by} LIMIT {rows}) AS first_rows"
+        return self.spark.read.jdbc(self.url, first)

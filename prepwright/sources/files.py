@@ -20,6 +20,12 @@ def _without_wildcards(pattern: str) -> str:
     return re.sub(r"[^/]*[*?\[{].*", "", pattern) or "."
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` in its absolute form, with the scheme of its storage."""
+    storage, location = _locate(spark, path)
+    return storage.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path, or anything that matches a file pattern, is there."""
     storage, location = _locate(spark, pattern)
@@ -64,12 +70,8 @@ def require_input(spark: SparkSession, pattern: str) -> None:
 
 def require_apart(spark: SparkSession, output: str, source: str) -> None:
     """Refuse an output that would replace its own input, or be read as input by the next run."""
-
-    def full_name(path: str) -> str:
-        storage, location = _locate(spark, path)
-        return storage.makeQualified(location).toString().rstrip("/") + "/"
-
-    written, read = full_name(output), full_name(_without_wildcards(source))
+    paths = (output, _without_wildcards(source))
+    written, read = (full_path(spark, path).rstrip("/") + "/" for path in paths)
     if written.startswith(read) or read.startswith(written):
         raise ValueError(f"The output {output} must lie outside the input {source}.")
 

@@ -4,6 +4,7 @@ import csv
 
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from prepwright import cli
 from prepwright.plans.census.sql import ENRICHED_LINES
@@ -62,6 +63,28 @@ def test_cells_are_read_as_meant_or_refused(spark, tmp_path):
         run("credit-load", write_files(source, {"a.csv": "target\n1.5\n"}))
 
 
+def test_tables_go_to_a_database_given_its_url(spark, small_dir, monkeypatch):
+    def write(writer, url, table, mode, properties):
+        calls.append((url, table, mode, writer._df.count()))
+
+    def read(reader, url, table):
+        calls.append((url, table))
+        return spark.range(1)
+
+    # The address is made up; no connection is opened.
+    url, calls = "jdbc:postgresql://database.example.org/loans", []
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(DataFrameReader, "jdbc", read)
+    source = datasets.CREDIT_APPLICATIONS.path(small_dir)
+    run("credit-load", source, "--table", "loans", "--warehouse", url)
+    assert calls == [
+        (url, "loans", "overwrite", 0),
+        (url, "loans", "append", len(table_rows(small_dir, datasets.CREDIT_APPLICATIONS))),
+        (url, "loans"),
+        (url, "(SELECT * FROM loans ORDER BY application_id LIMIT 5) AS first_rows"),
+    ]
+
+
 def test_word_count(tmp_path):
     files = {"a.txt": "to be  to\n\nbe To", "b.txt": "to ", "c.md": "be"}
     texts = write_files(tmp_path / "in", files)
