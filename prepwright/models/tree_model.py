@@ -12,8 +12,6 @@ from prepwright.models.linear import logistic
 from prepwright.models.training import with_batch_scores
 from prepwright.workspace import new_folder
 
-# The deepest tree that MLlib grows.
-UNLIMITED_DEPTH = 30
 MAX_CATEGORIES = 32
 
 
@@ -86,10 +84,11 @@ def chance_from(votes: np.ndarray, boosted: bool) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A forest or boosted trees, with the order of the features."""
+    """A forest or boosted trees cut at ``depth``, with the order of the features."""
 
     features: Sequence[str]
     nodes: TreeNodes
+    depth: int
     boosted: bool
 
     def apply(self, frame: DataFrame) -> DataFrame:
@@ -97,5 +96,5 @@ class TreeModel:
         return with_batch_scores(frame, self.features, self._chances, threshold=0.5)
 
     def _chances(self, matrix: np.ndarray) -> np.ndarray:
-        (votes,) = self.nodes.votes(matrix, [UNLIMITED_DEPTH])
+        (votes,) = self.nodes.votes(matrix, [self.depth])
         return chance_from(votes, self.boosted)

@@ -14,7 +14,6 @@ from prepwright.operators.columns import (
     stack_numbers,
 )
 from prepwright.operators.quantiles import Quartiles
-from prepwright.operators.rules import out_of_bounds, violation_figures
 
 FENCE_REACH = 1.5
 
@@ -35,11 +34,6 @@ def cap_outliers(frame: DataFrame, bounds: Mapping[str, Bounds]) -> DataFrame:
     return clip_columns(as_doubles(frame, list(bounds)), bounds)
 
 
-def outlier_figures(bounds: Mapping[str, Bounds]) -> list[Column]:
-    """Aggregates that count each column's values beyond its fences, named after the column."""
-    return violation_figures({name: out_of_bounds(name, fence) for name, fence in bounds.items()})
-
-
 def outlier_values(
     frame: DataFrame, bounds: Mapping[str, Bounds], keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -13,11 +13,6 @@ from prepwright.operators.outliers import fences
 from prepwright.operators.quantiles import Quartiles, exact_quartiles
 
 
-def missing_figures(frame: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """Aggregates that count each column's missing values, named after the column."""
-    return [F.count_if(is_missing(frame, name)).alias(name) for name in columns]
-
-
 def percentage(part: Column | str, whole: Column | str) -> Column:
     """``part`` as an unrounded percentage of ``whole``; null if that is 0."""
     part = F.col(part) if isinstance(part, str) else part
@@ -26,7 +21,8 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
 
 def missing_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column: ``missing``, ``n_rows`` and ``missing_pct``, from one scan."""
-    wide = frame.groupBy(*by).agg(F.count("*").alias("n_rows"), *missing_figures(frame, columns))
+    gaps = [F.count_if(is_missing(frame, name)).alias(name) for name in columns]
+    wide = frame.groupBy(*by).agg(F.count("*").alias("n_rows"), *gaps)
     long = wide.unpivot([*by, "n_rows"], list(columns), "column_name", "missing")
     share = percentage("missing", "n_rows").alias("missing_pct")
     return long.select(*by, "column_name", "missing", "n_rows", share)

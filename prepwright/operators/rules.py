@@ -22,14 +22,10 @@ def violations(frame: DataFrame, row_id: str, rules: Mapping[str, Column]) -> Da
     return listed.dropna(subset=["rule"])
 
 
-def violation_figures(rules: Mapping[str, Column]) -> list[Column]:
-    """Aggregates that count the rows breaking each rule, named after the rule."""
-    return [F.count_if(condition).alias(name) for name, condition in rules.items()]
-
-
 def violation_counts(frame: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """Each ``rule`` with the number ``n`` of rows that break it, zero included."""
-    return frame.agg(*violation_figures(rules)).unpivot([], list(rules), "rule", "n")
+    counts = [F.count_if(condition).alias(name) for name, condition in rules.items()]
+    return frame.agg(*counts).unpivot([], list(rules), "rule", "n")
 
 
 def require_rules(frame: DataFrame, rules: Mapping[str, Column]) -> None:

@@ -1,18 +1,15 @@
 """The two tables that analysts query: the applications as they came, and cleaned."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from prepwright import report
 from prepwright.operators.fills import fill_missing, learn_modes
 from prepwright.operators.frequencies import value_counts
-from prepwright.operators.outliers import cap_outliers, outlier_figures
-from prepwright.operators.profile import describe, missing_figures
-from prepwright.operators.rules import violation_figures
-from prepwright.plans.credit.cleaning import Preparation, input_rules
-from prepwright.plans.credit.columns import CATEGORICAL, FLAGS, ID, MODE_FILLED, NUMERIC, VALUES
+from prepwright.operators.profile import describe
+from prepwright.operators.rules import out_of_bounds, violation_counts
+from prepwright.plans.credit.cleaning import NumberCleaning, Preparation, input_rules
+from prepwright.plans.credit.columns import CATEGORICAL, ID, MODE_FILLED, NUMERIC, VALUES
+from prepwright.plans.credit.profiles import missing_before_and_after
 from prepwright.session import concurrently
 from prepwright.sinks.tables import open_warehouse
 from prepwright.sources.datasets import CREDIT_APPLICATIONS
@@ -44,57 +41,50 @@ def build_final_table(
     table: str = "final_data_table",
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Clean the applications into the final table, and report what the cleaning found and did.
-
-    Gaps, odd targets and outliers are counted while the rows pass through the one write.
-    """
+    """Clean the applications into the final table, and report what the cleaning found and did."""
     applications = load_rows(spark, source, CREDIT_APPLICATIONS).select(ID, *VALUES)
-    preparation, modes = concurrently(
+    preparation, modes, _ = concurrently(
         spark,
-        [lambda: Preparation.learn(applications), lambda: learn_modes(applications, MODE_FILLED)],
+        [
+            lambda: Preparation.learn(applications),
+            lambda: learn_modes(applications, MODE_FILLED),
+            lambda: _report_missing(applications),
+        ],
     )
-    numbers = preparation.numbers
-
-    rules, before, after, outliers = (Observation() for _ in range(4))
-    raw = applications.observe(rules, F.count("*").alias("rows"), *violation_figures(input_rules()))
-    raw = raw.observe(before, *missing_figures(raw, VALUES))
-    filled = fill_missing(numbers.fill(raw), modes)
-    filled = filled.observe(after, *missing_figures(filled, VALUES))
-    filled = filled.observe(outliers, *outlier_figures(numbers.fences))
-    final = preparation.codes.apply(cap_outliers(filled, numbers.fences), FLAGS, ID)
+    applications, numbers = fill_missing(applications, modes), preparation.numbers
     tables = open_warehouse(spark, warehouse)
-    final = tables.replace(table, final)
-
-    report.figure("Missing before filling", before.get)
-    report.figure("Missing after filling", after.get)
-    report.figure("Targets that are neither 0 nor 1", rules.get["credit_target"])
-    report.records(
-        "Outliers",
-        (
-            {"column": name, "lower_fence": lower, "upper_fence": upper, "n": outliers.get[name]}
-            for name, (lower, upper) in numbers.fences.items()
-        ),
-    )
-    _report_still_missing(after.get, rules.get["rows"])
-    categories = fill_missing(applications, modes)
-    concurrently(
+    final, *_ = concurrently(
         spark,
         [
-            lambda: report.table("Statistics", describe(final, NUMERIC, numbers.quartiles)),
-            lambda: report.table("Value counts and modes", _ranked_values(categories)),
-            lambda: report.table(f"Sample of {table}", tables.sample(table, order_by=ID)),
+            lambda: tables.replace(table, preparation.apply(applications)),
+            lambda: _report_odd_values(applications, numbers),
+            lambda: _report_categories(applications),
         ],
     )
+    report.table("Statistics", describe(final, NUMERIC, numbers.quartiles))
+    report.table(f"Sample of {table}", tables.sample(table, order_by=ID))
     return final
 
 
-def _ranked_values(applications: DataFrame) -> DataFrame:
-    return value_counts(applications, CATEGORICAL).orderBy("rank", "column_name")
+def _report_missing(applications: DataFrame) -> None:
+    columns = [row.asDict() for row in missing_before_and_after(applications).collect()]
+    report.records("Missing before and after filling", columns)
+    report.records("Still missing", (column for column in columns if column["missing_after"]))
 
 
-def _report_still_missing(missing: Mapping[str, int], rows: int) -> None:
-    gaps = {name: n for name, n in missing.items() if n}
+def _report_odd_values(applications: DataFrame, numbers: NumberCleaning) -> None:
+    beyond = {name: out_of_bounds(name, fences) for name, fences in numbers.fences.items()}
+    counts = dict(violation_counts(numbers.fill(applications), input_rules() | beyond).collect())
+    report.figure("Targets that are neither 0 nor 1", counts["credit_target"])
     report.records(
-        "Still missing",
-        ({"column": name, "missing": n, "percent": 100 * n / rows} for name, n in gaps.items()),
+        "Outliers",
+        (
+            {"column": name, "lower_fence": lower, "upper_fence": upper, "n": counts[name]}
+            for name, (lower, upper) in numbers.fences.items()
+        ),
     )
+
+
+def _report_categories(applications: DataFrame) -> None:
+    counts = value_counts(applications, CATEGORICAL)
+    report.table("Value counts and modes", counts.orderBy("rank", "column_name"))

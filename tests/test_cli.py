@@ -172,10 +172,9 @@ def test_credit_tables(spark, small_dir, tmp_path, reported):
     run("credit-clean", source)
     assert_same_rows(spark.table("final_data_table"), run_sql(small_dir, credit_sql.FINAL_TABLE))
     reports = reported()
-    gaps = pd.DataFrame(run_sql(small_dir, credit_sql.MISSING_BEFORE_AND_AFTER))
-    assert reports["Missing before filling"] == dict(zip(gaps.column_name, gaps.missing_before))
-    assert reports["Missing after filling"] == dict(zip(gaps.column_name, gaps.missing_after))
-    assert sum(row["missing"] for row in reports["Still missing"]) == gaps.missing_after.sum()
+    gaps = run_sql(small_dir, credit_sql.MISSING_BEFORE_AND_AFTER)
+    assert_same_rows(reports["Missing before and after filling"], gaps)
+    assert_same_rows(reports["Still missing"], [row for row in gaps if row["missing_after"]])
     odd_targets = sum(row["target"] not in (0, 1) for row in applications)
     assert reports["Targets that are neither 0 nor 1"] == odd_targets
     outliers = run_sql(small_dir, credit_sql.OUTLIER_VALUES)

@@ -121,11 +121,12 @@ def test_small_flow(spark, sample_dir):
     assert min(_assert_best_is_chosen(found, _accuracy, ["svm", "logistic"]).values()) >= 0.68
 
 
-def test_income_forest(spark, sample_dir, tmp_path):
+def test_income_forest(spark, sample_dir, tmp_path, reported):
     source = CENSUS_PEOPLE.path(sample_dir)
     found = to_pandas(train_income_model(spark, source, str(tmp_path), SMALL_FOREST))
     assert (found.prediction == (found.probability > 0.5)).all()
-    assert set(found.max_depth) == {6} and found.trees.nunique() == 1
+    best = max(reported()["Cross-validated auc"], key=lambda candidate: candidate["mean"])
+    assert found[["max_depth", "trees"]].drop_duplicates().to_dict("records") == [best["params"]]
     assert _auc(found, "probability") >= 0.72
 
 
