@@ -4,11 +4,15 @@ Each job is a library function. Its parameters become the arguments, and its doc
 """
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
-from prepwright import report
+from pyspark.sql import DataFrame, SparkSession
+
+from prepwright import plans, report
 from prepwright.plans.cars import etl, inspection, listings
 from prepwright.plans.census import enrichment, income, reading
 from prepwright.plans.credit import default_risk, profiles, tables
@@ -18,10 +22,39 @@ from prepwright.plans.heart.flow import run_branching_flow
 from prepwright.plans.text import counting
 from prepwright.plans.toy import flow as toy
 from prepwright.session import build_session
+from prepwright.sinks.exports import export_parquet, require_writable
+from prepwright.sources.files import require_apart, require_input
 from prepwright.streaming import ingest, monitors, serving
 from prepwright.streaming.feeds import Feed
 
+
+def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all ``queries`` modules, by name."""
+    subjects = [f"plans.{m.name}" for m in pkgutil.iter_modules(plans.__path__) if m.ispkg]
+    modules = [importlib.import_module(f"prepwright.{s}.queries") for s in [*subjects, "streaming"]]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def run_query(
+    spark: SparkSession, query: str, data_dir: str, output: str, overwrite: bool = False
+) -> DataFrame:
+    """Run a named query on a folder of Parquet tables, and store its result as Parquet."""
+    known = known_queries()
+    if query not in known:
+        raise SystemExit(f"No query is named {query}. Choose from: {', '.join(known)}")
+    require_input(spark, data_dir)
+    require_apart(spark, output, data_dir)
+    require_writable(spark, output, overwrite)
+    return export_parquet(known[query](spark, data_dir), output, overwrite)
+
+
 JOBS: dict[str, Callable] = {
+    "query": run_query,
     "csv-preview": inspection.preview_csv_file,
     "cars-inspect": inspection.inspect_landing,
     "cars-extract": etl.load_raw_table,

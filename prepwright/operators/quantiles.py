@@ -134,7 +134,7 @@ def _wanted_ranks(values: DataFrame, key: str, is_fillable: Column) -> DataFrame
     )
 
 
-def _rank_in_buckets(values: DataFrame, key: str, largest: int | None = None) -> DataFrame:
+def _rank_in_buckets(values: DataFrame, key: str, largest: float = math.inf) -> DataFrame:
     """Each distinct value with its ``count`` and how many lie ``before`` it in its bucket."""
     counts = values.groupBy(key, "bucket", "value").count()
     return running_totals(

@@ -5,14 +5,15 @@ into ordered *slices*. Windows run inside one slice, and each slice adds the tot
 before it, which comes from a small aggregate.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from prepwright.workspace import checkpoint
 
-ID_SLICE_BITS = 20
+# The most rows that one task is asked to sort for one group.
 ROWS_PER_WINDOW = 2_000_000
 
 
@@ -22,80 +23,52 @@ def with_serials(ordered: DataFrame) -> DataFrame:
     return ordered.withColumns({"_slice": F.spark_partition_id(), "_serial": serial})
 
 
+def sum_before(amount: Column, ordered: WindowSpec) -> Column:
+    """The sum of ``amount`` over the earlier rows of an ordered window; 0 for its first row."""
+    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - amount
+
+
 def running_totals(
     frame: DataFrame,
     amount: Column,
     *,
     by: Sequence[str],
     order_by: Sequence[Column | str],
-    slices: Column | None = None,
-    below: int | None = None,
-    largest_group: int | None = None,
+    largest_group: float = math.inf,
 ) -> DataFrame:
-    """Add ``before``, the sum of ``amount`` over the group's earlier rows, and its ``total``.
-
-    ``order_by`` must be unique within a group; null is a group like any other. With ``below``,
-    only rows whose ``before`` is smaller are returned, and later slices are never sorted.
+    """Add ``before``, the sum of ``amount`` over the group's earlier rows.
 
-    Two hints save work: ``slices``, a coarse and ascending function of the order, and
-    ``largest_group``, a measured bound on the rows of any one group.
+    ``order_by`` must be unique within a group; null is a group like any other. A measured bound on
+    the rows of the ``largest_group`` saves the slicing where it is not needed.
     """
     group = Window.partitionBy(*by)
-    wanted = F.lit(True) if below is None else F.col("before") < below
-    if largest_group is not None and largest_group <= ROWS_PER_WINDOW:
-        before, total = sum_before(amount, group.orderBy(*order_by)), F.sum(amount).over(group)
-        return frame.withColumns({"before": before, "total": total}).filter(wanted)
-
-    if slices is None:
-        # The ranges are sampled, so both readers below must see one stored result.
-        ranges = frame.repartitionByRange(*by, *order_by)
-        sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
-    else:
-        sliced = frame.withColumn("_slice", slices)
+    if largest_group <= ROWS_PER_WINDOW:
+        return frame.withColumn("before", sum_before(amount, group.orderBy(*order_by)))
 
+    # The ranges are sampled, so both readers below must see one stored result.
+    ranges = frame.repartitionByRange(*by, *order_by)
+    sliced = checkpoint(ranges.withColumn("_slice", F.spark_partition_id()))
     # As a struct the key matches nulls, and the join's partitioning also serves the window.
-    cell = F.struct(*by, "_slice")
+    cell = F.struct(*by, "_slice").alias("_cell")
     offsets = (
         sliced.groupBy(*by, "_slice")
         .agg(F.sum(amount).alias("_amount"))
-        .select(
-            cell.alias("_cell"),
-            sum_before(F.col("_amount"), group.orderBy("_slice")).alias("_offset"),
-            F.sum("_amount").over(group).alias("total"),
-        )
+        .select(cell, sum_before(F.col("_amount"), group.orderBy("_slice")).alias("_offset"))
     )
-    if below is not None:
-        offsets = offsets.filter(F.col("_offset") < below)
     inside = sum_before(amount, Window.partitionBy("_cell").orderBy(*order_by))
     return (
-        sliced.withColumn("_cell", cell)
+        sliced.select("*", cell)
         .join(offsets, "_cell")
-        .select(*frame.columns, (F.col("_offset") + inside).alias("before"), "total")
-        .filter(wanted)
+        .select(*frame.columns, (F.col("_offset") + inside).alias("before"))
     )
 
 
-def sum_before(amount: Column, ordered: Window) -> Column:
-    """The sum of ``amount`` over the earlier rows of an ordered window; 0 for its first row."""
-    return F.sum(amount).over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - amount
-
-
 def number_rows(
-    frame: DataFrame,
-    *,
-    by: Sequence[str],
-    order_by: Sequence[Column | str],
-    slices: Column | None = None,
-    limit: int | None = None,
+    frame: DataFrame, *, by: Sequence[str], order_by: Sequence[Column | str]
 ) -> DataFrame:
-    """Add ``position``, counted from 1 within each group, and the group's size as ``group_rows``.
-
-    With ``limit``, only that many rows of each group are returned.
-    """
-    totals = running_totals(frame, F.lit(1), by=by, order_by=order_by, slices=slices, below=limit)
-    return totals.select(
-        *frame.columns, (F.col("before") + 1).alias("position"), F.col("total").alias("group_rows")
-    )
+    """Add ``position``, counted from 1 within each group."""
+    totals = running_totals(frame, F.lit(1), by=by, order_by=order_by)
+    return totals.select(*frame.columns, (F.col("before") + 1).alias("position"))
 
 
 def number_all(frame: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
@@ -104,17 +77,34 @@ def number_all(frame: DataFrame, order_by: Sequence[Column | str], name: str) ->
     After a sort each task numbers its own rows. The offsets to add are one row per task.
     """
     marked = checkpoint(with_serials(frame.orderBy(*order_by)))
-    slices = marked.groupBy("_slice").agg(F.count("*").alias("n"), F.min("_serial").alias("first"))
-    shift = sum_before(F.col("n"), Window.orderBy("_slice")) - F.col("first") + 1
-    shifts = F.broadcast(slices.select("_slice", shift.alias("_shift")))
-    numbered = marked.join(shifts, "_slice").withColumn(name, F.col("_serial") + F.col("_shift"))
-    return numbered.drop("_slice", "_serial", "_shift")
+    offset = sum_before(F.col("count"), Window.orderBy("_slice")).alias("_offset")
+    offsets = F.broadcast(marked.groupBy("_slice").count().select("_slice", offset))
+    number = (F.col("_offset") + F.col("_serial") + 1).alias(name)
+    return marked.join(offsets, "_slice").select(*frame.columns, number)
+
 
+def first_rows(scan: DataFrame, limit: int, *, by: Sequence[str], row_id: str) -> DataFrame:
+    """Each group's first ``limit`` rows by a unique id, with ``position`` and ``group_rows``.
 
-def first_rows(frame: DataFrame, limit: int, *, by: Sequence[str], row_id: str) -> DataFrame:
-    """The first ``limit`` rows of each group by a unique integer id, numbered."""
-    slices = F.shiftright(row_id, ID_SLICE_BITS)
-    return number_rows(frame, by=by, order_by=[row_id], slices=slices, limit=limit)
+    Spark applies a small limit before the shuffle too, so a task passes on no more rows per group.
+    With so many tasks that even this adds up, they are first merged in teams.
+    """
+
+    def first(rows: DataFrame, *keys: str) -> DataFrame:
+        position = F.row_number().over(Window.partitionBy(*keys).orderBy(row_id))
+        return rows.withColumn("position", position).filter(wanted)
+
+    rows, wanted = scan.withColumn("_group", F.struct(*by)), F.col("position") <= limit
+    sizes = rows.groupBy("_group").agg(F.count("*").alias("group_rows"))
+    tasks = scan.rdd.getNumPartitions()
+    if limit > int(scan.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        kept = number_rows(rows, by=["_group"], order_by=[row_id]).filter(wanted)
+    elif tasks * limit > ROWS_PER_WINDOW:
+        teams = rows.withColumn("_team", F.spark_partition_id() % math.ceil(math.sqrt(tasks)))
+        kept = first(first(teams, "_group", "_team"), "_group")
+    else:
+        kept = first(rows, "_group")
+    return kept.join(sizes, "_group").select(*scan.columns, "position", "group_rows")
 
 
 def top_rows(frame: DataFrame, limit: int, order_by: Sequence[Column | str]) -> DataFrame:

@@ -85,6 +85,14 @@ def test_tables_go_to_a_database_given_its_url(spark, small_dir, monkeypatch):
     ]
 
 
+def test_a_named_query_is_stored(spark, small_dir, tmp_path):
+    run("query", "credit_scatter_bins", small_dir, tmp_path / "out")
+    expected = run_sql(small_dir, credit_sql.SCATTER_BINS)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected)
+    with pytest.raises(SystemExit, match="Choose from: .*word_count"):
+        run("query", "unknown", small_dir, tmp_path / "other")
+
+
 def test_word_count(tmp_path):
     files = {"a.txt": "to be  to\n\nbe To", "b.txt": "to ", "c.md": "be"}
     texts = write_files(tmp_path / "in", files)

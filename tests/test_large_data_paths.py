@@ -81,6 +81,19 @@ def test_all_rows_are_numbered_across_tasks(spark):
     assert (numbered.position == numbered.order + 1).all()
 
 
+@pytest.mark.parametrize("limit", [3, 1200])
+def test_first_rows_of_a_hot_group_with_scattered_ids(spark, limit):
+    file = F.nullif(F.col("id") % 7 * (F.col("id") % 2), F.lit(0)).alias("file")
+    rows = spark.range(4000).select(F.xxhash64("id").alias("id"), file)
+    found = ranking.first_rows(rows, limit, by=["file"], row_id="id")
+    assert re.search(r"WindowGroupLimit .* Partial|_slice", plan_of(found))
+
+    table = to_pandas(rows)
+    files = table.groupby("file", dropna=False).id
+    expected = table.assign(position=files.cumcount() + 1, group_rows=files.transform("size"))
+    np.testing.assert_array_equal(to_pandas(found), expected[expected.position <= limit])
+
+
 def test_neighbouring_ids_are_tallied_together(spark):
     ids = [*range(-64, 128), *range(70), 2**63 - 1, -(2**63)]
     rows = inline_table(spark, [(i, "same") for i in ids], "id bigint, kind string")

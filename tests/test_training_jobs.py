@@ -8,7 +8,7 @@ import pytest
 
 from prepwright.models.linear import LinearSvm, Logistic
 from prepwright.models.trees import BoostedTrees, RandomForest
-from prepwright.plans.census.income import train_income_model
+from prepwright.plans.census.income import score_people, train_income_model
 from prepwright.plans.credit import default_risk
 from prepwright.plans.heart import flow, queries, scoring, selection
 from prepwright.plans.heart.sql import CLEANED_EXAMS
@@ -129,6 +129,11 @@ def test_income_forest(spark, sample_dir, tmp_path, reported):
     assert found[["max_depth", "trees"]].drop_duplicates().to_dict("records") == [best["params"]]
     assert _auc(found, "probability") >= 0.72
 
+    scores = to_pandas(score_people(spark, source, f"{tmp_path}/model", f"{tmp_path}/new"))
+    assert len(scores) == len(table_rows(sample_dir, CENSUS_PEOPLE))
+    again = scores[scores.person_id.isin(found.person_id)]
+    np.testing.assert_allclose(again.probability, found.probability)
+
 
 def test_default_risk(spark, sample_dir, tmp_path):
     source = CREDIT_APPLICATIONS.path(sample_dir)
