@@ -63,6 +63,7 @@ JOBS: dict[str, Callable] = {
     "census-read": reading.read_typed,
     "census-export": enrichment.enrich_and_export,
     "census-income": income.train_income_model,
+    "census-score": income.score_people,
     "credit-load": tables.load_initial_table,
     "credit-clean": tables.build_final_table,
     "credit-profile": profiles.update_running_profile,
