@@ -42,7 +42,7 @@ class TreeNodes:
             "left": F.greatest(F.col("leftChild") - F.col("id"), F.lit(0)),
             "right": F.greatest(F.col("rightChild") - F.col("id"), F.lit(0)),
             "feature": F.col("split.featureIndex"),
-            "threshold": F.when(categories < 0, F.get(test, 0)),
+            "threshold": F.coalesce(F.when(categories < 0, F.get(test, 0)), F.lit(-1.0)),
             "left_categories": F.when(categories > 0, as_bits.cast("bigint")).otherwise(0),
             "vote": vote,
         }

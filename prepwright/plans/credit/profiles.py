@@ -12,6 +12,7 @@ from prepwright.operators.quantiles import estimated_quartiles
 from prepwright.plans.credit.columns import CONSTANT_FILLS, DAY_COUNTS, FILLED, ID, NUMERIC, VALUES
 from prepwright.sinks.monthly import merge_new_months
 from prepwright.sources.datasets import CREDIT_APPLICATIONS
+from prepwright.sources.files import require_apart
 from prepwright.sources.readers import read_rows
 
 
@@ -47,9 +48,10 @@ def clean_with_estimates(applications: DataFrame) -> DataFrame:
 def update_running_profile(spark: SparkSession, source: str, folder: str) -> DataFrame:
     """Add new months of applications to the running statistics that are stored in a folder.
 
-    Each month keeps its own moments beside the running ones, so old months are never read again,
-    and a month that comes out of order still lands in the right place.
+    Each month keeps its own moments beside the running ones. The source therefore needs to hold
+    only the new months, and a month that comes out of order still lands in the right place.
     """
+    require_apart(spark, folder, source)
     applications = read_rows(spark, source, CREDIT_APPLICATIONS)
 
     def summarise(months: DataFrame) -> DataFrame:

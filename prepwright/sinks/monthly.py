@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright import report
@@ -21,19 +21,10 @@ def merge_new_months(
     spark, time = rows.sparkSession, F.col(time_column)
     rows = rows.filter(time.isNotNull()).withColumn("month", F.trunc(time, "month"))
     table = MergedTable(spark, folder, summarise(rows).schema, combine)
-    for merged in table.merged_batches:
-        rows = rows.filter(_outside_month(time, date.fromisoformat(merged)))
-
-    batches = stored(summarise(rows), split_by="month")
+    merged = [date.fromisoformat(batch) for batch in table.merged_batches]
+    batches = stored(summarise(rows.filter(~F.col("month").isin(merged))), split_by="month")
     months = sorted(month for (month,) in batches.select("month").distinct().collect())
     for month in months:
         table.merge(batches.filter(F.col("month") == month), month.isoformat())
     report.figure("Months merged", [month.isoformat() for month in months])
     return table.read()
-
-
-def _outside_month(time: Column, first_day: date) -> Column:
-    """Stated as plain comparisons, which let Parquet skip the files of merged months."""
-    start = F.lit(first_day)
-    end = F.add_months(start, 1)
-    return (time < start.cast("timestamp_ntz")) | (time >= end.cast("timestamp_ntz"))

@@ -11,6 +11,8 @@ from prepwright.sources.csv_files import READ_DIALECT, with_types
 from prepwright.sources.datasets import Dataset
 from prepwright.sources.readers import file_lines, file_objects, is_table
 
+ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -57,7 +59,8 @@ class Feed:
 
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         files.require_input(spark, self.path)
-        return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        # By default, Spark skips a new file whose time is a week before that of the newest one.
+        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=ANY_AGE)
 
     def _pattern(self, spark: SparkSession) -> str:
         """A stream cannot name a single file, but it can name a pattern that matches only one."""

@@ -18,9 +18,10 @@ from prepwright.streaming.outputs import append_rows
 
 def fill_applications(spark: SparkSession, feed: Feed, folder: str, learn_before: str) -> DataFrame:
     """Clean arriving loan applications with fills learned from those made before a given day."""
+    files.require_apart(spark, folder, feed.path)
     learned = f"{folder}/fills.json"
     if not files.exists(spark, learned):
-        known = load_rows(spark, feed.path, CREDIT_APPLICATIONS)
+        known = load_rows(spark, feed.path, CREDIT_APPLICATIONS, multiline=True)
         fills = cleaning.learn_fills(known.filter(cleaning.applied_before(learn_before)))
         files.write_json(spark, learned, fills)
 
@@ -32,6 +33,7 @@ def fill_applications(spark: SparkSession, feed: Feed, folder: str, learn_before
 
 def score_samples(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Score arriving samples with a logistic model fitted on those there at the first start."""
+    files.require_apart(spark, folder, feed.path)
     model_folder = f"{folder}/model"
     if not is_saved(spark, model_folder):
         known = load_rows(spark, feed.path, TOY_SAMPLES)

@@ -1,6 +1,7 @@
 """The jobs as an operator runs them: from the command line, on raw files."""
 
 import csv
+import os
 
 import pandas as pd
 import pytest
@@ -105,10 +106,12 @@ def test_word_count(tmp_path):
         run("word-count", texts / "*.txt", texts / "counts")
 
 
-def test_streamed_word_count(spark, tmp_path):
-    for name in ("a.txt", "b.txt"):
-        run("stream-word-count", write_files(tmp_path / "in", {name: "x y x"}), tmp_path / "out")
-    run("stream-word-count", tmp_path / "in", tmp_path / "out", "--files-per-batch", 1)
+def test_streamed_word_count_takes_a_late_file_with_an_old_time(spark, tmp_path):
+    texts = write_files(tmp_path / "in", {"a.txt": "x y x"})
+    run("stream-word-count", texts, tmp_path / "out")
+    os.utime(write_files(texts, {"b.txt": "x y x"}) / "b.txt", (1, 1))
+    for _ in range(2):
+        run("stream-word-count", texts, tmp_path / "out", "--files-per-batch", 1)
     newest = max(tmp_path.glob("out/table/0*"))
     assert dict(spark.read.parquet(str(newest)).collect()) == {"x": 4, "y": 2}
 

@@ -5,21 +5,35 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from prepwright.plans.cars.listings import merge_new_listings
+from prepwright.plans.cars.queries import car_price_repair_by_model
 from prepwright.plans.cars.sql import MERGED_LISTINGS
 from prepwright.plans.credit.profiles import update_running_profile
 from prepwright.plans.credit.sql import RUNNING_PROFILE
+from prepwright.plans.evaluation.queries import prediction_roc_auc
 from prepwright.plans.toy import flow
 from prepwright.plans.toy.sql import FEATURED_SAMPLES
 from prepwright.sinks.merged import MergedTable
 from prepwright.sinks.stages import staged_run
 from prepwright.sources.datasets import CAR_LISTINGS, CREDIT_APPLICATIONS, TOY_SAMPLES
-from tests.helpers import add_rows, assert_same_rows, run_sql, table_rows
+from tests.helpers import add_rows, assert_same_rows, rows_of, run_sql, table_rows
 
 
 def _fail(*_):
     raise RuntimeError("stopped for the test")
 
 
+@pytest.mark.parametrize("query", [car_price_repair_by_model, prediction_roc_auc])
+def test_a_result_survives_the_loss_of_all_that_executors_hold(spark, awkward_dir, query):
+    result = query(spark, awkward_dir)
+    before = rows_of(result)
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, before)
+
+
 def test_a_failed_step_is_tried_once_more(spark, tmp_path):
     attempts = iter([_fail, lambda: "done", _fail, _fail, lambda: "too late"])
     with staged_run(spark, str(tmp_path), "flow", []) as stages:
