@@ -40,7 +40,8 @@ def store_best_models(
 ) -> DataFrame:
     """Merge the accuracies that training tasks reported, and store each flow run's winner.
 
-    A retried task's newest message replaces its earlier ones, even if it carries no value.
+    A retried task's newest message replaces its earlier ones, even if it carries no value. The
+    winners go to ``output/winners``, and the runs that have none to ``output/undecided``.
     """
     require_apart(spark, output, source)
     messages = read_rows(spark, source, TASK_METRICS)
@@ -52,7 +53,8 @@ def store_best_models(
         F.col("value").alias("best_accuracy"),
         F.col("n_candidates").cast("int").alias("n_models"),
     )
-    winners = export_parquet(best, output, overwrite)
+    winners = export_parquet(best, f"{output}/winners", overwrite)
     undecided = messages.select("flow_run_id").distinct().join(winners, "flow_run_id", "left_anti")
+    undecided = export_parquet(undecided, f"{output}/undecided", overwrite)
     report.table("Runs without a valid accuracy", undecided.orderBy("flow_run_id"))
     return winners

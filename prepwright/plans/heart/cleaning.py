@@ -20,8 +20,28 @@ from prepwright.sources.files import require_apart
 from prepwright.sources.readers import load_rows
 
 ID = "exam_id"
+# The columns of an export that are kept, and among them the sugar and drug flags.
+RETAINED = [
+    "age",
+    "sex",
+    "painloc",
+    "painexer",
+    "cp",
+    "trestbps",
+    "smoke",
+    "fbs",
+    "prop",
+    "nitr",
+    "pro",
+    "diuretic",
+    "thaldur",
+    "thalach",
+    "exang",
+    "oldpeak",
+    "slope",
+    "target",
+]
 FLAGS = ["fbs", "prop", "nitr", "pro", "diuretic"]
-RETAINED = [n for n in HEART_EXAMS.types if n not in (ID, "file_id", "chol", "cigs", "note")]
 FEATURES = [name for name in RETAINED if name not in ("smoke", "target")]
 MEAN_FILLED = ["thaldur", "thalach", "oldpeak"]
 MODE_FILLED = [name for name in RETAINED if name not in (*MEAN_FILLED, "smoke")]

@@ -94,6 +94,19 @@ def test_a_named_query_is_stored(spark, small_dir, tmp_path):
         run("query", "unknown", small_dir, tmp_path / "other")
 
 
+def test_best_models_and_runs_without_one(spark, tmp_path, reported):
+    messages = """flow_run_id,model,metric,value,reported_at
+1,svm_fe2,accuracy,0.8,2025-01-01 10:00:00
+1,logistic_fe1,accuracy,0.8,2025-01-01 10:00:00
+2,svm_fe1,accuracy,0.9,2025-01-01 10:00:00
+2,svm_fe1,accuracy,,2025-01-01 10:00:00
+3,svm_fe1,auc,0.7,2025-01-01 10:00:00
+"""
+    run("best-models", write_files(tmp_path / "in", {"a.csv": messages}), tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/winners").collect() == [(1, "logistic_fe1", 0.8, 2)]
+    assert reported()["Runs without a valid accuracy"] == [{"flow_run_id": 2}, {"flow_run_id": 3}]
+
+
 def test_word_count(tmp_path):
     files = {"a.txt": "to be  to\n\nbe To", "b.txt": "to ", "c.md": "be"}
     texts = write_files(tmp_path / "in", files)
