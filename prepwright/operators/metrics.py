@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import magnitude_bucket
 from prepwright.operators.dedupe import keep_first, tally_once, without_copies
+from prepwright.operators.joins import broadcast_if_small
 from prepwright.operators.ranking import sum_before, with_serials
 from prepwright.workspace import checkpoint
 
@@ -196,7 +197,7 @@ def estimated_roc_auc(
     redo = estimates.filter("crowded").select(F.struct(*by).alias("_group"))
     if redo.isEmpty():
         return certain
-    again = scored.join(redo, F.struct(*by) == F.col("_group"), "left_semi")
+    again = scored.join(broadcast_if_small(redo), F.struct(*by) == F.col("_group"), "left_semi")
     return certain.unionByName(roc_auc(again, by, row_id))
 
 
