@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Only folders that this process has named itself, and noted here, are ever removed.
+_open_jobs: list[list[str]] = []
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
@@ -26,7 +33,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for the files of one run."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if _open_jobs:
+        _open_jobs[-1].append(folder)
+    return folder
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -42,4 +52,32 @@ def stored(frame: DataFrame, split_by: str | None = None) -> DataFrame:
     """
     folder = new_folder(frame.sparkSession, "rows")
     frame.write.parquet(folder, partitionBy=split_by)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    copy = frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    _folder_of[copy] = folder
+    return copy
+
+
+def release(copy: DataFrame) -> None:
+    """Free the files behind a result of ``stored``. Any other DataFrame is left alone."""
+    if folder := _folder_of.pop(copy, None):
+        _remove(copy.sparkSession, folder)
+
+
+@contextmanager
+def freeing_working_files(spark: SparkSession) -> Iterator[None]:
+    """Remove the working folders made during a ``with`` block, however it ends.
+
+    It is meant to enclose one whole job that stores its results elsewhere, while no other job
+    runs in the same process.
+    """
+    _open_jobs.append([])
+    try:
+        yield
+    finally:
+        for folder in _open_jobs.pop():
+            _remove(spark, folder)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
