@@ -76,6 +76,8 @@ JOBS: dict[str, Callable] = {
     "heart-select-by-accuracy": selection.select_by_cv_accuracy,
     "heart-select-by-auc": selection.select_by_test_auc,
     "heart-kernel-svm": selection.tune_kernel_svm,
+    "heart-select-kernel": selection.select_svm_kernel,
+    "heart-grow-trees": selection.grow_tree_models,
     "heart-flow": run_branching_flow,
     "heart-score": scoring.score_exams,
     "best-models": winners.store_best_models,

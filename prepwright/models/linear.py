@@ -11,13 +11,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import LinearSVC, LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from prepwright.models.training import Family, Params, Scorer, TrainingRows, with_scores
+from prepwright.models.training import Family, Params, TrainingRows, with_scores
 
 C_GRID = (0.1, 1.0, 10.0)
 L2_GRID = (0.1, 1.0)
@@ -58,11 +57,6 @@ def _balanced_sum(terms: Sequence[str]) -> str:
     return f"({_balanced_sum(terms[:half])} + {_balanced_sum(terms[half:])})" if half else terms[0]
 
 
-def logistic(margins: np.ndarray) -> np.ndarray:
-    """Log-odds as chances, without overflow."""
-    return 0.5 + 0.5 * np.tanh(margins / 2)
-
-
 @dataclass(frozen=True, kw_only=True)
 class LinearFamily(Family):
     """A linear classifier with the values of ``c`` or of ``l2`` to try.
@@ -96,12 +90,6 @@ class LinearFamily(Family):
         converged = iterations < self.max_iterations
         return LinearModel(weights, fitted.intercept, self.gives_chances, converged)
 
-    def fit_group(self, rows: TrainingRows, points: Sequence[Params]) -> Scorer:
-        model = self.fit(rows, *points)
-        weights, intercept = np.array([list(model.weights.values())]).T, model.intercept
-        link = logistic if self.gives_chances else np.asarray
-        return lambda matrix: link(matrix @ weights + intercept)
-
     @abstractmethod
     def _fit(self, vectors: DataFrame, **settings) -> tuple[Model, int]:
         """The fitted MLlib model and the iterations that it took."""
@@ -114,7 +102,6 @@ class Logistic(LinearFamily):
     tolerance: float = 1e-7
 
     name = "logistic"
-    threshold = 0.5
     gives_chances = True
 
     def _fit(self, vectors: DataFrame, **settings) -> tuple[Model, int]:
@@ -131,7 +118,6 @@ class LinearSvm(LinearFamily):
     tolerance: float = 0.01
 
     name = "linear_svm"
-    threshold = 0.0
     gives_chances = False
 
     def _fit(self, vectors: DataFrame, **settings) -> tuple[Model, int]:

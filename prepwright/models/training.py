@@ -2,29 +2,30 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar, Protocol
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from prepwright.functions.draws import uniform_index
-from prepwright.functions.numbers import array_of_doubles
-from prepwright.workspace import checkpoint, stored
+from prepwright import report
+from prepwright.functions.draws import uniform
+from prepwright.workspace import checkpoint
 
-SMALL_PARTITION_ROWS = 10_000
+# The default for jobs whose models, or whose cost for each row, would otherwise grow with the data.
+MAX_TRAINING_ROWS = 50_000
+
+# A partition has PARTITION_ROWS rows. From MANY_PARTITIONS on they grow, to MAX_PARTITION_ROWS.
+PARTITION_ROWS = 10_000
+MANY_PARTITIONS = 4_000
 MAX_PARTITION_ROWS = 1_000_000
 MAX_PARALLEL_FITS = 16
 # Tells MLlib what it would otherwise scan the labels for.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 Params = dict[str, float]
-# Takes a matrix of rows by features and gives their scores; in a search, one per grid point.
-Scorer = Callable[[np.ndarray], np.ndarray]
 
 
 class Classifier(Protocol):
@@ -50,40 +51,18 @@ def with_scores(frame: DataFrame, score: Column, threshold: float) -> DataFrame:
     return scored.withColumn("prediction", (F.col("score") > threshold).cast("int"))
 
 
-def with_batch_scores(
-    frame: DataFrame, features: Sequence[str], score: Scorer, threshold: float
-) -> DataFrame:
-    """``with_scores`` for a model that scores a matrix of rows at a time."""
-
-    @F.arrow_udf("double")
-    def score_batch(vectors: pa.Array) -> pa.Array:
-        matrix = to_matrix(vectors)
-        return pa.array(score(np.nan_to_num(matrix)), mask=np.isnan(matrix).any(axis=1))
-
-    return with_scores(frame, score_batch(array_of_doubles(features)), threshold)
-
-
-def to_matrix(lists: pa.Array) -> np.ndarray:
-    """An Arrow batch of equally long lists as a matrix with one row each."""
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def to_lists(matrix: np.ndarray) -> pa.Array:
-    """The reverse of ``to_matrix``."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
-
-
 @dataclass(frozen=True)
 class TrainingRows:
     """Labelled vectors: ``frame`` has ``features``, ``label``, ``weight`` and ``fold``.
 
     The rows given to a constructor have a ``label`` and may have a ``fold`` and a ``weight``.
+    If ``frame`` is only a sample of them, ``sampled_from`` has them all.
     """
 
     frame: DataFrame
     features: tuple[str, ...]
     weights: Mapping[tuple[int | None, int], float]
+    sampled_from: DataFrame | None = None
 
     @classmethod
     def in_place(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingRows":
@@ -97,15 +76,23 @@ class TrainingRows:
         return cls(vectors, tuple(features), weights)
 
     @classmethod
-    def of(cls, rows: DataFrame, row_id: str, features: Sequence[str]) -> "TrainingRows":
+    def of(
+        cls, rows: DataFrame, row_id: str, features: Sequence[str], max_rows: int | None = None
+    ) -> "TrainingRows":
         """For the many fits of a search: stored once, with the id as ``row_id``.
 
         Rows are placed and ordered by their ids alone, so a forest draws the same samples however
-        the input was stored.
+        the input was stored. Of more than ``max_rows``, the fits see a seeded sample of that many
+        in which every class and fold has its share. That is reported.
         """
         found = cls.in_place(rows, features)
-        kept = [F.col(row_id).alias("row_id"), "features", "label", "weight", "fold"]
-        return replace(found, frame=checkpoint(found._placed(found.frame.select(*kept))))
+        kept = [F.col(row_id).alias("row_id"), *features, "features", "label", "weight", "fold"]
+        found = replace(found, frame=found.frame.select(*kept))
+        if max_rows is not None and found.size > max_rows:
+            report.figure("Training rows sampled", {"used": max_rows, "of": int(found.size)})
+            found = found._sample(max_rows)
+        placed = found.frame.repartition(found.partitions, "row_id").sortWithinPartitions("row_id")
+        return replace(found, frame=checkpoint(placed))
 
     @classmethod
     def merged(cls, rows: DataFrame, features: Sequence[str]) -> "TrainingRows":
@@ -132,42 +119,51 @@ class TrainingRows:
         return sorted({fold for fold, _ in self.weights if fold is not None})
 
     @property
-    def partitions(self) -> int:
-        """How to divide the rows. A fit runs hundreds of jobs, so parts grow in size and number."""
-        balanced = math.sqrt(self.size / SMALL_PARTITION_ROWS)
-        return math.ceil(max(1, balanced, self.size / MAX_PARTITION_ROWS))
+    def most_categories(self) -> int:
+        """The number of categories of the feature that has most; 0 if all are numbers."""
+        described = self.frame.schema["features"].metadata["ml_attr"]["attrs"]
+        return max((feature["num_vals"] for feature in described.get("nominal", [])), default=0)
 
     @property
-    def parallel_fits(self) -> int:
-        """How many fits to run at once. Each caches the rows, so no more than keep cores busy."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return min(MAX_PARALLEL_FITS, math.ceil(2 * cores / self.partitions))
+    def partitions(self) -> int:
+        """How to divide the rows. It depends on their number alone, so that reruns agree."""
+        wanted = min(self.size / PARTITION_ROWS, MANY_PARTITIONS)
+        return math.ceil(max(1, wanted, self.size / MAX_PARTITION_ROWS))
+
+    def held_out(self, fold: int) -> DataFrame:
+        """All rows of a fold, also those that are not in the sample."""
+        every_row = self.frame if self.sampled_from is None else self.sampled_from
+        return every_row.filter(F.col("fold") == fold).drop("features")
 
     def without_fold(self, fold: int) -> "TrainingRows":
         """The rows of the other folds."""
         weights = {key: weight for key, weight in self.weights.items() if key[0] != fold}
         return replace(self, frame=self.frame.filter(F.col("fold") != fold), weights=weights)
 
-    def shares(self, count: int) -> list["TrainingRows"]:
-        """Deal the rows at random into ``count`` shares, each of which can be read on its own."""
-        if count == 1:
-            return [self]
-        dealt = self.frame.withColumn("share", uniform_index("row_id", count, "share"))
-        dealt = stored(dealt, split_by="share")
-        share = replace(self, weights={key: weight / count for key, weight in self.weights.items()})
-        frames = [dealt.filter(F.col("share") == number) for number in range(count)]
-        return [replace(share, frame=share._placed(frame)) for frame in frames]
-
-    def _placed(self, frame: DataFrame) -> DataFrame:
-        return frame.repartition(self.partitions, "row_id").sortWithinPartitions("row_id")
+    def _sample(self, size: int) -> "TrainingRows":
+        """The rows with the lowest draws in each class and fold. Only about these are sorted."""
+        if size < 1:
+            raise ValueError("max_training_rows must be at least 1.")
+        quotas, quota, reach, passed = {}, F.lit(0), F.lit(0.0), 0
+        for (fold, label), rows in sorted(self.weights.items(), key=str):
+            passed += rows
+            if own := round(size * passed / self.size) - sum(quotas.values()):
+                quotas[fold, label] = own
+                in_cell = F.col("fold").eqNullSafe(fold) & (F.col("label") == label)
+                quota = F.when(in_cell, own).otherwise(quota)
+                # Fewer rows than the quota lie below this draw with a chance under 1e-15.
+                reach = F.when(in_cell, (own + 9 * math.sqrt(own) + 40) / rows).otherwise(reach)
+        draw = uniform("row_id", "training sample")
+        place = F.row_number().over(Window.partitionBy("fold", "label").orderBy(draw, "row_id"))
+        ranked = self.frame.filter(draw < reach).withColumn("_place", place)
+        sample = ranked.filter(F.col("_place") <= quota).drop("_place")
+        return replace(self, frame=sample, weights=quotas, sampled_from=self.frame)
 
 
 class Family(ABC):
     """A kind of classifier together with the grid of parameters to try."""
 
     name: ClassVar[str]
-    # Scores above this predict 1.
-    threshold: ClassVar[float]
 
     @abstractmethod
     def grid(self) -> list[list[Params]]:
@@ -175,8 +171,13 @@ class Family(ABC):
 
     @abstractmethod
     def fit(self, rows: TrainingRows, params: Params) -> Classifier:
-        """Fit one grid point."""
+        """Fit one grid point. Rows that lack a class give a model that predicts the other."""
 
-    @abstractmethod
-    def fit_group(self, rows: TrainingRows, points: Sequence[Params]) -> Scorer:
-        """Fit one group of grid points on rows that hold both classes."""
+    def fit_group(self, rows: TrainingRows, points: Sequence[Params]) -> list[Classifier]:
+        """The models that ``fit`` gives for one group of grid points."""
+        return [self.fit(rows, params) for params in points]
+
+    def parallel_fits(self, rows: TrainingRows) -> int:
+        """How many fits to run at once. Each caches the rows, so no more than keep cores busy."""
+        cores = rows.frame.sparkSession.sparkContext.defaultParallelism
+        return min(MAX_PARALLEL_FITS, math.ceil(4 * cores / rows.partitions))

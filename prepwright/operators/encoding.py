@@ -4,18 +4,28 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.operators.joins import GroupLookup
 
 MAX_INDICATORS = 5_000
+MAX_INDEXED_CATEGORIES = 5_000
 
 
 def _stack_categories(frame: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     return frame.unpivot(list(keep), list(columns), "column_name", "category")
 
 
+def _all_categories(frame: DataFrame, columns: Sequence[str], most: int) -> dict | None:
+    """Each column's categories in bytewise order; ``None`` if there are over ``most`` in all."""
+    found = _stack_categories(frame, columns).dropna().distinct().take(most + 1)
+    if len(found) > most:
+        return None
+    ordered = sorted(found, key=lambda row: row.category.encode())
+    return {name: [row.category for row in ordered if row.column_name == name] for name in columns}
+
+
 @dataclass(frozen=True)
 class TargetCodes:
     """The mean target of each category of some text columns. There may be any number of them."""
@@ -43,8 +53,8 @@ class TargetCodes:
         return frame
 
     def save(self, path: str) -> None:
-        """Store the codes as Parquet, replacing earlier ones."""
-        self.codes.table.write.parquet(path, mode="overwrite")
+        """Store the codes as Parquet in a new folder."""
+        self.codes.table.write.parquet(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TargetCodes":
@@ -63,15 +73,13 @@ class OneHot:
         cls, frame: DataFrame, columns: Sequence[str], max_indicators: int = MAX_INDICATORS
     ) -> "OneHot":
         """Find the categories. Each becomes a column, so too many are refused, not cut off."""
-        allowed = max_indicators + len(columns)
-        found = _stack_categories(frame, columns).dropna().distinct().take(allowed + 1)
-        if len(found) > allowed:
+        categories = _all_categories(frame, columns, max_indicators + len(columns))
+        if categories is None:
             raise ValueError(
                 f"{', '.join(columns)} would need over {max_indicators} indicator columns; "
                 "use target codes for columns with so many categories."
             )
-        ordered = sorted(found, key=lambda row: row.category.encode())
-        return cls({n: [r.category for r in ordered if r.column_name == n][1:] for n in columns})
+        return cls({name: values[1:] for name, values in categories.items()})
 
     @property
     def names(self) -> list[str]:
@@ -111,25 +119,23 @@ class OneHot:
 class CategoryIndex:
     """Small integers for categories, as tree models need them.
 
-    The most frequent categories count from 1. Index 0 stands for null, rare and unseen ones.
+    Every category has its own, from 1 in bytewise order. Index 0 stands for null and unseen ones.
     """
 
     categories: dict[str, list[str]]
 
     @classmethod
-    def learn(cls, frame: DataFrame, columns: Sequence[str], levels: int) -> "CategoryIndex":
-        """Give each column at most ``levels`` indexes, 0 included."""
-        by_count = Window.partitionBy("column_name").orderBy(F.desc("count"), "category")
-        ranked = (
-            _stack_categories(frame, columns)
-            .dropna()
-            .groupBy("column_name", "category")
-            .count()
-            .withColumn("place", F.row_number().over(by_count))
-            .filter(F.col("place") < levels)
-        )
-        found = sorted(ranked.collect(), key=lambda row: row.place)
-        return cls({n: [r.category for r in found if r.column_name == n] for n in columns})
+    def learn(
+        cls, frame: DataFrame, columns: Sequence[str], max_categories: int = MAX_INDEXED_CATEGORIES
+    ) -> "CategoryIndex":
+        """Find the categories. Trees keep a bin for each, so too many are refused, not merged."""
+        categories = _all_categories(frame, columns, max_categories)
+        if categories is None:
+            raise ValueError(
+                f"{', '.join(columns)} have over {max_categories} categories; "
+                "use target codes for columns with so many."
+            )
+        return cls(categories)
 
     def apply(self, frame: DataFrame) -> DataFrame:
         """Replace the columns by their indexes, marked so that MLlib treats them as unordered."""

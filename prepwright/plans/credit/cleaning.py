@@ -24,6 +24,7 @@ from prepwright.plans.credit.columns import (
     NUMERIC,
 )
 from prepwright.session import concurrently
+from prepwright.sinks.versions import new_version
 from prepwright.sources import files
 
 
@@ -103,7 +104,7 @@ class Preparation:
         return self.codes.apply(self.numbers.apply(applications), FLAGS, ID)
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store what was learned, replacing an earlier version."""
+        """Store what was learned in a new folder, such as one from ``new_version``."""
         self.codes.save(f"{folder}/codes")
         files.write_json(spark, f"{folder}/numbers.json", asdict(self.numbers))
 
@@ -121,6 +122,7 @@ def prepare_with_holdout(applications: DataFrame, first_test_day: str, folder: s
     """
     earlier = applied_before(first_test_day)
     preparation = Preparation.learn(applications.filter(earlier))
-    preparation.save(applications.sparkSession, folder)
+    with new_version(applications.sparkSession, folder) as version:
+        preparation.save(applications.sparkSession, version)
     split = F.when(earlier, "train").otherwise("test")
     return preparation.apply(applications).withColumn("split", split)

@@ -176,6 +176,20 @@ def heart_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.tune_kernel_svm(spark, *_sources(data_dir), folder).predictions
 
 
+def heart_svm_kernel_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The out-of-fold margins of linear and radial machines, and the best one's test margins."""
+    folder = new_folder(spark, "heart")
+    return selection.select_svm_kernel(spark, *_sources(data_dir), folder).predictions
+
+
+def heart_tree_models_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each exam's chance of disease under a deep forest and deep boosted trees, with their sizes."""
+    folder = new_folder(spark, "heart")
+    _, predictions = selection.grow_tree_models(spark, HEART_EXAMS.path(data_dir), folder)
+    probability = F.col("score").alias("probability")
+    return predictions.select(ID, "model", "label", "split", probability, "mean_leaves")
+
+
 def heart_branching_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions of the two-branch flow's four models, with the most accurate marked."""
     return flow.run_branching_flow(spark, *_sources(data_dir), new_folder(spark, "heart"))

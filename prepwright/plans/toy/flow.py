@@ -23,8 +23,7 @@ from prepwright.sources.readers import read_rows
 ID = "sample_id"
 FEATURES = ["feature1", "new_feature"]
 TEST_SHARE = 0.2
-# With three unknowns the SVM is settled within a dozen iterations; later ones only circle a corner.
-RIVALS = {"svm": LinearSvm(max_iterations=12), "logistic": Logistic()}
+RIVALS = {"svm": LinearSvm(), "logistic": Logistic()}
 # How many values, counted from 0, each generated column takes.
 VALUE_COUNTS = {"feature1": 101, "feature2": 101, "label": 2}
 

@@ -6,6 +6,7 @@ monitoring system without parsing text.
 
 import logging
 from collections.abc import Iterable, Mapping
+from itertools import batched
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,8 +33,16 @@ def records(title: str, content: Iterable[Mapping]) -> None:
 
 
 def table(title: str, frame: DataFrame) -> None:
-    """Report a table. A long one is shown only in part, and the title says so."""
+    """Report a preview or a short table. A long one is shown only in part, and the title says so."""
     rows = frame.take(SHOWN_ROWS + 1)
     if len(rows) > SHOWN_ROWS:
         title = f"{title} (first {SHOWN_ROWS} rows)"
     records(title, (row.asDict() for row in rows[:SHOWN_ROWS]))
+
+
+def whole_table(title: str, frame: DataFrame) -> None:
+    """Report every row of a table, fetching one partition at a time and logging it in pages."""
+    pages = batched((row.asDict() for row in frame.toLocalIterator()), SHOWN_ROWS)
+    records(title, next(pages, []))
+    for number, page in enumerate(pages, 2):
+        records(f"{title} (page {number})", page)

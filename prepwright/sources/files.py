@@ -77,16 +77,21 @@ def require_apart(spark: SparkSession, output: str, source: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, content: object) -> None:
-    """Store a small document. A new file appears whole or not at all, so it can mark progress."""
+    """Store a small document as a new file, which appears whole or not at all.
+
+    See ``sinks.versions`` for documents that are to be replaced.
+    """
     storage, location = _locate(spark, path)
-    is_new = not storage.exists(location)
+    if storage.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    text = json.dumps(content).encode()
     _, draft = _locate(spark, f"{location.getParent().toString()}/.draft-{uuid.uuid4().hex}")
-    stream = storage.create(draft if is_new else location)
+    stream = storage.create(draft)
     try:
-        stream.write(json.dumps(content).encode())
+        stream.write(text)
     finally:
         stream.close()
-    if is_new and not storage.rename(draft, location):
+    if not storage.rename(draft, location):
         raise OSError(f"Could not create {path}.")
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.models.linear import Logistic
-from prepwright.models.storage import is_saved, load_model, save_model
+from prepwright.models.storage import load_model, save_model
 from prepwright.operators.columns import absolute
 from prepwright.operators.fills import fill_missing, learn_means
 from prepwright.plans.credit import cleaning, columns
 from prepwright.plans.toy import flow
+from prepwright.sinks.versions import has_version
 from prepwright.sources import files
 from prepwright.sources.datasets import CREDIT_APPLICATIONS, TOY_SAMPLES
 from prepwright.sources.readers import load_rows
@@ -35,7 +36,7 @@ def score_samples(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     """Score arriving samples with a logistic model fitted on those there at the first start."""
     files.require_apart(spark, folder, feed.path)
     model_folder = f"{folder}/model"
-    if not is_saved(spark, model_folder):
+    if not has_version(spark, model_folder):
         known = load_rows(spark, feed.path, TOY_SAMPLES)
         means = learn_means(known, ["feature1"])
         fitted = flow.fit(Logistic(), flow.add_new_feature(flow.fill(known, means)))

@@ -15,6 +15,7 @@ from prepwright.plans.census.reading import read_typed
 from prepwright.plans.credit.cleaning import Preparation, prepare_with_holdout
 from prepwright.plans.heart import cleaning
 from prepwright.sinks.exports import export_csv
+from prepwright.sinks.versions import current_version
 from prepwright.sources.datasets import CENSUS_LINES, CREDIT_APPLICATIONS, HEART_EXAMS
 from prepwright.sources.inline import inline_table
 from prepwright.sources.records import parse_objects
@@ -40,9 +41,11 @@ def test_one_hot_refuses_too_many_categories(homes):
         OneHot.learn(homes, ["home"], max_indicators=2)
 
 
-def test_rare_and_null_categories_share_an_index(homes):
-    indexed = CategoryIndex.learn(homes, ["home"], levels=3).apply(homes)
-    assert [row.home for row in indexed.collect()] == [2, 0, 1, 1, 0, 0]
+def test_every_category_has_an_index_of_its_own(homes):
+    indexed = CategoryIndex.learn(homes.filter("id > 0"), ["home"]).apply(homes)
+    assert [row.home for row in indexed.collect()] == [0, 3, 1, 1, 2, 0]
+    with pytest.raises(ValueError, match="over 3 categories"):
+        CategoryIndex.learn(homes, ["home"], max_categories=3)
 
 
 def test_fills_ignore_gaps_break_ties_low_and_are_never_cut(spark):
@@ -88,7 +91,8 @@ def test_malformed_census_lines_keep_their_text(spark, awkward_dir, tmp_path):
 def test_a_stored_preparation_gives_the_same_rows(spark, awkward_dir, tmp_path):
     applications = CREDIT_APPLICATIONS.table(spark, awkward_dir)
     prepared = prepare_with_holdout(applications, "2025-04-01", str(tmp_path)).drop("split")
-    assert_same_rows(Preparation.load(spark, str(tmp_path)).apply(applications), rows_of(prepared))
+    loaded = Preparation.load(spark, current_version(spark, str(tmp_path)))
+    assert_same_rows(loaded.apply(applications), rows_of(prepared))
 
 
 def test_verification_names_what_is_still_dirty(spark, small_dir):
@@ -102,6 +106,11 @@ def test_a_long_report_says_that_it_is_cut(spark, reported):
     assert len(reported()["Ids (first 200 rows)"]) == 200
 
 
+def test_a_whole_report_comes_in_pages(spark, reported):
+    report.whole_table("Ids", spark.range(450))
+    assert [row["id"] for page in reported().values() for row in page] == list(range(450))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

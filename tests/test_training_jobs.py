@@ -8,12 +8,21 @@ import pytest
 
 from prepwright.models.linear import LinearSvm, Logistic
 from prepwright.models.trees import BoostedTrees, RandomForest
+from prepwright.plans.census import income
 from prepwright.plans.census.income import score_people, train_income_model
+from prepwright.plans.census.reading import NUMBERS
 from prepwright.plans.credit import default_risk
 from prepwright.plans.heart import flow, queries, scoring, selection
 from prepwright.plans.heart.sql import CLEANED_EXAMS
+from prepwright.plans.toy import flow as toy
 from prepwright.plans.toy.queries import toy_staged_training
-from prepwright.sources.datasets import CENSUS_PEOPLE, CREDIT_APPLICATIONS, HEART_EXAMS, STAT_PAGES
+from prepwright.sources.datasets import (
+    CENSUS_PEOPLE,
+    CREDIT_APPLICATIONS,
+    HEART_EXAMS,
+    STAT_PAGES,
+    TOY_SAMPLES,
+)
 from tests.helpers import add_rows, auc, run_sql, table_rows, to_pandas
 
 SMALL_FOREST = RandomForest(depths=(3, 6), trees=(10, 20))
@@ -85,6 +94,37 @@ def test_kernel_machine(spark, sample_dir):
     assert found.c.nunique() == 1 and found.c[0] in (0.1, 1, 10)
 
 
+def test_kernels_compete_on_the_same_folds(spark, sample_dir, reported):
+    found = to_pandas(queries.heart_svm_kernel_search(spark, sample_dir))
+    assert (found.groupby("exam_id").size() == 6).all()
+    assert (found.groupby("exam_id")[["split", "fold"]].nunique(dropna=False) == 1).all(axis=None)
+    train, tested = found.split == "train", found.chosen & (found.split == "test")
+    assert (found.fold.notna() == train).all() and (found.score.notna() == (train | tested)).all()
+    assert (found.prediction == (found.score > 0))[train | tested].all()
+
+    means = {}
+    for (c, kernel), rows in found[train].groupby(["c", "kernel"]):
+        assert auc(rows.label, rows.score) >= (0.73 if c == 10 else 0.65)
+        means[kernel, c] = round((rows.label == rows.prediction).groupby(rows.fold).mean().mean(), 12)
+    assert [row["mean"] for row in reported()["Cross-validated accuracy"]] == list(means.values())
+    kernel, c = max(means, key=means.get)
+    assert (found.chosen == ((found.kernel == kernel) & (found.c == c))).all()
+    final = {"kernel": kernel, "c": c, "test_accuracy": _accuracy(found[found.chosen])}
+    assert reported()["Final model"] == final and _auc(found[found.chosen]) >= 0.7
+
+
+def test_trees_are_limited_only_by_their_depth(spark, sample_dir, reported):
+    found = to_pandas(queries.heart_tree_models_fit(spark, sample_dir))
+    assert (found.probability.isna() == (found.split == "unused")).all()
+    figures = {row["model"]: row["auc"] for row in reported()["Test figures"]}
+    for name, leaves, training_area in [("random_forest", 500, 0.97), ("boosted_trees", 200, 0.87)]:
+        rows = found[found.model == name]
+        train = rows[rows.split == "train"]
+        assert rows.mean_leaves.nunique() == 1 and rows.mean_leaves.min() > leaves
+        assert auc(train.label, train.probability) >= training_area
+        assert figures[name] == pytest.approx(_auc(rows, "probability")) and figures[name] >= 0.65
+
+
 def test_branching_flow_resumes_without_training_again(spark, sample_dir, tmp_path, reported):
     def run(broken):
         with pytest.MonkeyPatch.context() as patch:
@@ -121,6 +161,18 @@ def test_small_flow(spark, sample_dir):
     assert min(_assert_best_is_chosen(found, _accuracy, ["svm", "logistic"]).values()) >= 0.68
 
 
+def test_the_models_of_the_small_flow_converge(spark, sample_dir):
+    samples = toy.add_new_feature(TOY_SAMPLES.table(spark, sample_dir))
+    assert all(toy.fit(family, samples).converged for family in toy.RIVALS.values())
+
+
+def test_census_numbers_are_truncated_but_never_clamped(spark, tmp_path):
+    person = dict.fromkeys(NUMBERS, 1) | {"age": 2**31 - 1, "fnlwgt": 3e9, "capital_gain": -7.5}
+    add_rows(tmp_path, CENSUS_PEOPLE, [person])
+    row = income._with_numbers(CENSUS_PEOPLE.table(spark, str(tmp_path))).first()
+    assert (row.age, row.fnlwgt, row.fnlwgt_x_capital_gain) == (2**31 - 1, 3e9, -21e9)
+
+
 def test_income_forest(spark, sample_dir, tmp_path, reported):
     source = CENSUS_PEOPLE.path(sample_dir)
     found = to_pandas(train_income_model(spark, source, str(tmp_path), SMALL_FOREST))
