@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from prepwright import plans, report
-from prepwright.plans.cars import etl, inspection, listings
+from prepwright.plans.cars import etl, inspection, landing, listings
 from prepwright.plans.census import enrichment, income, reading
 from prepwright.plans.credit import default_risk, profiles, tables
 from prepwright.plans.evaluation import winners
@@ -26,6 +26,7 @@ from prepwright.sinks.exports import export_parquet, require_writable
 from prepwright.sources.files import require_apart, require_input
 from prepwright.streaming import ingest, monitors, serving
 from prepwright.streaming.feeds import Feed
+from prepwright.workspace import freeing_working_files
 
 
 def known_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -56,6 +57,8 @@ def run_query(
 JOBS: dict[str, Callable] = {
     "query": run_query,
     "csv-preview": inspection.preview_csv_file,
+    "csv-load": landing.load_csv_table,
+    "landing-mirror": landing.mirror_prefix,
     "cars-inspect": inspection.inspect_landing,
     "cars-extract": etl.load_raw_table,
     "cars-etl": etl.run_etl,
@@ -129,7 +132,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments["feed"] = Feed(*map(arguments.pop, inspect.signature(Feed).parameters))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     report.LOG.setLevel(logging.INFO)
+    spark = build_session(f"prepwright {name}")
     try:
-        JOBS[name](build_session(f"prepwright {name}"), **arguments)
+        with freeing_working_files(spark):
+            JOBS[name](spark, **arguments)
     except (FileNotFoundError, FileExistsError) as error:
         raise SystemExit(str(error)) from error

@@ -1,4 +1,4 @@
-"""Cutting a CSV, JSON-lines or XML file that is held in a column into its records, as text.
+"""Cutting a CSV or XML file that is held in a column into its records, as text.
 
 Spark's own readers work on paths, apply one header to all CSV files, need to know an XML record's
 tag, and read past faults. Here every file stands alone and goes, in Arrow batches, through the
@@ -7,7 +7,6 @@ standard library's strict parsers.
 
 import csv
 import io
-import json
 import sys
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -19,8 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 _TEXTS = pa.list_(pa.string())
-_RECORD = pa.struct({"place": pa.int32(), "values": _TEXTS, "bad_line": pa.string()})
-_FILE = pa.struct({"records": pa.list_(_RECORD), "fault": pa.string()})
+_FILE = pa.struct({"records": pa.list_(_TEXTS), "fault": pa.string()})
 
 
 def csv_rows(text: Column, limit: int | None = None) -> Column:
@@ -37,10 +35,9 @@ def csv_rows(text: Column, limit: int | None = None) -> Column:
 def file_records(source_format: Column, text: Column, names: Sequence[str]) -> Column:
     """A file's ``records``, or the ``fault`` of an ill-formed XML file.
 
-    A record has its ``place``, the record or JSON line number, and the ``values`` of the fields in
-    ``names``. A JSON line that is no object has its text in ``bad_line`` instead.
+    A record is the list of the values of the fields in ``names``. Other formats give null.
     """
-    parsers = {"csv": _csv_records, "json": _json_records, "xml": _xml_records}
+    parsers = {"csv": _csv_records, "xml": _xml_records}
 
     def parse(kind: str, content: str | None) -> tuple:
         try:
@@ -52,7 +49,7 @@ def file_records(source_format: Column, text: Column, names: Sequence[str]) -> C
     def parse_files(kinds: pa.Array, texts: pa.Array) -> pa.Array:
         return pa.array(map(parse, kinds.to_pylist(), texts.to_pylist()), _FILE)
 
-    return parse_files(source_format, text)
+    return parse_files(source_format, F.when(source_format.isin(*parsers), text))
 
 
 def _csv_rows(text: str) -> Iterator[list[str]]:
@@ -60,33 +57,16 @@ def _csv_rows(text: str) -> Iterator[list[str]]:
     return filter(None, csv.reader(io.StringIO(text.removeprefix("\N{BOM}"), newline="")))
 
 
-def _csv_records(text: str, names: Sequence[str]) -> Iterator[tuple]:
+def _csv_records(text: str, names: Sequence[str]) -> Iterator[list]:
     rows = _csv_rows(text)
     header = next(rows, [])
     columns = [header.index(name) if name in header else sys.maxsize for name in names]
-    for place, cells in enumerate(rows, 1):
-        yield place, [cells[column] if column < len(cells) else None for column in columns], None
+    for cells in rows:
+        yield [cells[column] if column < len(cells) else None for column in columns]
 
 
-def _json_records(text: str, names: Sequence[str]) -> Iterator[tuple]:
-    # Numbers keep their spelling. NaN and Infinity are not JSON, and ``int`` refuses them.
-    decode = json.JSONDecoder(parse_int=str, parse_float=str, parse_constant=int).decode
-    for place, line in enumerate(text.split("\n"), 1):
-        try:
-            fields = decode(line)
-        except (ValueError, RecursionError):
-            fields = None
-        if isinstance(fields, dict):
-            yield place, [_json_text(fields.get(name)) for name in names], None
-        elif line.strip():
-            yield place, None, line
-
-
-def _json_text(value: object) -> bytes | None:
-    """An escape may name half of a character, which UTF-8 cannot hold; that becomes "?"."""
-    return value.encode(errors="replace") if isinstance(value, str) else None
-
-
-def _xml_records(text: str, names: Sequence[str]) -> Iterator[tuple]:
-    for place, record in enumerate(ElementTree.fromstring(text), 1):
-        yield place, [record.findtext(name) for name in names], None
+def _xml_records(text: str, names: Sequence[str]) -> Iterator[list]:
+    """Fields are matched by their local names, in any namespace."""
+    for record in ElementTree.fromstring(text):
+        texts = {field.tag.rpartition("}")[2]: field.text for field in reversed(record)}
+        yield [texts.get(name) for name in names]

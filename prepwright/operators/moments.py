@@ -4,7 +4,7 @@ A row of *moments* holds ``n``, ``missing``, ``min``, ``max``, ``mean`` and ``m2
 the sums of the second to fourth powers of the distances from the mean.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,29 +28,38 @@ def moments(stacked: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def merged_moments(batches: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The moments of all batches of each group together. A group has only a few rows of them."""
+    return _about_common_mean(batches.groupBy(*by).agg(*_gathered(lambda total: total)))
+
+
 def running_moments(
     batches: DataFrame, by: Sequence[str], order_by: str, keep: Sequence[str] = ()
 ) -> DataFrame:
     """For each row of moments, the moments of all batches of its group up to and including it.
 
-    Each batch's sums are shifted to the common mean (Pébay 2008), which avoids the cancellation
-    of raw power sums. The input has one row per batch and group, so the windows are small.
+    The input has one row per batch and group, so the windows are small.
     """
     so_far = Window.partitionBy(*by).orderBy(order_by)
-    n = F.sum("n").over(so_far)
-    combined = batches.select(
-        *by,
-        order_by,
-        *keep,
+    totals = _gathered(lambda total: total.over(so_far))
+    return _about_common_mean(batches.select(*by, order_by, *keep, *totals))
+
+
+def _gathered(over: Callable[[Column], Column]) -> list[Column]:
+    """The figures that simply add up, and the ``parts`` from which the others follow."""
+    n, part = over(F.sum("n")), F.struct("n", "mean", "m2", "m3", "m4")
+    return [
         n.alias("n"),
-        F.sum("missing").over(so_far).alias("missing"),
-        F.min("min").over(so_far).alias("min"),
-        F.max("max").over(so_far).alias("max"),
-        F.try_divide(F.sum(F.col("n") * F.col("mean")).over(so_far), n).alias("mean"),
-        F.collect_list(F.when(F.col("n") > 0, F.struct("n", "mean", "m2", "m3", "m4")))
-        .over(so_far)
-        .alias("parts"),
-    )
+        over(F.sum("missing")).alias("missing"),
+        over(F.min("min")).alias("min"),
+        over(F.max("max")).alias("max"),
+        F.try_divide(over(F.sum(F.col("n") * F.col("mean"))), n).alias("mean"),
+        over(F.collect_list(F.when(F.col("n") > 0, part))).alias("parts"),
+    ]
+
+
+def _about_common_mean(combined: DataFrame) -> DataFrame:
+    """Shift each part's sums to the mean (Pébay 2008); raw power sums would cancel each other."""
 
     def shifted(power: int) -> Column:
         def add(total: Column, part: Column) -> Column:

@@ -79,8 +79,8 @@ def number_all(frame: DataFrame, order_by: Sequence[Column | str], name: str) ->
     marked = checkpoint(with_serials(frame.orderBy(*order_by)))
     offset = sum_before(F.col("count"), Window.orderBy("_slice")).alias("_offset")
     offsets = F.broadcast(marked.groupBy("_slice").count().select("_slice", offset))
-    number = (F.col("_offset") + F.col("_serial") + 1).alias(name)
-    return marked.join(offsets, "_slice").select(*frame.columns, number)
+    numbered = marked.join(offsets, "_slice").withColumn(name, F.expr("_offset + _serial + 1"))
+    return numbered.drop("_slice", "_serial", "_offset")
 
 
 def first_rows(scan: DataFrame, limit: int, *, by: Sequence[str], row_id: str) -> DataFrame:

@@ -16,8 +16,8 @@ from prepwright.sinks.exports import export_parquet
 from prepwright.sinks.tables import open_warehouse
 from prepwright.sources.datasets import CAR_FILES
 from prepwright.sources.files import require_apart
-from prepwright.sources.readers import read_objects, spread
-from prepwright.sources.records import FORMATS, of_formats, parse_objects
+from prepwright.sources.readers import read_objects
+from prepwright.sources.records import FORMATS, has_format, parse_objects
 
 RAW_TABLE = "raw_car_data"
 # One table for analysts and one for model training.
@@ -44,9 +44,12 @@ class Extraction:
         return faults.select("file_id", "path", F.col("place").alias("line_no"), "reason", "text")
 
 
-def extract(objects: DataFrame, folder: str, formats: Sequence[str] = FORMATS) -> Extraction:
+def extract(
+    spark: SparkSession, source: str, folder: str, formats: Sequence[str] = FORMATS
+) -> Extraction:
     """Parse the files once into ``folder``, with records, bad lines and bad files kept apart."""
-    parsed = parse_objects(of_formats(spread(objects), formats), CAR_FIELDS)
+    objects = read_objects(spark, source, CAR_FILES, has_format(formats))
+    parsed = parse_objects(objects, CAR_FIELDS, formats)
     found = parsed.filter(F.col("outcome") != "nothing")
     return Extraction(export_parquet(found, folder, overwrite=True, split_by="outcome"))
 
@@ -56,7 +59,7 @@ def load_raw_table(
 ) -> DataFrame:
     """Replace the raw table with all records of a folder, numbered in extraction order."""
     require_apart(spark, staging, source)
-    records = extract(read_objects(spark, source, CAR_FILES), f"{staging}/extracted").records
+    records = extract(spark, source, f"{staging}/extracted").records
     numbered = number_all(records, EXTRACTION_ORDER, "position")
     return open_warehouse(spark, warehouse).replace(RAW_TABLE, numbered)
 
@@ -67,7 +70,7 @@ def run_etl(
     """Extract a folder of cars, keep the first of each model, stage them and load two tables."""
     require_apart(spark, staging, source)
     tables = open_warehouse(spark, warehouse)
-    extraction = extract(read_objects(spark, source, CAR_FILES), f"{staging}/extracted")
+    extraction = extract(spark, source, f"{staging}/extracted")
     cars = round_prices(keep_first(extraction.records, ["car_model"], EXTRACTION_ORDER))
     raw, staged, faults = concurrently(
         spark,

@@ -8,7 +8,7 @@ from prepwright.sources import objects
 from prepwright.sources.csv_files import read_csv_inferred
 from prepwright.sources.datasets import CAR_FILES
 from prepwright.sources.files import require_input
-from prepwright.sources.readers import read_objects, spread
+from prepwright.sources.readers import read_listing, read_objects
 
 
 def list_landing_files(stored: DataFrame, prefix: str) -> DataFrame:
@@ -19,13 +19,21 @@ def list_landing_files(stored: DataFrame, prefix: str) -> DataFrame:
     return listing
 
 
-def inspect_landing(spark: SparkSession, source: str, prefix: str = "") -> None:
-    """Report a landing folder's files, their encodings, and the columns of its CSV files."""
-    stored = read_objects(spark, source, CAR_FILES).filter(F.col("path").startswith(prefix))
-    by_ending = list_landing_files(stored, prefix).groupBy("extension")
+def inspect_landing(
+    spark: SparkSession, source: str, prefix: str = "", list_only: bool = False
+) -> None:
+    """Report a landing folder's files, their encodings, and the columns of its CSV files.
+
+    With ``list_only``, it reports the files and their sizes without opening any.
+    """
+    listing = list_landing_files(read_listing(spark, source, CAR_FILES), prefix)
+    by_ending = listing.groupBy("extension")
     report.table("Files", by_ending.agg(F.count("*").alias("n"), F.sum("n_bytes").alias("n_bytes")))
+    if list_only:
+        return
+    stored = read_objects(spark, source, CAR_FILES, F.col("path").startswith(prefix))
     report.table("Encodings", objects.check_encoding(stored).groupBy("is_utf8", "has_bom").count())
-    types = objects.infer_csv_types(spread(stored)).groupBy("column_name", "inferred_type").count()
+    types = objects.infer_csv_types(stored).groupBy("column_name", "inferred_type").count()
     report.table("CSV files by column and type", types.orderBy(F.desc("count")))
 
 

@@ -9,7 +9,7 @@ from prepwright.operators.dedupe import keep_first, tally_once
 from prepwright.operators.groups import with_group_figures
 from prepwright.operators.outliers import fences_around
 from prepwright.operators.quantiles import QUARTILE_SHARES, with_group_quartiles
-from prepwright.sinks.monthly import merge_new_months
+from prepwright.sinks.monthly import merge_by_month
 from prepwright.sources.datasets import CAR_LISTINGS
 from prepwright.sources.files import require_apart
 from prepwright.sources.readers import read_rows
@@ -43,12 +43,12 @@ def first_of_each_model(listings: DataFrame) -> DataFrame:
 
 
 def merge_new_listings(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Merge new months of listings into a stored table that has one row per model.
+    """Merge new listings, month by month, into a stored table that has one row per model.
 
-    ``first_batch`` is the month in which a model first came. A rerun skips the merged months.
+    ``first_batch`` is the month in which a model first came. A rerun skips the merged listings.
     """
     require_apart(spark, folder, source)
-    listings = read_rows(spark, source, CAR_LISTINGS, multiline=True)
+    listings = read_rows(spark, source, CAR_LISTINGS, needs_id=True)
 
     def summarise(months: DataFrame) -> DataFrame:
         cars = months.select(*LISTING, "month")
@@ -57,7 +57,7 @@ def merge_new_listings(spark: SparkSession, source: str, folder: str) -> DataFra
     def combine(cars: DataFrame) -> DataFrame:
         return keep_first(cars, ["car_model"], EXTRACTION_ORDER, month=F.min("month"))
 
-    table = merge_new_months(listings, "received_at", folder, summarise, combine)
+    table = merge_by_month(listings, ID, "received_at", folder, summarise, combine)
     return table.withColumnRenamed("month", "first_batch")
 
 

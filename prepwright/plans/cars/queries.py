@@ -2,26 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prepwright.operators.dedupe import without_copies
 from prepwright.operators.frequencies import column_modes, estimate_distinct
-from prepwright.plans.cars import etl, inspection, listings
+from prepwright.plans.cars import etl, inspection, landing, listings
 from prepwright.plans.cars.listings import CAR_FIELDS
 from prepwright.sinks.exports import export_csv
 from prepwright.sources import objects
 from prepwright.sources.datasets import CAR_FILES, CAR_LISTINGS
+from prepwright.sources.files import full_path
+from prepwright.sources.folders import with_content
+from prepwright.sources.inferred_csv import ORIGIN
 from prepwright.sources.readers import spread
 from prepwright.sources.records import FORMATS
 from prepwright.workspace import new_folder
 
 LANDING_PREFIX = "landing/cars/"
+CELL = """struct<column_name: string, column_type: string,
+    bigint_value: bigint, double_value: double, string_value: string>"""
 
 
 def landing_file_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files under the landing prefix, with relative paths and sizes."""
-    return inspection.list_landing_files(CAR_FILES.table(spark, data_dir), LANDING_PREFIX)
+    listing = objects.with_sizes(CAR_FILES.table(spark, data_dir))
+    return inspection.list_landing_files(listing, LANDING_PREFIX)
+
+
+def landing_folder_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the landing prefix into a folder of real files, and give each copy's size and digest."""
+    source, folder = CAR_FILES.path(data_dir), full_path(spark, new_folder(spark, "mirror"))
+    copies = with_content(landing.mirror_prefix(spark, source, LANDING_PREFIX, folder))
+    relative_path = F.substr("path", F.lit(len(folder) + 2)).alias("relative_path")
+    return copies.select(relative_path, "n_bytes", F.sha2("content", 256).alias("sha256"))
 
 
 def file_decode_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +53,23 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.infer_csv_types(spread(CAR_FILES.table(spark, data_dir)))
 
 
+def csv_inferred_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all CSV files into one table of inferred types, and return it cell by cell."""
+    source, folder = CAR_FILES.path(data_dir), new_folder(spark, "tables")
+    table = landing.load_csv_table(spark, source, "inferred_csv_data", folder)
+    columns = table.dtypes[len(ORIGIN) :]
+    table = table.toDF("file_id", "record_no", *map(str, range(len(columns))))
+
+    def cell(value: Column, name: str, kind: str) -> Column:
+        slots = [value if slot == kind else F.lit(None) for slot in objects.WIDENING_TYPES]
+        return F.struct(F.lit(name), F.lit(kind), *slots).cast(CELL)
+
+    cells = [cell(F.col(str(place)), *column) for place, column in enumerate(columns)]
+    return table.select("file_id", "record_no", F.inline(F.array(*cells).cast(f"array<{CELL}>")))
+
+
 def _extract(spark: SparkSession, data_dir: str, formats: Sequence[str]) -> etl.Extraction:
-    return etl.extract(CAR_FILES.table(spark, data_dir), new_folder(spark, "cars"), formats)
+    return etl.extract(spark, CAR_FILES.path(data_dir), new_folder(spark, "cars"), formats)
 
 
 def _numbered(records: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from prepwright.operators.joins import outer_join_fixed
 from prepwright.operators.profile import describe, missing_counts
 from prepwright.plans.census.reading import FIELDS, NUMBERS, is_complete, read_typed
 from prepwright.session import concurrently
-from prepwright.sinks.exports import export_csv, require_writable
+from prepwright.sinks.exports import export_csv, export_parquet, require_writable
 from prepwright.sources.files import require_apart
 from prepwright.sources.inline import inline_table
 from prepwright.workspace import new_folder
@@ -57,7 +57,8 @@ def enrich_and_export(
 ) -> DataFrame:
     """Read census files, keep the complete rows, enrich them and export them as CSV.
 
-    A published status that no person has is exported too, as a row of its own.
+    A published status that no person has is exported too, as a row of its own. The gains by
+    status can be many, so they are also stored, in ``_reports`` below the output.
     """
     require_apart(spark, output, source)
     require_writable(spark, output, overwrite)
@@ -75,8 +76,9 @@ def enrich_and_export(
         [
             lambda: export_csv(enriched, output, overwrite),
             lambda: report.table("Missing values and row count", missing_counts(typed, FIELDS)),
-            lambda: report.table("Capital gain by marital status", gain_by_marital_status(people)),
             lambda: report.table("Five divorced people", divorced.limit(5)),
         ],
     )
+    gains = export_parquet(gain_by_marital_status(people), f"{output}/_reports/gain_by_status")
+    report.table("Capital gain by marital status", gains)
     return enriched

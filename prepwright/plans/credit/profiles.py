@@ -5,12 +5,18 @@ from pyspark.sql import functions as F
 
 from prepwright.functions.numbers import clip
 from prepwright.operators.columns import absolute, column_name, stack_numbers
-from prepwright.operators.moments import MOMENT_FIELDS, moments, running_moments, with_shape
+from prepwright.operators.moments import (
+    MOMENT_FIELDS,
+    merged_moments,
+    moments,
+    running_moments,
+    with_shape,
+)
 from prepwright.operators.outliers import fences_around
 from prepwright.operators.profile import missing_counts, percentage, quartile_columns
 from prepwright.operators.quantiles import estimated_quartiles
 from prepwright.plans.credit.columns import CONSTANT_FILLS, DAY_COUNTS, FILLED, ID, NUMERIC, VALUES
-from prepwright.sinks.monthly import merge_new_months
+from prepwright.sinks.monthly import merge_by_month
 from prepwright.sources.datasets import CREDIT_APPLICATIONS
 from prepwright.sources.files import require_apart
 from prepwright.sources.readers import read_rows
@@ -46,22 +52,23 @@ def clean_with_estimates(applications: DataFrame) -> DataFrame:
 
 
 def update_running_profile(spark: SparkSession, source: str, folder: str) -> DataFrame:
-    """Add new months of applications to the running statistics that are stored in a folder.
+    """Add new applications, month by month, to the running statistics stored in a folder.
 
     Each month keeps its own moments beside the running ones. The source therefore needs to hold
-    only the new months, and a month that comes out of order still lands in the right place.
+    only the new rows, and rows that come late still land in their own month.
     """
     require_apart(spark, folder, source)
-    applications = read_rows(spark, source, CREDIT_APPLICATIONS)
+    applications = read_rows(spark, source, CREDIT_APPLICATIONS, needs_id=True)
 
     def summarise(months: DataFrame) -> DataFrame:
         own = moments(stack_numbers(months, NUMERIC, keep=["month"]), ["month", "column_no"])
         return own.withColumn("own", F.struct(*MOMENT_FIELDS))
 
     def combine(rows: DataFrame) -> DataFrame:
-        own = rows.select("month", "column_no", "own", "own.*")
+        own = merged_moments(rows.select("month", "column_no", "own.*"), ["month", "column_no"])
+        own = own.withColumn("own", F.struct(*MOMENT_FIELDS))
         return running_moments(own, by=["column_no"], order_by="month", keep=["own"])
 
-    profile = merge_new_months(applications, "applied_at", folder, summarise, combine)
+    profile = merge_by_month(applications, ID, "applied_at", folder, summarise, combine)
     figures = ["n", "missing", "mean", "std", "min", "max", "skewness", "kurtosis"]
     return with_shape(profile).select("month", column_name(NUMERIC), *figures)

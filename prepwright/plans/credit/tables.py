@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prepwright import report
 from prepwright.operators.fills import fill_missing, learn_modes
 from prepwright.operators.frequencies import value_counts
-from prepwright.operators.profile import describe
+from prepwright.operators.profile import describe, missing_counts
 from prepwright.operators.rules import out_of_bounds, violation_counts
 from prepwright.plans.credit.cleaning import NumberCleaning, Preparation, input_rules
 from prepwright.plans.credit.columns import CATEGORICAL, ID, MODE_FILLED, NUMERIC, VALUES
@@ -21,17 +21,16 @@ def load_initial_table(
     source: str,
     table: str = "initial_data_table",
     warehouse: str | None = None,
-    multiline: bool = False,
 ) -> DataFrame:
     """Load the applications' CSV files, unchanged, into a freshly created table.
 
-    Ask for ``multiline`` if cells may hold line breaks; a file is then read by a single task.
+    Every column is kept: the declared ones in their types, and any others as text.
     """
-    applications = read_rows(spark, source, CREDIT_APPLICATIONS, multiline=multiline)
+    applications = read_rows(spark, source, CREDIT_APPLICATIONS, keep_others=True)
     tables = open_warehouse(spark, warehouse)
     tables.create_empty(table, like=applications)
     loaded = tables.append(table, applications)
-    report.table(f"Sample of {table}", tables.sample(table, order_by=ID))
+    report.table(f"Sample of {table}", tables.sample(table, ID))
     return loaded
 
 
@@ -41,35 +40,52 @@ def build_final_table(
     table: str = "final_data_table",
     warehouse: str | None = None,
 ) -> DataFrame:
-    """Clean the applications into the final table, and report what the cleaning found and did."""
+    """Clean the applications into the final table, and report what the cleaning found and did.
+
+    The value counts can be many, so they are also stored, as the table ``TABLE_value_counts``.
+    """
     applications = load_rows(spark, source, CREDIT_APPLICATIONS).select(ID, *VALUES)
-    preparation, modes, _ = concurrently(
+    preparation, modes, gaps_before = concurrently(
         spark,
         [
             lambda: Preparation.learn(applications),
             lambda: learn_modes(applications, MODE_FILLED),
-            lambda: _report_missing(applications),
+            lambda: [row.asDict() for row in missing_before_and_after(applications).collect()],
         ],
     )
+    report.records("Missing before and after filling", gaps_before)
     applications, numbers = fill_missing(applications, modes), preparation.numbers
     tables = open_warehouse(spark, warehouse)
-    final, *_ = concurrently(
-        spark,
-        [
-            lambda: tables.replace(table, preparation.apply(applications)),
-            lambda: _report_odd_values(applications, numbers),
-            lambda: _report_categories(applications),
-        ],
-    )
-    report.table("Statistics", describe(final, NUMERIC, numbers.quartiles))
-    report.table(f"Sample of {table}", tables.sample(table, order_by=ID))
-    return final
 
+    def store_and_inspect() -> DataFrame:
+        final = tables.replace(table, preparation.apply(applications))
+        reports = [
+            lambda: report.table("Statistics", describe(final, NUMERIC, numbers.quartiles)),
+            lambda: _report_still_missing(final, gaps_before),
+            lambda: report.table(f"Sample of {table}", tables.sample(table, ID)),
+        ]
+        concurrently(spark, reports)
+        return final
 
-def _report_missing(applications: DataFrame) -> None:
-    columns = [row.asDict() for row in missing_before_and_after(applications).collect()]
-    report.records("Missing before and after filling", columns)
-    report.records("Still missing", (column for column in columns if column["missing_after"]))
+    def count_values() -> None:
+        counts = tables.replace(f"{table}_value_counts", value_counts(applications, CATEGORICAL))
+        report.table("Value counts and modes", counts.orderBy("rank", "column_name"))
+
+    steps = [store_and_inspect, count_values, lambda: _report_odd_values(applications, numbers)]
+    return concurrently(spark, steps)[0]
+
+
+def _report_still_missing(final: DataFrame, gaps_before: list[dict]) -> None:
+    """Count on the stored table, so that a fill that did not work shows."""
+    before = {row["column_name"]: row for row in gaps_before}
+    gaps = missing_counts(final, VALUES).filter("missing > 0").collect()
+    report.records(
+        "Still missing",
+        (
+            before[gap.column_name] | {"missing_after": gap.missing, "pct_after": gap.missing_pct}
+            for gap in gaps
+        ),
+    )
 
 
 def _report_odd_values(applications: DataFrame, numbers: NumberCleaning) -> None:
@@ -83,8 +99,3 @@ def _report_odd_values(applications: DataFrame, numbers: NumberCleaning) -> None
             for name, (lower, upper) in numbers.fences.items()
         ),
     )
-
-
-def _report_categories(applications: DataFrame) -> None:
-    counts = value_counts(applications, CATEGORICAL)
-    report.table("Value counts and modes", counts.orderBy("rank", "column_name"))

@@ -1,5 +1,6 @@
-"""A Parquet table that is kept current by merging batches into it, each exactly once."""
+"""A Parquet table that is kept current by merging numbered batches into it, each exactly once."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,9 @@ class MergedTable:
     """A table in ``folder``; ``combine`` reduces stored and new rows to one row per key.
 
     A merge writes a new part and only then a record that lists the current parts, so a failed
-    merge leaves the earlier table readable. Earlier parts are never touched.
+    merge leaves the earlier table readable. The version before the current one stays for those
+    who are reading it. Older parts and records are removed if this object has written them, so a
+    run leaves a bounded number however many batches it merges.
 
     A large table is not rewritten for every small batch. Such batches wait in parts of their own,
     which ``read`` combines, until they amount to a quarter of the table. One writer at a time.
@@ -36,37 +39,48 @@ class MergedTable:
         self._schema = schema
         self._combine = combine
         self._small_table_bytes = small_table_bytes
-        records = files.child_names(spark, f"{folder}/_merged")
-        self._batches = {name.removesuffix(".json").partition("_")[2] for name in records}
-        self._part_bytes: dict[str, int] = (
-            files.read_json(spark, f"{folder}/_merged/{records[-1]}") if records else {}
-        )
+        self._written: set[str] = set()
+        self._last_batch = -1
+        self._part_bytes: dict[str, int] = {}
+        if records := files.child_names(spark, f"{folder}/_merged"):
+            record = files.read_json(spark, f"{folder}/_merged/{records[-1]}")
+            self._last_batch, self._part_bytes = record["batch"], record["parts"]
 
     @property
-    def merged_batches(self) -> frozenset[str]:
-        """The names of the batches that the table holds."""
-        return frozenset(self._batches)
+    def last_batch(self) -> int:
+        """The number of the newest batch that the table holds; -1 if there is none."""
+        return self._last_batch
 
     def read(self) -> DataFrame:
         """The table after the last finished merge."""
         rows = self._stored_rows()
         return self._combine(rows) if len(self._part_bytes) > 1 else rows
 
-    def merge(self, changes: DataFrame, batch: str | int) -> None:
-        """Merge ``changes``, which have the table's schema, unless ``batch`` was merged before."""
-        if str(batch) in self._batches:
+    def merge(self, changes: DataFrame, batch: int, note: str = "") -> None:
+        """Merge ``changes``, which have the table's schema, unless ``batch`` was merged before.
+
+        Batch numbers must ascend. The ``note`` goes into the record, for whoever looks at it.
+        """
+        if batch <= self._last_batch:
             return
-        part = f"{len(self._batches) + 1:010d}_{batch}"
-        path = f"{self._folder}/{part}"
+        part = f"{batch:010d}_{uuid.uuid4().hex}"
         rewrite = self._is_time_to_rewrite()
         rows = changes.unionByName(self._stored_rows()) if rewrite else changes
-        self._combine(rows).write.parquet(path, mode="overwrite")
+        self._combine(rows).write.parquet(f"{self._folder}/{part}")
 
         part_bytes = {} if rewrite else dict(self._part_bytes)
-        part_bytes[part] = files.size_in_bytes(self._spark, path)
-        files.write_json(self._spark, f"{self._folder}/_merged/{part}.json", part_bytes)
-        self._part_bytes = part_bytes
-        self._batches.add(str(batch))
+        part_bytes[part] = files.size_in_bytes(self._spark, f"{self._folder}/{part}")
+        record = {"batch": batch, "note": note, "parts": part_bytes}
+        files.write_json(self._spark, f"{self._folder}/{_record_name(batch)}", record)
+
+        self._remove_own_files_except({_record_name(self._last_batch), *self._part_bytes})
+        self._written |= {_record_name(batch), part}
+        self._last_batch, self._part_bytes = batch, part_bytes
+
+    def _remove_own_files_except(self, kept: set[str]) -> None:
+        for name in self._written - kept:
+            files.remove_own(self._spark, f"{self._folder}/{name}")
+        self._written &= kept
 
     def _stored_rows(self) -> DataFrame:
         paths = [f"{self._folder}/{part}" for part in self._part_bytes]
@@ -79,3 +93,7 @@ class MergedTable:
             or 4 * sum(waiting) >= base
             or len(waiting) >= MAX_WAITING_PARTS
         )
+
+
+def _record_name(batch: int) -> str:
+    return f"_merged/{batch:010d}.json"

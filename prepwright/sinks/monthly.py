@@ -1,30 +1,60 @@
-"""Catching a merged table up with the calendar months that it does not hold yet."""
-
-from datetime import date
+"""Catching a merged table up, month by month, with the rows that it has not taken in yet."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright import report
+from prepwright.operators.joins import broadcast_if_small
 from prepwright.sinks.merged import MergedTable, Step
-from prepwright.workspace import stored
+from prepwright.workspace import release, stored
 
 
-def merge_new_months(
-    rows: DataFrame, time_column: str, folder: str, summarise: Step, combine: Step
+def merge_by_month(
+    rows: DataFrame, row_id: str, time_column: str, folder: str, summarise: Step, combine: Step
 ) -> DataFrame:
-    """Merge each unmerged month of ``rows`` as one batch, oldest first, and return the table.
+    """Merge the new rows of each calendar month as one batch, oldest first, and return the table.
 
     ``summarise`` reduces rows with a ``month`` column to the table's rows, month by month;
-    ``combine`` is the table's. However many months are new, the input is scanned once.
+    ``combine`` is the table's. Each integer id counts once in its month. So a month may arrive in
+    any number of files and loads, which may overlap or be repeated.
+
+    The ids taken are a bitmap, 64 to a row, that lies in the same parts as the table and is thus
+    committed with it. Those rows are the ones with a ``_word``.
     """
-    spark, time = rows.sparkSession, F.col(time_column)
-    rows = rows.filter(time.isNotNull()).withColumn("month", F.trunc(time, "month"))
-    table = MergedTable(spark, folder, summarise(rows).schema, combine)
-    merged = [date.fromisoformat(batch) for batch in table.merged_batches]
-    batches = stored(summarise(rows.filter(~F.col("month").isin(merged))), split_by="month")
-    months = sorted(month for (month,) in batches.select("month").distinct().collect())
-    for month in months:
-        table.merge(batches.filter(F.col("month") == month), month.isoformat())
-    report.figure("Months merged", [month.isoformat() for month in months])
-    return table.read()
+    month = F.trunc(time_column, "month")
+    refusal = F.raise_error(f"Every row needs its {row_id} and its {time_column} to be merged.")
+    month = F.when(month.isNotNull() & F.col(row_id).isNotNull(), month).otherwise(refusal)
+    bit = F.expr(f"shiftleft(1L, int(`{row_id}` & 63))")
+    rows = rows.withColumns({"month": month, "_word": F.shiftright(row_id, 6), "_bits": bit})
+
+    def figures(both: DataFrame) -> DataFrame:
+        return both.filter("_word IS NULL").drop("_word", "_bits")
+
+    def ids(both: DataFrame) -> DataFrame:
+        words = both.filter("_word IS NOT NULL").groupBy("month", "_word")
+        return words.agg(F.bit_or("_bits").alias("_bits"))
+
+    def summarise_both(new: DataFrame) -> DataFrame:
+        return summarise(new).unionByName(ids(new), allowMissingColumns=True)
+
+    def combine_both(both: DataFrame) -> DataFrame:
+        return combine(figures(both)).unionByName(ids(both), allowMissingColumns=True)
+
+    table = MergedTable(rows.sparkSession, folder, summarise_both(rows).schema, combine_both)
+    words = rows.groupBy("month", "_word")
+    words = words.agg((F.count("*") > F.bit_count(F.bit_or("_bits"))).alias("repeats"))
+    has_repeats = dict(words.groupBy("month").agg(F.bool_or("repeats")).collect())
+    if any(has_repeats.values()):
+        rows = rows.dropDuplicates(["month", row_id])
+    if table.last_batch >= 0:
+        taken = ids(table.read()).filter(F.col("month").isin(list(has_repeats)))
+        taken = broadcast_if_small(taken.withColumnRenamed("_bits", "_taken"))
+        rows = rows.join(taken, ["month", "_word"], "left").filter("_bits & ifnull(_taken, 0) = 0")
+
+    batches = stored(summarise_both(rows), split_by="month")
+    months = sorted(day for (day,) in batches.select("month").distinct().collect())
+    for day in months:
+        table.merge(batches.filter(F.col("month") == day), table.last_batch + 1, day.isoformat())
+    release(batches)
+    report.figure("Months merged", [day.isoformat() for day in months])
+    return figures(table.read())

@@ -24,7 +24,7 @@ class Warehouse(ABC):
         """Add rows to an existing table, matching columns by name, and return the table."""
 
     @abstractmethod
-    def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+    def sample(self, name: str, *order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
         """The table's first rows by a key, so that the same rows are shown every time."""
 
     def create_empty(self, name: str, like: DataFrame) -> None:
@@ -55,11 +55,11 @@ class Catalog(Warehouse):
         return self.spark.table(name)
 
     def append(self, name: str, frame: DataFrame) -> DataFrame:
-        frame.select(*self.spark.table(name).columns).write.insertInto(name)
+        frame.to(self.spark.table(name).schema).write.insertInto(name)
         return self.spark.table(name)
 
-    def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-        return self.spark.table(name).orderBy(order_by).limit(rows)
+    def sample(self, name: str, *order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+        return self.spark.table(name).orderBy(*order_by).limit(rows)
 
 
 @dataclass(frozen=True)
@@ -78,6 +78,6 @@ class Database(Warehouse):
         frame.write.jdbc(self.url, name, "append", JDBC_WRITING)
         return self.spark.read.jdbc(self.url, name)
 
-    def sample(self, name: str, order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-        first = f"(SELECT * FROM {name} ORDER BY {order_by} LIMIT {rows}) AS first_rows"
+    def sample(self, name: str, *order_by: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+        first = f"(SELECT * FROM {name} ORDER BY {', '.join(order_by)} LIMIT {rows}) AS first_rows"
         return self.spark.read.jdbc(self.url, first)

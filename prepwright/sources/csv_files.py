@@ -33,19 +33,26 @@ def read_exported_csv(spark: SparkSession, folder: str, schema: StructType) -> D
 
 def read_csv_inferred(spark: SparkSession, pattern: str) -> DataFrame:
     """Read files of unknown layout. Finding the types costs an extra scan of all of them."""
-    return spark.read.options(**DIALECT).csv(pattern, inferSchema=True)
+    options = {**DIALECT, "multiLine": has_quoted_line_breaks(spark, pattern)}
+    return spark.read.options(**options).csv(pattern, inferSchema=True)
+
+
+def has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
+    """Whether any line leaves a quote open. Files are split for this scan, and nothing is parsed."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not spark.read.text(pattern).filter(quotes % 2 == 1).isEmpty()
 
 
 def read_csv(
-    spark: SparkSession, pattern: str, types: Mapping[str, str], *, strict: bool, multiline: bool
+    spark: SparkSession, pattern: str, types: Mapping[str, str], *, strict: bool
 ) -> DataFrame:
-    """Read files from another system, keeping the columns named in ``types``, in those types.
+    """Read files from another system: the columns named in ``types`` in those, all others as text.
 
     Header names match in any case and order, but all files must have the same header. A cell that
     does not fit its type stops a ``strict`` read and is null otherwise. Large files are split
-    between tasks unless ``multiline`` says that cells may hold line breaks.
+    between tasks, unless cells hold line breaks.
     """
-    options = {**READ_DIALECT, "multiLine": multiline}
+    options = {**READ_DIALECT, "multiLine": has_quoted_line_breaks(spark, pattern)}
     cells = spark.read.options(**options).csv(pattern, enforceSchema=False)
     return with_types(cells, types, strict)
 
@@ -62,4 +69,4 @@ def with_types(cells: DataFrame, types: Mapping[str, str], strict: bool) -> Data
         return text.cast(data_type) if strict else text.try_cast(data_type)
 
     known = [name for name in map(str.lower, cells.columns) if name in types]
-    return cells.select(*[convert(F.col(name), types[name]).alias(name) for name in known])
+    return cells.withColumns({name: convert(F.col(name), types[name]) for name in known})

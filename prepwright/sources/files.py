@@ -32,6 +32,25 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(storage.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths of the files and folders that a path or file pattern names."""
+    storage, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in storage.globStatus(location) or []]
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder unless it exists, and return its full path."""
+    storage, location = _locate(spark, folder)
+    storage.mkdirs(location)
+    return full_path(spark, folder)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that the caller has itself named and created in this run."""
+    storage, location = _locate(spark, path)
+    storage.delete(location, True)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
     storage, location = _locate(spark, path)

@@ -3,7 +3,7 @@
 *Objects* are rows of ``file_id``, ``path``, ``modified_at`` and the bytes in ``content``.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.functions.file_text import csv_rows
@@ -25,16 +25,21 @@ def without_folder_markers(objects: DataFrame) -> DataFrame:
     return objects.filter(~F.col("path").endswith("/"))
 
 
-def list_files(objects: DataFrame, prefix: str) -> DataFrame:
+def with_sizes(objects: DataFrame) -> DataFrame:
+    """The objects as a listing: with ``n_bytes`` in place of their content."""
+    return objects.withColumn("n_bytes", F.octet_length("content").cast("bigint")).drop("content")
+
+
+def list_files(listing: DataFrame, prefix: str) -> DataFrame:
     """The files under ``prefix`` at any depth, with the parts of their relative paths."""
     relative = F.substr("path", F.lit(len(prefix) + 1))
-    return without_folder_markers(objects.filter(F.col("path").startswith(prefix))).select(
+    return without_folder_markers(listing.filter(F.col("path").startswith(prefix))).select(
         "file_id",
         relative.alias("relative_path"),
         folder_name(relative).alias("folder"),
         file_name(relative).alias("file_name"),
         extension(relative).alias("extension"),
-        F.octet_length("content").cast("bigint").alias("n_bytes"),
+        "n_bytes",
         "modified_at",
     )
 
@@ -76,20 +81,24 @@ def preview_csv(objects: DataFrame, records: int = 5) -> DataFrame:
     return first.select("file_id", "record_no", "header", "cells")
 
 
-def infer_csv_types(objects: DataFrame) -> DataFrame:
-    """The narrowest type that holds all values of each column of each CSV file."""
-    cell, written = F.col("cell"), F.get("cells", F.col("index"))
+def narrowest_type(cell: Column) -> Column:
+    """An aggregate: the first of ``WIDENING_TYPES`` that holds all non-empty cells, if any."""
     width = (
         F.when(plain_integer(cell, "bigint").isNotNull(), 0)
         .when(cell.rlike(PLAIN_DECIMAL), 1)
-        .when(cell.isNotNull(), 2)
+        .when(cell != "", 2)
     )
-    widest = F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), F.max(width)), F.lit("string"))
+    return F.coalesce(F.get(F.lit(list(WIDENING_TYPES)), F.max(width)), F.lit("string"))
+
+
+def infer_csv_types(objects: DataFrame) -> DataFrame:
+    """The narrowest type that holds all values of each column of each CSV file."""
+    cell, written = F.col("cell"), F.get("cells", F.col("index"))
     return (
         _csv_records(objects)
         .select("*", F.posexplode_outer("header").alias("index", "column_name"))
         .filter(F.col("index").isNotNull())
         .withColumn("cell", F.when((F.col("record_no") > 0) & (written != ""), written))
         .groupBy("file_id", (F.col("index") + 1).alias("column_no"), "column_name")
-        .agg(widest.alias("inferred_type"), F.count(cell).alias("n_values"))
+        .agg(narrowest_type(cell).alias("inferred_type"), F.count(cell).alias("n_values"))
     )

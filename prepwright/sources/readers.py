@@ -4,7 +4,7 @@ A path that ends in ``.parquet`` is a table with the data set's declared schema.
 folder or pattern names raw files, as they come from the system that produced them.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -13,12 +13,12 @@ from prepwright.operators.ranking import number_all
 from prepwright.sources.csv_files import read_csv
 from prepwright.sources.datasets import Dataset
 from prepwright.sources.files import require_input
+from prepwright.sources.folders import list_folder, with_content
+from prepwright.sources.objects import with_sizes
 from prepwright.workspace import stored
 
 Reader = DataFrameReader | DataStreamReader
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def is_table(path: str) -> bool:
     """Whether ``path`` names a Parquet table rather than raw files."""
@@ -37,17 +37,26 @@ def read_rows(
     dataset: Dataset,
     *,
     strict: bool = True,
-    multiline: bool = False,
+    needs_id: bool = False,
+    keep_others: bool = False,
 ) -> DataFrame:
-    """A table, or CSV files with a header row; see ``read_csv`` for the options.
+    """A table, or CSV files with a header row; see ``read_csv`` for ``strict``.
 
-    Files without the id column get ids that count the rows in file order, and an absent
-    ``file_id`` is a hash of the path. Any other absent column is null, with a warning.
+    Files without the id column get ids that count the rows in file order, or are refused if the
+    job ``needs_id`` to know rows again. An absent ``file_id`` is a hash of the path. Any other
+    absent column is null, with a warning. Undeclared columns are kept for ``keep_others``; a CSV
+    file's are otherwise left out with a warning.
     """
     if is_table(path):
-        return read_table(spark, path, dataset)
+        declared = read_table(spark, path, dataset)
+        return spark.read.parquet(path) if keep_others else declared
     require_input(spark, path)
-    rows = read_csv(spark, path, dataset.types, strict=strict, multiline=multiline)
+    rows = read_csv(spark, path, dataset.types, strict=strict)
+    if needs_id and dataset.row_id not in rows.columns:
+        raise ValueError(f"{path} needs the column {dataset.row_id}, which tells new rows from old.")
+    if not keep_others and (others := [name for name in rows.columns if name not in dataset.types]):
+        report.warning(f"Columns of {path} that are not used", others)
+        rows = rows.drop(*others)
     if "file_id" in dataset.types and "file_id" not in rows.columns:
         rows = rows.withColumn("file_id", F.xxhash64("_metadata.file_path"))
     if dataset.row_id not in rows.columns:
@@ -59,7 +68,7 @@ def read_rows(
     if absent:
         report.warning(f"Columns absent from {path}", list(absent))
     rows = rows.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
-    return rows.select(*dataset.types)
+    return rows if keep_others else rows.select(*dataset.types)
 
 
 def load_rows(spark: SparkSession, path: str, dataset: Dataset, **options: bool) -> DataFrame:
@@ -76,12 +85,22 @@ def read_lines(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     return file_lines(spark.read, path)
 
 
-def read_objects(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """A table of stored objects, or the files below a folder in the same form."""
+def read_listing(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
+    """Ids, paths, times and ``n_bytes`` of a table's objects, or of all files below a folder."""
     if is_table(path):
-        return read_table(spark, path, dataset)
+        return with_sizes(read_table(spark, path, dataset))
     require_input(spark, path)
-    return file_objects(spark.read, path)
+    return list_folder(spark, path)
+
+
+def read_objects(spark: SparkSession, path: str, dataset: Dataset, wanted: Column) -> DataFrame:
+    """A table's objects, or the files below a folder in the same form, shared among the cores.
+
+    Only those whose path meets ``wanted`` are read.
+    """
+    if is_table(path):
+        return spread(read_table(spark, path, dataset)).filter(wanted)
+    return with_content(read_listing(spark, path, dataset).filter(wanted))
 
 
 def file_lines(reader: Reader, pattern: str) -> DataFrame:
@@ -89,17 +108,6 @@ def file_lines(reader: Reader, pattern: str) -> DataFrame:
     return reader.text(pattern).toDF("line")
 
 
-def file_objects(reader: Reader, folder: str) -> DataFrame:
-    """One row per file at any depth, with its bytes. Spark leaves out empty and hidden files."""
-    files = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return files.load(folder, recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("file_id"),
-        "path",
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        "content",
-    )
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Share a scan of few files among all cores before costly work on each row.
 

@@ -1,18 +1,20 @@
 """The records of CSV, JSON-lines and XML objects, aligned by name to one declared schema.
 
-All formats are read in one scan and without a shuffle.
+All formats are read in one scan and without a shuffle. JSON lines never leave the JVM.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prepwright.functions import json_text
 from prepwright.functions.file_text import file_records
 from prepwright.functions.numbers import plain_decimal, plain_integer
 from prepwright.functions.text import decode_utf8, extension
 
 FORMATS = ("csv", "json", "xml")
+MANIFEST = "file_id bigint, path string, status string, n_records bigint, n_bad_lines bigint"
 
 _CONVERSIONS = {
     "string": lambda cell: F.nullif(cell, F.lit("")),
@@ -21,49 +23,62 @@ _CONVERSIONS = {
 }
 
 
-def of_formats(objects: DataFrame, formats: Sequence[str]) -> DataFrame:
-    """The objects whose path ends in one of ``formats``; case matters."""
-    return objects.filter(extension(F.col("path")).isin(*formats))
+def has_format(formats: Sequence[str]) -> Column:
+    """Whether an object's path ends in one of ``formats``; case matters."""
+    return extension(F.col("path")).isin(*formats)
 
 
-def parse_objects(objects: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def parse_objects(
+    objects: DataFrame, fields: Mapping[str, str], formats: Sequence[str] = FORMATS
+) -> DataFrame:
     """At least one row per object, with ``file_id``, ``path``, ``source_format`` and ``outcome``:
 
     * "record": the ``fields`` hold its values, and ``place`` its record or JSON line number. A
       value that is absent, empty or not of the field's type is null.
     * "bad_line": a JSON line that is no object, with its ``place``, ``text`` and ``reason``.
     * "bad_file": a file that is not UTF-8 or not well-formed XML, with the ``reason``.
-    * "nothing": a file without records, or of another format.
+    * "nothing": a blank line, or a file without records, or of none of the ``formats``.
     """
-    kind, ending, record = F.col("source_format"), extension(F.col("path")), F.col("record")
-    text = F.when(kind.isNotNull(), decode_utf8(F.col("content")))
-    fault = F.when(kind.isNotNull() & text.isNull(), "not UTF-8").otherwise(F.col("file.fault"))
-    is_bad_line = record["bad_line"].isNotNull()
+    kind, text, record = F.col("source_format"), F.col("text"), F.col("record")
+    ending = F.when(has_format(formats), extension(F.col("path")))
+    files = objects.withColumn("source_format", ending)
+    files = files.withColumn("text", F.when(kind.isNotNull(), decode_utf8(F.col("content"))))
+
+    # Until it is parsed, a JSON line is a record with one value.
+    records = F.when(kind == "json", F.transform(F.split(text, "\n"), lambda line: F.array(line)))
+    fault = F.when(kind.isNotNull() & text.isNull(), "not UTF-8")
+    if set(formats) != {"json"}:
+        files = files.withColumn("file", file_records(kind, text, list(fields)))
+        records = records.otherwise(F.col("file.records"))
+        fault = fault.otherwise(F.col("file.fault"))
+    rows = files.withColumn("fault", fault).select(
+        "file_id", "path", kind, "fault", F.posexplode_outer(records).alias("index", "record")
+    )
+    line, parsed = F.when(kind == "json", record[0]), F.col("parsed")
+    rows = rows.withColumn("parsed", json_text.parse_line(line))
+
+    texts = F.when(kind == "json", json_text.field_texts(parsed, list(fields))).otherwise(record)
     outcome = (
         F.when(F.col("fault").isNotNull(), "bad_file")
-        .when(record.isNull(), "nothing")
-        .when(is_bad_line, "bad_line")
-        .otherwise("record")
+        .when(F.col("texts").isNotNull(), "record")
+        .when(line.rlike(r"\P{IsWhite_Space}"), "bad_line")
+        .otherwise("nothing")
     )
+    rows = rows.withColumn("texts", texts).withColumn("outcome", outcome)
+    is_bad_line = F.col("outcome") == "bad_line"
     values = [
-        _CONVERSIONS[data_type](F.get(record["values"], place)).alias(name)
+        _CONVERSIONS[data_type](F.get("texts", place)).alias(name)
         for place, (name, data_type) in enumerate(fields.items())
     ]
-    return (
-        objects.withColumn("source_format", F.when(ending.isin(*FORMATS), ending))
-        .withColumn("file", file_records(kind, text, list(fields)))
-        .withColumn("fault", fault)
-        .withColumn("record", F.explode_outer("file.records"))
-        .select(
-            "file_id",
-            "path",
-            "source_format",
-            outcome.alias("outcome"),
-            record["place"].alias("place"),
-            F.when(is_bad_line, "not one JSON object").otherwise(F.col("fault")).alias("reason"),
-            record["bad_line"].alias("text"),
-            *values,
-        )
+    return rows.select(
+        "file_id",
+        "path",
+        "source_format",
+        "outcome",
+        (F.col("index") + 1).alias("place"),
+        F.when(is_bad_line, "not one JSON object").otherwise(F.col("fault")).alias("reason"),
+        F.when(is_bad_line, line).alias("text"),
+        *values,
     )
 
 

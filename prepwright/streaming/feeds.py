@@ -1,15 +1,20 @@
 """Arriving files as a stream."""
 
+import math
 import posixpath
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from prepwright.sources import files
 from prepwright.sources.csv_files import READ_DIALECT, with_types
 from prepwright.sources.datasets import Dataset
-from prepwright.sources.readers import file_lines, file_objects, is_table
+from prepwright.sources.folders import LISTING, list_folder, with_content
+from prepwright.sources.readers import file_lines, is_table, spread
+from prepwright.workspace import freeing_working_files, stored
 
 ANY_AGE = "36500d"
 
@@ -41,22 +46,62 @@ class Feed:
             return self.rows(spark, dataset)
         return file_lines(self._reader(spark), self._pattern(spark))
 
-    def objects(self, spark: SparkSession, dataset: Dataset) -> DataFrame:
-        """A table of stored objects, or the files below a folder in the same form."""
+    def take_objects(
+        self,
+        spark: SparkSession,
+        dataset: Dataset,
+        load: Callable[[DataFrame, int], None],
+        folder: str,
+    ) -> None:
+        """Stream a table's objects, or the files below a folder, to ``load`` in numbered batches.
+
+        Spark's file stream would pass over empty and hidden files. So a folder's new files are
+        noted in ``folder/arrivals``, and the stream reads those notes.
+        """
         if is_table(self.path):
-            return self.rows(spark, dataset)
-        return file_objects(self._reader(spark), self._pattern(spark))
+            stream = self.rows(spark, dataset).writeStream
+            writer = stream.foreachBatch(lambda objects, n: load(spread(objects), n))
+            return self.run(spark, writer, folder)
+
+        files.require_apart(spark, folder, self.path)
+        reader = self._reader(spark).option("maxFilesPerTrigger", 1).schema(LISTING)
+        arrivals = files.make_folder(spark, f"{folder}/arrivals")
+        stream = reader.parquet(arrivals).writeStream
+        writer = stream.foreachBatch(lambda listing, n: load(with_content(listing), n))
+        return self.run(spark, writer, folder, lambda: self._note_arrivals(spark, arrivals))
+
+    def run(
+        self,
+        spark: SparkSession,
+        writer: DataStreamWriter,
+        folder: str,
+        look: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Run a stream that reads this feed, keeping its progress in ``folder``.
 
-    def run(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-        """Run a stream that reads this feed, keeping its progress in ``folder``."""
+        ``look`` is called before the start and then once in every interval.
+        """
         files.require_apart(spark, folder, self.path)
+        look()
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_progress")
         try:
+            if self.every:
+                later = F.timestamp_seconds(F.lit(0)) + F.lit(self.every).cast("interval")
+                (seconds,) = spark.range(1).select(F.unix_seconds(later)).first()
+                while not query.awaitTermination(max(1, seconds)):
+                    look()
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _note_arrivals(self, spark: SparkSession, arrivals: str) -> None:
+        with freeing_working_files(spark):
+            noted = spark.read.schema(LISTING).parquet(arrivals)
+            new = stored(list_folder(spark, self.path).join(noted, "path", "left_anti"))
+            if batches := math.ceil(new.count() / self.files_per_batch):
+                new.repartition(batches).write.parquet(arrivals, mode="append")
+
     def _reader(self, spark: SparkSession) -> DataStreamReader:
         files.require_input(spark, self.path)
         # By default, Spark skips a new file whose time is a week before that of the newest one.

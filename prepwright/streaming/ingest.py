@@ -15,8 +15,7 @@ from prepwright.sinks.exports import export_parquet
 from prepwright.sources.datasets import CAR_FILES, CAR_LISTINGS, CENSUS_LINES
 from prepwright.sources.files import exists
 from prepwright.sources.objects import without_folder_markers
-from prepwright.sources.readers import spread
-from prepwright.sources.records import manifest, parse_objects
+from prepwright.sources.records import MANIFEST, manifest, parse_objects
 from prepwright.streaming.feeds import Feed
 from prepwright.streaming.outputs import append_rows, merge_rows
 
@@ -45,11 +44,9 @@ def ingest_car_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
     batch that is replayed after a stop replaces its own partitions, so nothing is doubled.
     """
 
-    def parse(objects: DataFrame) -> DataFrame:
-        return parse_objects(without_folder_markers(objects), listings.CAR_FIELDS)
-
     def load(objects: DataFrame, number: int) -> None:
-        found = Extraction(parse(spread(objects)).persist())
+        parsed = parse_objects(without_folder_markers(objects), listings.CAR_FIELDS)
+        found = Extraction(parsed.persist())
         tables = {
             "raw_cars": found.records,
             "set_aside": found.set_aside,
@@ -65,10 +62,9 @@ def ingest_car_files(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:
         finally:
             found.outcomes.unpersist()
 
-    arriving = feed.objects(spark, CAR_FILES)
-    feed.run(spark, arriving.writeStream.foreachBatch(load), folder)
+    feed.take_objects(spark, CAR_FILES, load, folder)
     written = [path for path in [f"{folder}/manifest"] if exists(spark, path)]
-    return spark.read.schema(manifest(parse(arriving)).schema).parquet(*written).drop("batch")
+    return spark.read.schema(MANIFEST).parquet(*written).drop("batch")
 
 
 def keep_earliest_listings(spark: SparkSession, feed: Feed, folder: str) -> DataFrame:

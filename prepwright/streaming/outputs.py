@@ -30,7 +30,7 @@ def merge_rows(
     table = MergedTable(spark, f"{folder}/table", summarise(stream).schema, combine)
 
     def merge(batch: DataFrame, number: int) -> None:
-        if str(number) in table.merged_batches:
+        if number <= table.last_batch:
             # A replayed batch must still run, or a stateful step before it would miss its rows.
             batch.write.format("noop").mode("append").save()
         table.merge(summarise(batch), number)

@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prepwright.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Only folders that this process has named itself, and noted here, are ever removed.
@@ -60,7 +62,7 @@ def stored(frame: DataFrame, split_by: str | None = None) -> DataFrame:
 def release(copy: DataFrame) -> None:
     """Free the files behind a result of ``stored``. Any other DataFrame is left alone."""
     if folder := _folder_of.pop(copy, None):
-        _remove(copy.sparkSession, folder)
+        files.remove_own(copy.sparkSession, folder)
 
 
 @contextmanager
@@ -75,9 +77,4 @@ def freeing_working_files(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         for folder in _open_jobs.pop():
-            _remove(spark, folder)
-
-
-def _remove(spark: SparkSession, folder: str) -> None:
-    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+            files.remove_own(spark, folder)

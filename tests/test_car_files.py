@@ -1,12 +1,17 @@
 """The landing files, compared with reading them one at a time."""
 
+import hashlib
+import re
+from datetime import datetime
 from decimal import ROUND_HALF_EVEN, Decimal
 
-from prepwright.plans.cars import etl, queries
+from prepwright.plans.cars import etl, landing, queries
+from prepwright.plans.cars.listings import CAR_FIELDS
 from prepwright.sources.datasets import CAR_FILES
+from prepwright.sources.records import parse_objects
 from prepwright.streaming.queries import stream_car_files_ingest
 from tests import plain_readers
-from tests.helpers import add_rows, assert_same_rows, rows_of, table_rows
+from tests.helpers import add_rows, assert_same_rows, plan_of, rows_of, table_rows
 
 
 def _numbered(data_dir, ending):
@@ -34,6 +39,17 @@ def test_json_lines(spark, data_dir):
     assert_same_rows(queries.car_json_lines_read(spark, data_dir), expected)
 
 
+def test_json_lines_are_parsed_strictly_and_without_python(spark, tmp_path):
+    long = "1" * 50 + ".5"
+    lines = ['{1:2}', '{"price":NaN}', '{"a":"\t"}', '{}]', '{"price":1 2}', '{"a":"x', "{}//"]
+    lines += [f' {{"price":{long},"fuel":"\\\\","x":"{"a\\n" * 50_000}"}}', '{"price":0.0000001}']
+    add_rows(tmp_path, CAR_FILES, [{"path": "a.json", "content": "\n".join(lines).encode()}])
+    parsed = parse_objects(CAR_FILES.table(spark, str(tmp_path)), CAR_FIELDS, ["json"])
+    assert not re.search("Python|Arrow", plan_of(parsed))
+    expected = [*[("bad_line", None)] * 7, ("record", float(long)), ("record", 1e-7)]
+    assert parsed.select("outcome", "price").collect() == expected
+
+
 def test_unreadable_files_and_lines_are_set_aside_with_a_reason(spark, data_dir):
     lines = {i: text.split("\n") for i, text in plain_readers.texts(data_dir, "json") if text}
     expected = [
@@ -93,13 +109,67 @@ def test_preview(spark, data_dir):
     assert_same_rows(queries.csv_object_preview(spark, data_dir), expected)
 
 
-def test_type_inference(spark, data_dir):
-    def narrowest(cells):
-        if cells and all(plain_readers.integer(cell, 64) is not None for cell in cells):
-            return "bigint"
-        numbers = cells and all(plain_readers.decimal(cell) is not None for cell in cells)
-        return "double" if numbers else "string"
+def narrowest(cells):
+    if cells and all(plain_readers.integer(cell, 64) is not None for cell in cells):
+        return "bigint"
+    numbers = cells and all(plain_readers.decimal(cell) is not None for cell in cells)
+    return "double" if numbers else "string"
+
+
+def test_all_csv_files_form_one_table_of_inferred_types(spark, data_dir, reported):
+    texts = dict(plain_readers.texts(data_dir, "csv"))
+    tables = {file_id: plain_readers.csv_table(text) for file_id, text in texts.items()}
+    records = {
+        (file_id, number): dict(reversed(list(zip(header, cells))))
+        for file_id, (header, rows) in tables.items()
+        for number, cells in enumerate(rows, 1)
+    }
+    expected, readers = [], {"bigint": int, "double": float, "string": str}
+    for name in {name for header, _ in tables.values() for name in header}:
+        kind = narrowest([record[name] for record in records.values() if record.get(name)])
+        for (file_id, number), record in records.items():
+            value = readers[kind](record[name]) if record.get(name) else None
+            cell = {"file_id": file_id, "record_no": number, "column_name": name}
+            values = {f"{slot}_value": value if slot == kind else None for slot in readers}
+            expected.append({**cell, "column_type": kind, **values})
+    assert_same_rows(queries.csv_inferred_table_load(spark, data_dir), expected)
+    undecodable = {row["file_id"] for row in reported()["Files that are not UTF-8"]}
+    assert undecodable == {file_id for file_id, text in texts.items() if text is None}
+
+
+def test_the_mirror_holds_the_bytes_of_the_latest_objects(spark, data_dir):
+    objects = sorted(table_rows(data_dir, CAR_FILES), key=lambda o: (o["modified_at"], o["file_id"]))
+    expected = [
+        {
+            "relative_path": path.removeprefix(queries.LANDING_PREFIX),
+            "n_bytes": len(content),
+            "sha256": hashlib.sha256(content).hexdigest(),
+        }
+        for path, content in {o["path"]: o["content"] for o in objects}.items()
+        if path.startswith(queries.LANDING_PREFIX) and not path.endswith("/")
+    ]
+    assert_same_rows(queries.landing_folder_mirror(spark, data_dir), expected)
 
+
+def test_odd_names_are_mirrored_and_unsafe_ones_skipped(spark, tmp_path, reported):
+    copied = ["_a/.b", ".c.crc", "%41 +#?*[:", "e\u0301/é.gz", "both/x", "back\\slash"]
+    skipped = ["../out", "a//b", "/root", "a/./b", "both", "nul\0", "n" * 256]
+    rows = [
+        {"file_id": n, "path": f"in/{path}", "modified_at": datetime(2025, 2, 1), "content": b"new"}
+        for n, path in enumerate(copied + skipped)
+    ]
+    rows.append(rows[0] | {"file_id": 99, "modified_at": datetime(2025, 1, 1), "content": b"old"})
+    source, folder = add_rows(tmp_path, CAR_FILES, rows), tmp_path / "a mirror"
+    for _ in range(2):
+        listing = rows_of(landing.mirror_prefix(spark, source, "in/", str(folder)))
+        assert sorted(row["path"] for row in listing) == sorted(f"file:{folder}/{p}" for p in copied)
+        assert {(folder / path).read_bytes() for path in copied} == {b"new"}
+        (folder / copied[0]).write_text("changed in between")
+    assert sorted(row["relative_path"] for row in reported()["Skipped paths"]) == sorted(skipped)
+    assert not (tmp_path / "out").exists()
+
+
+def test_type_inference(spark, data_dir):
     expected = []
     for file_id, text in plain_readers.texts(data_dir, "csv"):
         header, records = plain_readers.csv_table(text)

@@ -11,8 +11,8 @@ from prepwright import cli
 from prepwright.plans.census.sql import ENRICHED_LINES
 from prepwright.plans.credit import sql as credit_sql
 from prepwright.plans.heart.sql import CLEANED_EXAMS
-from prepwright.sources import datasets
-from tests.helpers import assert_same_rows, run_sql, table_rows
+from prepwright.sources import datasets, readers
+from tests.helpers import add_rows, assert_same_rows, run_sql, table_rows
 
 pytestmark = pytest.mark.usefixtures("same_session")
 
@@ -64,6 +64,44 @@ def test_cells_are_read_as_meant_or_refused(spark, tmp_path):
         run("credit-load", write_files(source, {"a.csv": "target\n1.5\n"}))
 
 
+def test_the_initial_table_keeps_every_column_and_line_break(spark, tmp_path):
+    text = 'application_id,Extra.Note,TARGET\n7,"two\nlines",1\n8, 007,0\n'
+    run("credit-load", write_files(tmp_path / "in", {"a.csv": text}))
+    loaded = spark.table("initial_data_table")
+    assert loaded.columns[:3] == ["application_id", "Extra.Note", "target"]
+    assert sorted(row[:3] for row in loaded.collect()) == [(7, "two\nlines", 1), (8, " 007", 0)]
+
+
+def test_any_csv_file_is_loaded_with_inferred_types(spark, tmp_path, reported):
+    text = 'id,a b.c,Id,,_file_id\n1,2.5,"x\ny",,9\n2,3,z\n'
+    run("csv-load", write_files(tmp_path, {"_any.csv": text}) / "_any.csv", "any_table")
+    loaded = spark.table("any_table").drop("_file_id")
+    assert dict(loaded.dtypes) == {
+        "_record_no": "int",
+        "id#1": "bigint",
+        "a b.c": "double",
+        "Id#3": "string",
+        "#4": "string",
+        "_file_id#5": "bigint",
+    }
+    assert sorted(loaded.collect()) == [(1, 1, 2.5, "x\ny", None, 9), (2, 2, 3.0, "z", None, None)]
+    assert len(reported()["Sample of any_table"]) == 2
+    with pytest.raises(SystemExit, match="Input not found"):
+        run("csv-load", tmp_path / "absent.csv", "any_table")
+
+
+def test_long_reports_are_stored_whole(spark, small_dir, tmp_path):
+    applications = table_rows(small_dir, datasets.CREDIT_APPLICATIONS)[:300]
+    rows = [row | {"name_income_type": f"kind {n}"} for n, row in enumerate(applications)]
+    run("credit-clean", add_rows(tmp_path, datasets.CREDIT_APPLICATIONS, rows))
+    counts = spark.table("final_data_table_value_counts")
+    assert counts.filter("column_name = 'name_income_type'").count() == 300
+
+    lines = "".join(f"1,a,1,a,1,status {n},a,a,a,a,1,1,1,a,low\n" for n in range(300))
+    run("census-export", write_files(tmp_path / "in", {"a.csv": lines}), tmp_path / "out")
+    assert spark.read.parquet(f"{tmp_path}/out/_reports/gain_by_status").count() == 300
+
+
 def test_tables_go_to_a_database_given_its_url(spark, small_dir, monkeypatch):
     def write(writer, url, table, mode, properties):
         calls.append((url, table, mode, writer._df.count()))
@@ -168,6 +206,33 @@ def test_cars_from_a_folder(spark, tmp_path):
     assert found == [("loaded", 2, 1), ("loaded", 1, 0), ("loaded", 2, 0), ("ignored", 0, 0)]
 
 
+def test_hidden_empty_and_namespaced_files_are_read(spark, tmp_path, monkeypatch, reported):
+    files = {
+        "_b.csv": "car_model\nb\n",
+        "_dealer/100% c.csv": "car_model\nc\n",
+        "d.xml": '<all xmlns="urn:cars"><car><car_model>d</car_model></car></all>',
+        "e.xml": "",
+    }
+    landing = write_files(tmp_path / "landing", files)
+    run("cars-etl", landing, tmp_path / "staging")
+    assert sorted(row.car_model for row in spark.table("car_data").collect()) == ["b", "c", "d"]
+    assert reported()["Files and lines set aside"] == 1
+
+    for more in ({}, {"z/.late.json": '{"car_model": "z"}'}):
+        run("stream-car-files", write_files(landing, more), tmp_path / "stream")
+    manifest = spark.read.parquet(f"{tmp_path}/stream/manifest").orderBy("path")
+    found = manifest.select("status", "n_records").collect()
+    assert found == [*[("loaded", 1)] * 3, ("rejected", 0), ("loaded", 1)]
+
+    run("landing-mirror", landing, "_dealer/", tmp_path / "copy")
+    assert [path.name for path in (tmp_path / "copy").iterdir()] == ["100% c.csv"]
+
+    monkeypatch.setattr(readers, "with_content", None)
+    run("cars-inspect", landing, "--list-only")
+    sizes = {row["extension"]: (row["n"], row["n_bytes"]) for row in reported()["Files"]}
+    assert sizes == {"csv": (2, 24), "xml": (2, len(files["d.xml"])), "json": (1, 18)}
+
+
 def test_census_export(small_dir, tmp_path, reported):
     lines = [row["line"] + "\n" for row in table_rows(small_dir, datasets.CENSUS_LINES)]
     files = {"a.csv": "".join(lines[:99]), "b.csv": "".join(lines[99:]), "c.txt": lines[0]}
@@ -207,6 +272,14 @@ def test_credit_tables(spark, small_dir, tmp_path, reported):
     assert sum(row["is_mode"] for row in reports["Value counts and modes"]) == 9
 
 
+def test_a_quoted_line_break_makes_no_further_exam(spark, small_dir, tmp_path):
+    exams = table_rows(small_dir, datasets.HEART_EXAMS)
+    exams[3]["note"] = 'said "two\nlines",\r\nthen three'
+    run("heart-clean", write_csv(tmp_path / "in" / "a.csv", exams), tmp_path / "out")
+    cleaned = spark.read.parquet(f"{tmp_path}/out/cleaned")
+    assert_same_rows(cleaned, run_sql(small_dir, CLEANED_EXAMS))
+
+
 def test_heart_exports_without_ids(spark, small_dir, tmp_path, reported):
     exams = sorted(table_rows(small_dir, datasets.HEART_EXAMS), key=lambda exam: exam["exam_id"])
     place = {exam.pop("exam_id"): i for i, exam in enumerate(exams, 1)}

@@ -1,5 +1,7 @@
 """Failed stages are retried, stopped runs resume, and a failed merge harms nothing."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from prepwright.plans.toy.sql import FEATURED_SAMPLES
 from prepwright.sinks.merged import MergedTable
 from prepwright.sinks.stages import staged_run
 from prepwright.sources.datasets import CAR_LISTINGS, CREDIT_APPLICATIONS, TOY_SAMPLES
+from prepwright.workspace import freeing_working_files, release, stored
 from tests.helpers import add_rows, assert_same_rows, rows_of, run_sql, table_rows
 
 
@@ -72,7 +75,7 @@ def test_stages_resume_after_a_stop_and_are_replaced_by_a_rerun(spark, small_dir
     assert all(file.read_text().startswith("sample_id,feature1,") for file in cleaned_files())
 
 
-@pytest.mark.parametrize(
+monthly_jobs = pytest.mark.parametrize(
     ("job", "dataset", "time", "expected"),
     [
         (merge_new_listings, CAR_LISTINGS, "received_at", MERGED_LISTINGS),
@@ -80,6 +83,9 @@ def test_stages_resume_after_a_stop_and_are_replaced_by_a_rerun(spark, small_dir
     ],
     ids=["listings", "profile"],
 )
+
+
+@monthly_jobs
 def test_each_month_is_merged_once(
     spark, awkward_dir, tmp_path, reported, job, dataset, time, expected
 ):
@@ -92,6 +98,41 @@ def test_each_month_is_merged_once(
     assert_same_rows(table, run_sql(awkward_dir, expected))
 
 
+@monthly_jobs
+def test_loads_that_split_months_or_overlap_equal_one_load(
+    spark, awkward_dir, tmp_path, reported, job, dataset, time, expected
+):
+    rows = [row for row in table_rows(awkward_dir, dataset) if row[time].month <= 2]
+    for number, load in enumerate([rows[::2], rows[1::2] + rows[:30], rows]):
+        source = add_rows(tmp_path / str(number), dataset, load)
+        table = job(spark, source, str(tmp_path / "table"))
+    assert reported()["Months merged"] == []
+    assert_same_rows(table, run_sql(tmp_path / "2", expected))
+
+
+def test_rows_that_could_not_be_known_again_are_not_merged(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("applied_at,target\n2025-01-01 10:00:00,1\n")
+    with pytest.raises(ValueError, match="needs the column application_id"):
+        update_running_profile(spark, str(tmp_path / "a.csv"), str(tmp_path / "table"))
+    timeless = add_rows(tmp_path / "in", CREDIT_APPLICATIONS, [{"application_id": 1}])
+    with pytest.raises(PySparkException, match="needs its application_id and its applied_at"):
+        update_running_profile(spark, timeless, str(tmp_path / "table"))
+
+
+def test_only_a_job_s_own_working_copies_are_freed(spark, small_dir):
+    def is_there(files):
+        return all(os.path.exists(path.removeprefix("file:")) for path in files)
+
+    given, earlier = TOY_SAMPLES.table(spark, small_dir), stored(spark.range(1))
+    with freeing_working_files(spark):
+        first, second = stored(spark.range(1)), stored(spark.range(1))
+        for frame in (first, given, earlier.select("id")):
+            release(frame)
+        assert not is_there(first.inputFiles()) and is_there(second.inputFiles())
+    assert not is_there(second.inputFiles())
+    assert is_there(given.inputFiles() + earlier.inputFiles())
+
+
 def _counts(spark, folder, **options):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
@@ -104,15 +145,15 @@ def _ones(spark, size):
 
 
 def test_a_failed_merge_leaves_the_earlier_table(spark, tmp_path):
-    _counts(spark, tmp_path).merge(_ones(spark, 2), "first")
+    _counts(spark, tmp_path).merge(_ones(spark, 2), 0)
     broken = _ones(spark, 3).withColumn("n", F.raise_error("stopped for the test").cast("bigint"))
     with pytest.raises(PySparkException):
-        _counts(spark, tmp_path).merge(broken, "second")
+        _counts(spark, tmp_path).merge(broken, 1)
 
     table = _counts(spark, tmp_path)
-    assert table.merged_batches == {"first"} and dict(table.read().collect()) == {0: 1, 1: 1}
+    assert table.last_batch == 0 and dict(table.read().collect()) == {0: 1, 1: 1}
     for _ in range(2):
-        table.merge(_ones(spark, 3), "second")
+        table.merge(_ones(spark, 3), 1)
     assert dict(table.read().collect()) == {0: 2, 1: 2, 2: 1}
 
 
@@ -122,7 +163,18 @@ def test_a_large_table_is_rewritten_only_when_enough_has_changed(spark, tmp_path
         table.merge(_ones(spark, size), batch)
         parts.append(len({path.rsplit("/", 1)[0] for path in table.read().inputFiles()}))
         assert table.read().filter("id = 0").first().n == batch + 1
-    table.merge(_ones(spark, 1), "last")
+    table.merge(_ones(spark, 1), 4)
     assert parts == [1, 2, 3, 4]
-    assert all("_last/" in path for path in table.read().inputFiles())
+    assert all("/0000000004_" in path for path in table.read().inputFiles())
     assert table.read().count() == 50_000
+
+
+def test_many_merges_leave_few_parts_and_those_of_earlier_runs(spark, tmp_path):
+    _counts(spark, tmp_path).merge(_ones(spark, 1), 0)
+    table = _counts(spark, tmp_path)
+    for batch in range(1, 51):
+        before = table.read()
+        table.merge(_ones(spark, 1), batch)
+    assert (before.first().n, _counts(spark, tmp_path).read().first().n) == (50, 51)
+    for pattern in ("0*", "_merged/0*"):
+        assert sorted(int(path.name[:10]) for path in tmp_path.glob(pattern)) == [0, 49, 50]

@@ -3,6 +3,7 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from prepwright.plans.text.sql import WORD_COUNTS
@@ -62,6 +63,21 @@ def test_no_car_file_is_loaded_twice(spark, run_with_a_crash, awkward_dir, tmp_p
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out/raw_cars").select(*cars[0]), cars)
 
 
+def test_a_running_stream_finds_files_that_land_later(spark, tmp_path):
+    def load(objects, _):
+        contents.extend(bytes(row.content) for row in objects.collect())
+        (tmp_path / "in" / "_later").touch()
+        if len(contents) == 2:
+            raise RuntimeError("stopped for the test")
+
+    contents, feed = [], Feed(str(tmp_path / "in"), every="1 second")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first").write_text("one")
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        feed.take_objects(spark, datasets.CAR_FILES, load, str(tmp_path / "out"))
+    assert contents == [b"one", b""]
+
+
 def test_fills_are_learned_once(run_with_a_crash, awkward_dir):
     job = partial(serving.fill_applications, learn_before=LEARN_FILLS_BEFORE)
     filled = run_with_a_crash(job, datasets.CREDIT_APPLICATIONS, lambda r: r["application_id"] % 2)
