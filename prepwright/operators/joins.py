@@ -30,6 +30,17 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     return F.broadcast(table) if _size_in_bytes(table) <= BROADCAST_BYTES else table
 
 
+def join_back(
+    rows: DataFrame, per_key: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to figures of their key, such that Spark can split a hot key among tasks.
+
+    It does that only if both sides are shuffled for the join itself, and an aggregate on the key
+    would not be. So the figures are computed first.
+    """
+    return rows.join(checkpoint(per_key), on, how)
+
+
 @dataclass(frozen=True)
 class GroupLookup:
     """Figures per group, ready to be joined back to the rows of the groups.

@@ -165,3 +165,16 @@ def test_copies_in_a_batch_collapse_without_a_shuffle(spark):
     fewer = with_fewer_copies(spark.range(0, 9000, 1, 3).select((F.col("id") % 2).alias("id")))
     assert to_pandas(fewer).id.tolist() == [0, 0, 0, 1, 1, 1]
     assert "Exchange" not in plan_of(fewer)
+
+
+def test_a_join_back_to_a_hot_key_is_split(spark):
+    rows = spark.range(0, 60_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "hash(id) AS v")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with session_settings(spark, settings):
+        joined = joins.join_back(rows, rows.groupBy("key").count(), "key")
+        assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)
