@@ -64,11 +64,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace ``text`` by ``token_ids`` and ``n_tokens``; a null text has no tokens.
+    """Replace ``text`` by ``token_ids``, ``n_tokens`` and the ``decoded`` text that they spell.
 
-    ``sequence`` numbers the rows, repeated ones too, in the order in which the mix stored them.
+    A null text has no tokens. ``sequence`` numbers the rows, repeated ones too, in the order in
+    which the mix stored them.
     """
-    return bpe.encode(with_stored_order(docs), load_tokenizer()).drop("text")
+    tokenizer = load_tokenizer()
+    return bpe.decode(bpe.encode(with_stored_order(docs), tokenizer).drop("text"), tokenizer)
 
 
 STAGES = [
@@ -76,7 +78,7 @@ STAGES = [
     ("line_dedup", strip_boilerplate),
     ("near_dedup", keep_one_of_each),
     ("source_mix", mix_sources),
-    ("bpe_encode", tokenize),
+    ("bpe_tokens", tokenize),
 ]
 
 
