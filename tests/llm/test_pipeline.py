@@ -65,9 +65,10 @@ def test_the_mix_repeats_small_sources_up_to_three_times(stages):
 
 
 def test_tokens_follow_the_order_of_the_mix(stages):
-    tokens = sorted(stages["bpe_encode"], key=lambda row: row["sequence"])
+    tokens = sorted(stages["bpe_tokens"], key=lambda row: row["sequence"])
     expected = load_tokenizer().encode([row["text"] for row in stages["source_mix"]])
     assert [row["token_ids"] for row in tokens] == expected.to_pylist()
+    assert [row["decoded"] for row in tokens] == load_tokenizer().decode(expected).to_pylist()
     assert [row["sequence"] for row in tokens] == list(range(len(tokens)))
 
 
