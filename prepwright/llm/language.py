@@ -116,7 +116,7 @@ def fit_languages(
             yield pa.record_batch({"language": [name], "total": [total]})
 
     labelled = for_python(docs).filter(F.col(language).isNotNull())
-    examples = labelled.select(F.col(language).cast("string"), readable(text))
+    examples = labelled.select(F.col(language).cast("string"), readable(text)).toDF("name", "text")
     partial = examples.mapInArrow(bundle, "language string, total array<bigint>")
     sums = partial.select("language", F.posexplode("total")).groupBy("language", "pos").sum("col")
     table = sums.toArrow().sort_by([("language", "ascending"), ("pos", "ascending")])

@@ -134,7 +134,7 @@ def _targets(
 
 
 def _integrated(schedules: DataFrame) -> DataFrame:
-    """The schedules with the ``areas`` under them up to each moment, and the whole as ``weight``."""
+    """The schedules with the ``areas`` under them up to each moment; the last is ``weight``."""
     given = F.col("weights").cast("array<double>")
     sound = (F.size(given) > 0) & F.forall(given, lambda w: (w >= 0) & (w < float("inf")))
     checked = schedules.groupBy("source").agg((F.count_if(sound) * F.count("*")).alias("n"))

@@ -97,8 +97,8 @@ def fit_toxicity(
     limit_batches(docs.sparkSession)
     labels = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
     chosen = _sample(labels.dropna().distinct(), max_documents_per_class, seed)
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    examples = texts.join(F.broadcast(chosen), "id").select(readable("text"), "label").distinct()
+    texts = docs.select(F.col(doc_id).alias("id"), readable(text).alias("text"))
+    examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
 
     partial = examples.mapInArrow(_count_pairs, "pair bigint, ordinary int, toxic int")
     counts = partial.groupBy("pair").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic")))
@@ -140,8 +140,8 @@ def _sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each batch of texts and labels, in how many texts of either class a pair occurs."""
     for batch in filter(len, batches):
-        by_text = [sorted_set(piece_pairs(text)) for text in batch[0].to_pylist()]
-        is_toxic = np.repeat(batch[1].to_numpy() == 1, list(map(len, by_text)))
+        by_text = [sorted_set(piece_pairs(text)) for text in batch["text"].to_pylist()]
+        is_toxic = np.repeat(batch["label"].to_numpy() == 1, list(map(len, by_text)))
         numbers, pairs = pd.factorize(np.concatenate(by_text))
         ordinary, toxic = (
             np.bincount(numbers[chosen], minlength=len(pairs)).astype(np.int32)

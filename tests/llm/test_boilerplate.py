@@ -29,7 +29,8 @@ def brute_force(rows, max_ratio, min_pages=3):
 
 
 def pages():
-    rows = [(n, "big", f"Home\r\nstory {n}\n\n  Home\nhalf {n % 2}\nfifth {n % 5}") for n in range(40)]
+    layout = "Home\r\nstory {}\n\n  Home\nhalf {}\nfifth {}"
+    rows = [(n, "big", layout.format(n, n % 2, n % 5)) for n in range(40)]
     rows += [(40 + n, "other", f"story {n}" + "\nHome" * (n < 3)) for n in range(20)]
     rows += [(60 + n, None, f"Imprint\nnote {n}\n") for n in range(4)]
     rows += [(70, "tiny", "same\nsame\nsame"), (70, "tiny", "same\nsame\nsame"), (None, None, "")]

@@ -40,7 +40,8 @@ def test_members_of_different_kin_meet_exactly_once_in_small_tiles(spark):
     pairs = (pair for tile in tiles.values() for pair in combinations(sorted(tile), 2))
     met = Counter((one, other) for (one, a), (other, b) in pairs if a + b == 0)
 
-    wanted = [p for p in combinations(kin_of, 2) if None in (k := {*map(kin_of.get, p)}) or len(k) > 1]
-    assert all(met[pair] == 1 for pair in wanted)
+    for one, other in combinations(kin_of, 2):
+        are_kin = kin_of[one] is not None and kin_of[one] == kin_of[other]
+        assert are_kin or met[one, other] == 1
     assert not any(other < 300 or one >= 400 for one, other in met)
     assert max(map(len, tiles.values())) < 70

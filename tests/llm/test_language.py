@@ -41,7 +41,8 @@ def test_the_model_does_not_depend_on_how_rows_are_stored(spark, model):
 
 def test_odd_texts(spark, model):
     long = " ".join(prose(1, 500, "aa") + prose(2, 100_000, "cc"))
-    texts = [None, "", " 12_3 ²\0\u0301", "BERUNG Einlich!", long, "漢字と仮名", "q", (3, "berung einlich")]
+    texts = [None, "", " 12_3 ²\0\u0301", "BERUNG Einlich!", long, "漢字と仮名", "q"]
+    texts.append((3, "berung einlich"))
     rows = rows_of(identify_languages(with_clashes(texts_table(spark, texts)), model))
     assert_clashes_survive(rows, "score")
     assert len(rows) == len(texts) and all(0 <= row["score"] <= 1 for row in rows)
@@ -62,7 +63,8 @@ def test_cosines_of_profiles_follow_those_of_the_trigram_counts():
     profiler = Profiler(4096, seed=1)
     for one, other in [("abc", "cba"), (" ".join(prose(1, 900)), " ".join(prose(2, 30)))]:
         a, b = weights(one), weights(other)
-        exact = sum(a[key] * b[key] for key in a) / math.hypot(*a.values()) / math.hypot(*b.values())
+        lengths = math.hypot(*a.values()) * math.hypot(*b.values())
+        exact = sum(a[key] * b[key] for key in a) / lengths
         assert profiler.profile(one) @ profiler.profile(other) == pytest.approx(exact, abs=0.05)
 
 

@@ -58,7 +58,8 @@ def test_odd_sources_meet_their_capped_targets_in_any_storage_order(spark):
     assert any(row["target"] == 3 * row["source_size"] > 0 for row in found)
     assert_clashes_survive(found, "size", "target")
     assert_mix_meets_targets(found)
-    assert_same_rows(plan(with_clashes(inline_table(spark, rows[::-1], DOCS).repartition(3))), found)
+    reordered = inline_table(spark, rows[::-1], DOCS).repartition(3)
+    assert_same_rows(plan(with_clashes(reordered)), found)
 
 
 def test_sources_are_consumed_as_the_integrals_of_their_schedules(spark, tmp_path):

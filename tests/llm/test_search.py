@@ -36,7 +36,8 @@ def searched(spark, queries, candidates, k):
 def test_results_equal_brute_force(spark, monkeypatch, block_components):
     monkeypatch.setattr(search, "BLOCK_COMPONENTS", block_components)
     vectors = (np.random.default_rng(0).standard_normal((500, 16)) / 4).tolist()
-    odd = [None, [], [0.0] * 16, [1.0, None], [math.nan], [math.inf], [0.5], [1e7] * 16, [-1e30] * 3]
+    odd = [None, [], [0.0] * 16, [1.0, None], [math.nan], [math.inf], [0.5]]
+    odd += [[1e7] * 16, [-1e30] * 3]
     odd_rows = [(1000 + n, vector, None) for n, vector in enumerate(odd)]
     tied = [(2000 - n, vectors[0], 0) for n in range(30)]
     plain = [(n, vector, 0) for n, vector in enumerate(vectors)]

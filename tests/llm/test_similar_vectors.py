@@ -40,7 +40,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, block
     cluster = turned(np.repeat(plain[:1], 150, axis=0), 0.966, draw)
     chain = [math.cos(step / 4) * plain[1] + math.sin(step / 4) * plain[2] for step in range(9)]
     close, apart = turned(plain[10:30], 0.931, draw), turned(plain[30:50], 0.929, draw)
-    vectors = np.vstack([plain, cluster, chain, close, apart, 5 * plain[50:55], *[cluster[:1]] * 30])
+    scaled, copies = 5 * plain[50:55], np.repeat(cluster[:1], 30, axis=0)
+    vectors = np.vstack([plain, cluster, chain, close, apart, scaled, copies])
     ids = draw.permutation(len(vectors)).tolist()
     rows = [(n, vector, 0) for n, vector in zip(ids, vectors.tolist(), strict=True)]
     rows += [rows[60], (900, rows[0][1], 1)]
