@@ -183,7 +183,7 @@ def heart_svm_kernel_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heart_tree_models_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each exam's chance of disease under a deep forest and deep boosted trees, with their sizes."""
+    """Each exam's chance of disease under a deep forest and boosted trees, with their sizes."""
     folder = new_folder(spark, "heart")
     _, predictions = selection.grow_tree_models(spark, HEART_EXAMS.path(data_dir), folder)
     probability = F.col("score").alias("probability")

@@ -33,7 +33,7 @@ def records(title: str, content: Iterable[Mapping]) -> None:
 
 
 def table(title: str, frame: DataFrame) -> None:
-    """Report a preview or a short table. A long one is shown only in part, and the title says so."""
+    """Report a preview or a short table. A long one is shown in part, and the title says so."""
     rows = frame.take(SHOWN_ROWS + 1)
     if len(rows) > SHOWN_ROWS:
         title = f"{title} (first {SHOWN_ROWS} rows)"

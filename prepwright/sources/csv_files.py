@@ -38,7 +38,7 @@ def read_csv_inferred(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def has_quoted_line_breaks(spark: SparkSession, pattern: str) -> bool:
-    """Whether any line leaves a quote open. Files are split for this scan, and nothing is parsed."""
+    """Whether any line leaves a quote open. This scan splits the files and parses nothing."""
     quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
     return not spark.read.text(pattern).filter(quotes % 2 == 1).isEmpty()
 

@@ -36,8 +36,8 @@ class InferredCsv:
         files = stored(parsed.withColumn("header", F.get("rows", 0)))
 
         headers = files.select(F.posexplode("header").alias("place", "name"))
-        in_order = headers.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
-        names = [row.name for row in in_order.take(MAX_COLUMNS + 1)]
+        places = headers.groupBy("name").agg(F.min("place").alias("place"))
+        names = [row.name for row in places.orderBy("place", "name").take(MAX_COLUMNS + 1)]
         if len(names) > MAX_COLUMNS:
             raise ValueError(f"The files have over {MAX_COLUMNS} columns. Do all have a header?")
 

@@ -53,7 +53,7 @@ def read_rows(
     require_input(spark, path)
     rows = read_csv(spark, path, dataset.types, strict=strict)
     if needs_id and dataset.row_id not in rows.columns:
-        raise ValueError(f"{path} needs the column {dataset.row_id}, which tells new rows from old.")
+        raise ValueError(f"{path} needs the column {dataset.row_id} to tell new rows from old.")
     if not keep_others and (others := [name for name in rows.columns if name not in dataset.types]):
         report.warning(f"Columns of {path} that are not used", others)
         rows = rows.drop(*others)

@@ -4,6 +4,7 @@ import hashlib
 import re
 from datetime import datetime
 from decimal import ROUND_HALF_EVEN, Decimal
+from operator import itemgetter
 
 from prepwright.plans.cars import etl, landing, queries
 from prepwright.plans.cars.listings import CAR_FIELDS
@@ -138,7 +139,7 @@ def test_all_csv_files_form_one_table_of_inferred_types(spark, data_dir, reporte
 
 
 def test_the_mirror_holds_the_bytes_of_the_latest_objects(spark, data_dir):
-    objects = sorted(table_rows(data_dir, CAR_FILES), key=lambda o: (o["modified_at"], o["file_id"]))
+    objects = sorted(table_rows(data_dir, CAR_FILES), key=itemgetter("modified_at", "file_id"))
     expected = [
         {
             "relative_path": path.removeprefix(queries.LANDING_PREFIX),
@@ -162,7 +163,8 @@ def test_odd_names_are_mirrored_and_unsafe_ones_skipped(spark, tmp_path, reporte
     source, folder = add_rows(tmp_path, CAR_FILES, rows), tmp_path / "a mirror"
     for _ in range(2):
         listing = rows_of(landing.mirror_prefix(spark, source, "in/", str(folder)))
-        assert sorted(row["path"] for row in listing) == sorted(f"file:{folder}/{p}" for p in copied)
+        paths = sorted(row["path"] for row in listing)
+        assert paths == sorted(f"file:{folder}/{path}" for path in copied)
         assert {(folder / path).read_bytes() for path in copied} == {b"new"}
         (folder / copied[0]).write_text("changed in between")
     assert sorted(row["relative_path"] for row in reported()["Skipped paths"]) == sorted(skipped)

@@ -105,7 +105,8 @@ def test_kernels_compete_on_the_same_folds(spark, sample_dir, reported):
     means = {}
     for (c, kernel), rows in found[train].groupby(["c", "kernel"]):
         assert auc(rows.label, rows.score) >= (0.73 if c == 10 else 0.65)
-        means[kernel, c] = round((rows.label == rows.prediction).groupby(rows.fold).mean().mean(), 12)
+        accuracies = (rows.label == rows.prediction).groupby(rows.fold).mean()
+        means[kernel, c] = round(accuracies.mean(), 12)
     assert [row["mean"] for row in reported()["Cross-validated accuracy"]] == list(means.values())
     kernel, c = max(means, key=means.get)
     assert (found.chosen == ((found.kernel == kernel) & (found.c == c))).all()
