@@ -73,7 +73,7 @@ def _is_settled(pointers: DataFrame) -> bool:
 
 def _hook_and_jump(pointers: DataFrame) -> DataFrame:
     """Move each pointer's head to its parent, and hand all but an id's best one to its parent."""
-    parents = pointers.groupBy("id").agg(F.min("component_id").alias("parent"))
+    parents = checkpoint(pointers.groupBy("id").agg(F.min("component_id").alias("parent")))
     moved = pointers.join(parents, "id").join(
         parents.toDF("component_id", "beyond"), "component_id", "left"
     )

@@ -16,7 +16,7 @@ from prepwright.functions.draws import SEED
 from prepwright.llm.batches import for_python, scramble, sorted_set
 from prepwright.llm.columns import packed, unpacked
 from prepwright.llm.tiles import connect_groups
-from prepwright.operators.joins import broadcast_if_small
+from prepwright.operators.joins import broadcast_if_small, join_back
 from prepwright.workspace import checkpoint, release, stored
 
 SKETCH_BITS = 512
@@ -124,7 +124,7 @@ def find_near_duplicates(
     classes = firsts.join(components, "id", "left").select("fingerprint", component_id)
     rows = summaries.select("id", "n_shingles", "fingerprint")
     alone = rows.filter(~comparable).withColumn("component_id", F.col("id"))
-    result = rows.filter(comparable).join(classes, "fingerprint").unionByName(alone)
+    result = join_back(rows.filter(comparable), classes, "fingerprint").unionByName(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     result = stored(result.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept))
     for copy in (summaries, distinct, components):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from prepwright.llm.batches import limit_batches
 from prepwright.llm.components import LINKS, connected_components, links_to_roots, unite
+from prepwright.operators.joins import join_back
 from prepwright.workspace import checkpoint
 
 # Given rows, a test of which of them are linked; it takes two arrays of positions among the rows.
@@ -46,7 +47,7 @@ def pair_tiles(members: DataFrame, block_weight: int) -> DataFrame:
     block = F.when(in_core, mixed_blocks + F.pmod(draw, core_blocks))
     block = block.otherwise(F.pmod(draw, mixed_blocks))
     met = F.when(in_core, mixed_blocks).otherwise(mixed_blocks + core_blocks)
-    placed = members.join(layouts, "group").withColumn("block", block)
+    placed = join_back(members, layouts, "group").withColumn("block", block)
     placed = placed.withColumn("met", F.explode(F.sequence(F.lit(0), met - 1)))
     tile = F.xxhash64("group", F.least("block", "met"), F.greatest("block", "met"))
     side = F.signum(F.col("block") - F.col("met")).cast("tinyint")
@@ -94,7 +95,7 @@ def connect_groups(
 
     tiles = 2 * F.ceil(F.sum("weight") / tile_weight) - 1
     groups = members.groupBy("group").agg(F.count("*").alias("size"), tiles.alias("tiles"))
-    members = checkpoint(members.join(groups.filter("size > 1").drop("size"), "group"))
+    members = checkpoint(join_back(members, groups.filter("size > 1").drop("size"), "group"))
 
     deals = [F.pmod(F.xxhash64(F.lit(deal), "group", "id"), F.col("tiles")) for deal in (0, 1)]
     dealt = members.select("group", "id", F.explode(F.array_distinct(F.array(deals))).alias("deal"))
