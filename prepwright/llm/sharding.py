@@ -16,6 +16,8 @@ from prepwright.sources import files
 
 FEISTEL_LAYERS = 8
 MAX_ID_RANGES = 200_000
+# Shards are written once and read in every epoch, which repays a closer packing.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
 
 @dataclass(frozen=True)
@@ -95,7 +97,7 @@ def write_shards(
     placed = _assign(docs, shuffle, doc_id)
     routed = placed.repartitionById(shards * files_per_shard, file.cast("int"))
     ordered = routed.sortWithinPartitions("shard", "slot")
-    ordered.write.parquet(folder, partitionBy="shard", compression="zstd")
+    ordered.write.options(**COMPRESSION).parquet(folder, partitionBy="shard")
     files.write_json(spark, f"{folder}/_shuffle.json", asdict(shuffle))
     return spark.read.schema(placed.schema).parquet(folder)
 
