@@ -15,16 +15,21 @@ from prepwright.llm.batches import as_lists, as_matrix, limit_batches
 from prepwright.llm.columns import all_below
 from prepwright.llm.components import connected_components, unite
 from prepwright.llm.tiles import map_tiles, pair_tiles
+from prepwright.operators.joins import join_back
 from prepwright.workspace import checkpoint, stored
 
 # A code has this many filters for each vector of the largest label, so that unrelated vectors
-# seldom meet, and a vector passes this many of them on average.
+# seldom meet, and a vector passes this many of them on average. Filters that share a word are
+# passed together and add little recall, so many sparse codes with large subcodes shuffle least.
 FILTERS_PER_VECTOR = 64
-PASSED_PER_CODE = 2
-LARGEST_SUBCODE = 256
+PASSED_PER_CODE = 0.5
+LARGEST_SUBCODE = 1024
 
-TRIAL_PAIRS = 4000
-SCORES_AT_ONCE = 2**21
+# Trial pairs are drawn until this many have met, or it is clear that hardly any do.
+TRIAL_MEETINGS = 400
+MAX_TRIAL_PAIRS = 200_000
+
+ROWS_AT_ONCE = 256
 BLOCK_ROWS = 1024
 
 
@@ -120,12 +125,15 @@ class CapFilters:
         height = -NormalDist(sigma=math.sqrt(subcodes)).inv_cdf(PASSED_PER_CODE / words**subcodes)
         code = cls(1, subcodes, words, height, seed)
 
-        one, noise = np.random.default_rng(seed).standard_normal((2, TRIAL_PAIRS, subcodes, words))
-        other = cosine * one + math.sqrt(1 - cosine**2) * noise
-        passed = [set(zip(*code.list_decode(scores), strict=True)) for scores in (one, other)]
-        met = len({pair for pair, _ in passed[0] & passed[1]})
+        draws, tried, met = np.random.default_rng(seed), 0, 0
+        while met < TRIAL_MEETINGS and tried < MAX_TRIAL_PAIRS:
+            one, noise = draws.standard_normal((2, ROWS_AT_ONCE, subcodes, words), np.float32)
+            other = cosine * one + math.sqrt(1 - cosine**2) * noise
+            passed = [set(zip(*code.list_decode(scores), strict=True)) for scores in (one, other)]
+            tried += ROWS_AT_ONCE
+            met += len({pair for pair, _ in passed[0] & passed[1]})
         # Two standard errors below the estimate, to be on the safe side.
-        chance = (met - 2 * math.sqrt(met)) / TRIAL_PAIRS
+        chance = (met - 2 * math.sqrt(met)) / tried
         if chance <= 0:
             raise ValueError(f"A cosine of {cosine} is too low to be found by filters.")
         return replace(code, codes=math.ceil(math.log1p(-recall) / math.log1p(-chance)))
@@ -138,7 +146,7 @@ class CapFilters:
         """
         best = scores.max(axis=2)
         to_come = best.sum(axis=1, keepdims=True) - best.cumsum(axis=1)
-        rows = np.arange(len(scores))
+        rows = np.flatnonzero(best[:, 0] + to_come[:, 0] >= self.height)
         sums, directions = np.zeros(len(rows)), np.zeros(len(rows), np.int64)
         for subcode in range(self.subcodes):
             needed = self.height - sums - to_come[rows, subcode]
@@ -149,17 +157,18 @@ class CapFilters:
 
     def passed(self, units: np.ndarray) -> pa.ListArray:
         """For each unit vector, the numbers of all filters that it passes."""
-        shape = (units.shape[1], self.codes * self.subcodes * self.words)
-        words = np.random.default_rng(self.seed).standard_normal(shape, np.float32)
-        parts = max(1, math.ceil(len(units) * shape[1] / SCORES_AT_ONCE))
-        numbers, counts = [], []
-        for part in np.array_split(units.astype(np.float32), parts):
-            scores = (part @ words).reshape(-1, self.subcodes, self.words)
-            rows, directions = self.list_decode(scores)
-            vectors, codes = np.divmod(rows, self.codes)
-            numbers.append(directions * self.codes + codes)
-            counts.append(np.bincount(vectors, minlength=len(part)))
-        return as_lists(np.concatenate(numbers), np.concatenate(counts))
+        draws, units = np.random.default_rng(self.seed), units.astype(np.float32)
+        found = [np.empty((2, 0), np.int64)]
+        for code in range(self.codes):
+            # Drawn dimension by dimension, the words do not depend on how far a batch is padded.
+            shape = units.shape[1], self.subcodes * self.words
+            words = draws.spawn(1)[0].standard_normal(shape, np.float32)
+            for start in range(0, len(units), ROWS_AT_ONCE):
+                scores = units[start : start + ROWS_AT_ONCE] @ words
+                rows, directions = self.list_decode(scores.reshape(-1, self.subcodes, self.words))
+                found.append((start + rows, directions * self.codes + code))
+        rows, numbers = np.hstack(found)
+        return as_lists(numbers[rows.argsort()], np.bincount(rows, minlength=len(units)))
 
 
 def _unit_rows(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -182,7 +191,7 @@ def _shared_filters(distinct: DataFrame, filters: CapFilters) -> DataFrame:
     passed = distinct.withColumn("filter", F.explode(passed_filters("vector")))
     group = F.xxhash64("label", F.size("vector"), "filter").alias("group")
     members = checkpoint(passed.select("id", group))
-    shared = members.join(members.groupBy("group").count().filter("count > 1"), "group")
+    shared = join_back(members, members.groupBy("group").count().filter("count > 1"), "group")
     fullest_first = F.sort_array(F.collect_list(F.struct("count", "group")), asc=False)["group"]
     lists = checkpoint(shared.groupBy("id").agg(fullest_first.alias("groups")))
     earlier = F.slice("groups", 1, F.col("place"))
