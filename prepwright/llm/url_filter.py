@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from prepwright.llm.cascade import Cascade
 from prepwright.llm.columns import constant_array, packed, unpacked
+from prepwright.operators.joins import join_back
 from prepwright.workspace import checkpoint
 
 # The cascade is part of the plan. For this many entries it stays under 16 MB, whatever the corpus.
@@ -59,7 +60,8 @@ def judge_urls(
     else:
         places = rows.select("host", "path", F.explode("keys").alias("key"))
         hits = places.join(listed, "key", "left_semi").groupBy("host", "path")
-        rows = rows.join(hits.agg(F.collect_set("key").alias("fitting")), ["host", "path"], "left")
+        fitting = hits.agg(F.collect_set("key").alias("fitting"))
+        rows = join_back(rows, fitting, ["host", "path"], "left")
 
     rows = rows.withColumn("best", F.array_max(F.transform("fitting", _precedence)))
     return unpacked(
