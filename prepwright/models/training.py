@@ -167,14 +167,14 @@ class Family(ABC):
 
     @abstractmethod
     def grid(self) -> list[list[Params]]:
-        """The grid points, simplest first, in groups of which each needs only one fit."""
+        """The grid points, simplest first, in groups whose models can share their work."""
 
     @abstractmethod
     def fit(self, rows: TrainingRows, params: Params) -> Classifier:
         """Fit one grid point. Rows that lack a class give a model that predicts the other."""
 
     def fit_group(self, rows: TrainingRows, points: Sequence[Params]) -> list[Classifier]:
-        """The models that ``fit`` gives for one group of grid points."""
+        """A model for each grid point of one group."""
         return [self.fit(rows, params) for params in points]
 
     def parallel_fits(self, rows: TrainingRows) -> int:
