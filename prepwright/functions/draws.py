@@ -4,6 +4,8 @@
 A hash of the id gives the same draw wherever and whenever the row is processed.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def uniform(row_id: Column | str, purpose: str, seed: int = SEED) -> Column:
     return F.shiftrightunsigned(shuffle_key(row_id, purpose, seed), 11) * 2.0**-53
 
 
+def draw_limit(wanted: int, rows: float) -> float:
+    """A ``uniform`` draw below which lie fewer than ``wanted`` of ``rows`` once in 1e15 times."""
+    return (wanted + 9 * math.sqrt(wanted) + 40) / rows
+
+
 def uniform_index(row_id: Column | str, size: int, purpose: str, seed: int = SEED) -> Column:
     """A uniform integer from 0 to ``size - 1``."""
     return F.pmod(shuffle_key(row_id, purpose, seed), F.lit(size)).cast("int")

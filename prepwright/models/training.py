@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepwright import report
-from prepwright.functions.draws import uniform
+from prepwright.functions.draws import draw_limit, uniform
 from prepwright.workspace import checkpoint
 
 # The default for jobs whose models, or whose cost for each row, would otherwise grow with the data.
@@ -151,8 +151,7 @@ class TrainingRows:
                 quotas[fold, label] = own
                 in_cell = F.col("fold").eqNullSafe(fold) & (F.col("label") == label)
                 quota = F.when(in_cell, own).otherwise(quota)
-                # Fewer rows than the quota lie below this draw with a chance under 1e-15.
-                reach = F.when(in_cell, (own + 9 * math.sqrt(own) + 40) / rows).otherwise(reach)
+                reach = F.when(in_cell, draw_limit(own, rows)).otherwise(reach)
         draw = uniform("row_id", "training sample")
         place = F.row_number().over(Window.partitionBy("fold", "label").orderBy(draw, "row_id"))
         ranked = self.frame.filter(draw < reach).withColumn("_place", place)

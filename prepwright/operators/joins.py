@@ -95,9 +95,12 @@ def outer_join_fixed(rows: DataFrame, lookup: DataFrame, on: str, lookup_key: st
     """Full outer join to a lookup of a few fixed rows, keeping both key columns.
 
     Spark shuffles both sides of a full outer join, which would put the rows on as few tasks as
-    there are keys. A broadcast left join plus the unmatched lookup rows moves no row at all.
+    there are keys. A broadcast left join plus the unmatched lookup rows moves no row at all. A
+    lookup that turns out too large to broadcast is joined the usual way.
     """
     matches = F.col(on) == F.col(lookup_key)
+    if _size_in_bytes(lookup) > BROADCAST_BYTES:
+        return rows.join(lookup, matches, "full")
     used = rows.select(on).join(F.broadcast(lookup), matches, "left_semi").distinct()
     unmatched = lookup.join(F.broadcast(used), matches, "left_anti")
     return rows.join(F.broadcast(lookup), matches, "left").unionByName(

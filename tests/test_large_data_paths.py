@@ -16,7 +16,7 @@ from prepwright.plans.evaluation import queries as evaluation
 from prepwright.plans.heart import queries as heart
 from prepwright.session import session_settings
 from prepwright.sources.inline import inline_table
-from tests.helpers import assert_same_rows, auc, plan_of, run_sql, to_pandas
+from tests.helpers import assert_same_rows, auc, plan_of, rows_of, run_sql, to_pandas
 from tests.test_against_sql import STATED_IN_SQL
 
 
@@ -178,3 +178,12 @@ def test_a_join_back_to_a_hot_key_is_split(spark):
     with session_settings(spark, settings):
         joined = joins.join_back(rows, rows.groupBy("key").count(), "key")
         assert len(joined.collect()) == 60_000 and "skew=true" in plan_of(joined)
+
+
+def test_an_outer_join_is_the_same_with_a_lookup_too_large_to_broadcast(spark, monkeypatch):
+    rows, lookup = spark.range(3), spark.range(2, 5).toDF("key")
+    broadcast = rows_of(joins.outer_join_fixed(rows, lookup, "id", "key"))
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    shuffled = joins.outer_join_fixed(rows, lookup, "id", "key")
+    assert "Broadcast" not in plan_of(shuffled) and len(broadcast) == 5
+    assert_same_rows(shuffled, broadcast)
