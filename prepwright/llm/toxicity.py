@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright import report
-from prepwright.functions.draws import SEED, shuffle_key
+from prepwright.functions.draws import SEED, draw_limit, uniform
 from prepwright.llm.batches import for_python, limit_batches, sorted_set
 from prepwright.llm.columns import readable
 from prepwright.workspace import release, stored
@@ -96,7 +96,8 @@ def fit_toxicity(
     """
     limit_batches(docs.sparkSession)
     labels = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
-    chosen = _sample(labels.dropna().distinct(), max_documents_per_class, seed)
+    labels = labels.filter("id IS NOT NULL AND label IN (0, 1)").distinct()
+    chosen = _sample(labels, max_documents_per_class, seed)
     texts = docs.select(F.col(doc_id).alias("id"), readable(text).alias("text"))
     examples = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
 
@@ -127,14 +128,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text: str = "text")
 
 
 def _sample(labels: DataFrame, limit: int, seed: int) -> DataFrame:
-    """At most ``limit`` ids of each class."""
-    labels = labels.filter(F.col("label").isin(0, 1))
-    for label, size in sorted(labels.groupBy("label").count().collect()):
-        if size > limit:
+    """The ``limit`` ids of each class with the lowest draws. Only about these leave their tasks."""
+    sizes, draw = dict(labels.groupBy("label").count().collect()), uniform("id", "toxicity", seed)
+
+    def of_class(label: int) -> DataFrame:
+        if (size := sizes.get(label, 1)) > limit:
             report.figure(f"Documents sampled with label {label}", {"used": limit, "of": size})
-    order = shuffle_key("id", "toxicity", seed), "id"
-    ordinary, toxic = (labels.filter(F.col("label") == n).orderBy(*order) for n in (0, 1))
-    return ordinary.limit(limit).union(toxic.limit(limit))
+        near = labels.filter((F.col("label") == label) & (draw < draw_limit(limit, size)))
+        return near.orderBy(draw, "id").limit(limit)
+
+    return of_class(0).union(of_class(1))
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
