@@ -1,9 +1,10 @@
 """The two tables that analysts query: the applications as they came, and cleaned."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from prepwright import report
-from prepwright.operators.fills import fill_missing, learn_modes
+from prepwright.operators.fills import fill_missing
 from prepwright.operators.frequencies import value_counts
 from prepwright.operators.profile import describe, missing_counts
 from prepwright.operators.rules import out_of_bounds, violation_counts
@@ -14,6 +15,7 @@ from prepwright.session import concurrently
 from prepwright.sinks.tables import open_warehouse
 from prepwright.sources.datasets import CREDIT_APPLICATIONS
 from prepwright.sources.readers import load_rows, read_rows
+from prepwright.workspace import checkpoint
 
 
 def load_initial_table(
@@ -45,15 +47,17 @@ def build_final_table(
     The value counts can be many, so they are also stored, as the table ``TABLE_value_counts``.
     """
     applications = load_rows(spark, source, CREDIT_APPLICATIONS).select(ID, *VALUES)
-    preparation, modes, gaps_before = concurrently(
+    preparation, raw_counts, gaps_before = concurrently(
         spark,
         [
             lambda: Preparation.learn(applications),
-            lambda: learn_modes(applications, MODE_FILLED),
+            lambda: checkpoint(value_counts(applications, CATEGORICAL)),
             lambda: [row.asDict() for row in missing_before_and_after(applications).collect()],
         ],
     )
     report.records("Missing before and after filling", gaps_before)
+    is_fill = F.col("is_mode") & F.col("column_name").isin(*MODE_FILLED)
+    modes = dict(raw_counts.filter(is_fill).select("column_name", "value").collect())
     applications, numbers = fill_missing(applications, modes), preparation.numbers
     tables = open_warehouse(spark, warehouse)
 
@@ -68,7 +72,11 @@ def build_final_table(
         return final
 
     def count_values() -> None:
-        counts = tables.replace(f"{table}_value_counts", value_counts(applications, CATEGORICAL))
+        # Filling a column adds its gaps to the count of its mode and changes nothing else.
+        gaps = {row["column_name"]: row["missing_before"] for row in gaps_before}
+        added = (F.when(is_fill & (F.col("column_name") == name), gaps[name]) for name in modes)
+        n = F.col("n") + F.coalesce(*added, F.lit(0))
+        counts = tables.replace(f"{table}_value_counts", raw_counts.withColumn("n", n))
         report.table("Value counts and modes", counts.orderBy("rank", "column_name"))
 
     steps = [store_and_inspect, count_values, lambda: _report_odd_values(applications, numbers)]

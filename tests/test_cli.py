@@ -270,6 +270,9 @@ def test_credit_tables(spark, small_dir, tmp_path, reported):
     assert sum(row["n"] for row in reports["Outliers"]) == len(outliers)
     assert_same_rows(reports["Statistics"], run_sql(small_dir, credit_sql.CLEANED_STATISTICS))
     assert sum(row["is_mode"] for row in reports["Value counts and modes"]) == 9
+    counted = [r for r in reports["Value counts and modes"] if r["column_name"] == "housetype_mode"]
+    in_table = spark.table("final_data_table").groupBy("housetype_mode").count().collect()
+    assert {row["value"]: row["n"] for row in counted} == dict(in_table)
 
 
 def test_a_quoted_line_break_makes_no_further_exam(spark, small_dir, tmp_path):
