@@ -72,6 +72,24 @@ def test_tokens_follow_the_order_of_the_mix(stages):
     assert [row["sequence"] for row in tokens] == list(range(len(tokens)))
 
 
+@pytest.mark.parametrize(
+    ("stage", "expected"),
+    [
+        (corpus_pipeline.keep_known_languages, [3, 3, 4, 5]),
+        (corpus_pipeline.strip_boilerplate, [None, 1, 2, 3, 3, 4, 5]),
+        (corpus_pipeline.keep_one_of_each, [None, 1, 2, 3, 5]),
+        (corpus_pipeline.mix_sources, [3] * 6 + [4] * 3 + [5]),
+        (corpus_pipeline.tokenize, [None, 1, 2, 3, 3, 4, 5]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, stage, expected):
+    rows = [(None, None, None, None, None), (1, "", "aa", "a", 0), (2, " \n", None, "a", None)]
+    rows += [(n, body(1), "aa", None, 0) for n in (3, 3, 4)] + [(5, body(2, 40_000), "bb", "b", 0)]
+    found = rows_of(stage(spark, with_clashes(inline_table(spark, rows, DOCUMENTS)), ""))
+    assert ids(found) == Counter(expected)
+    assert_clashes_survive(found, "token_ids", "n_tokens", "decoded")
+
+
 def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
     inline_table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
