@@ -100,7 +100,7 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
-    ``component_id`` is the smallest id that links lead to, and ``kept`` marks the document that
+    ``component_id`` is the smallest integer id that links lead to, and ``kept`` marks the row that
     has it. Every link is confirmed on the full shingle sets of whole texts; one at the threshold
     is missed about twice in a million. Null and blank texts, and rows without an id, are linked
     with nothing and kept. Repeated rows get the same result. Different texts should not share an
@@ -116,15 +116,16 @@ def find_near_duplicates(
     comparable = F.col("id").isNotNull() & (F.col("n_shingles") > 0)
     summarised = texts.select("id", _summary(F.col("text"), rule).alias("summary"))
     summaries = stored(summarised.select("id", "summary.*"))
-    firsts = summaries.filter(comparable).groupBy("fingerprint").agg(F.min("id").alias("id"))
-    distinct = stored(summaries.join(firsts, ["id", "fingerprint"], "left_semi"))
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
+    classes = summaries.filter(comparable).groupBy("fingerprint")
+    distinct = stored(classes.agg(F.min("id").alias("id"), *alike))
 
     components = _confirm(_families(distinct, rule), texts, distinct, rule)
     component_id = F.coalesce("component_id", "id").alias("component_id")
-    classes = firsts.join(components, "id", "left").select("fingerprint", component_id)
+    placed = distinct.join(components, "id", "left").select("fingerprint", component_id)
     rows = summaries.select("id", "n_shingles", "fingerprint")
     alone = rows.filter(~comparable).withColumn("component_id", F.col("id"))
-    result = join_back(rows.filter(comparable), classes, "fingerprint").unionByName(alone)
+    result = join_back(rows.filter(comparable), placed, "fingerprint").unionByName(alone)
     kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
     result = stored(result.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", kept))
     for copy in (summaries, distinct, components):
@@ -187,7 +188,7 @@ def _summary(text: Column, rule: Resemblance) -> Column:
 def _families(distinct: DataFrame, rule: Resemblance) -> DataFrame:
     """The components of the pairs that share a band and have close sketches."""
     buckets = distinct.select(F.explode("bands").alias("group"), "id", F.lit(1).alias("weight"))
-    sketches = distinct.select("id", "n_shingles", "sketch").distinct()
+    sketches = distinct.select("id", "n_shingles", "sketch")
     return connect_groups(buckets, sketches, lambda rows: _sketch_test(rows, rule), TILE_SKETCHES)
 
 
@@ -196,9 +197,9 @@ def _confirm(
 ) -> DataFrame:
     """The components of the pairs within a family whose full sets reach the threshold."""
     heads = families.select("component_id", "component_id").distinct()
-    members = broadcast_if_small(families.union(heads).toDF("id", "group"))
-    sketches = distinct.select("id", "n_shingles", "sketch").distinct()
-    details = stored(texts.join(members, "id").join(sketches, "id").distinct())
+    sketches = distinct.select("id", "n_shingles", "sketch")
+    members = broadcast_if_small(families.union(heads).toDF("id", "group").join(sketches, "id"))
+    details = stored(texts.join(members, "id").distinct())
     weight = (F.octet_length("text") + TEXT_OVERHEAD).alias("weight")
     components = connect_groups(
         details.select("group", "id", weight),
