@@ -198,8 +198,8 @@ def _confirm(
     """The components of the pairs within a family whose full sets reach the threshold."""
     heads = families.select("component_id", "component_id").distinct()
     sketches = distinct.select("id", "n_shingles", "sketch")
-    members = broadcast_if_small(families.union(heads).toDF("id", "group").join(sketches, "id"))
-    details = stored(texts.join(members, "id").distinct())
+    members = broadcast_if_small(families.union(heads).toDF("id", "group"))
+    details = stored(texts.join(members, "id").distinct().join(sketches, "id"))
     weight = (F.octet_length("text") + TEXT_OVERHEAD).alias("weight")
     components = connect_groups(
         details.select("group", "id", weight),
