@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prepwright.llm.batches import as_lists, for_python, limit_batches, spans
-from prepwright.llm.columns import readable
+from prepwright.llm.columns import packed, readable, unpacked
 
 # Scanning a rank array takes quadratic time, so words of more bytes than this use a heap.
 SHORT_WORD = 64
@@ -68,6 +68,19 @@ def decode(rows: DataFrame, tokenizer: Tokenizer, *, token_ids: str = "token_ids
     return rows.withColumn("decoded", decode_tokens.asNondeterministic()(token_ids))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: Tokenizer, *, text: str = "text") -> DataFrame:
+    """The columns of ``encode`` and then ``decode``, from one Python worker per task, not two."""
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def both(texts: pa.Array) -> pa.Array:
+        ids = tokenizer.encode(texts.to_pylist())
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
+
+    rows = packed(for_python(docs), found=both.asNondeterministic()(readable(text)))
+    ids, decoded = F.col("found.ids"), F.col("found.decoded")
+    return unpacked(rows, token_ids=ids, n_tokens=F.size(ids).cast("bigint"), decoded=decoded)
+
+
 @dataclass(frozen=True)
 class Merges:
     """The merge rules in rank order: two ids packed into each of ``pairs``, and what they give."""
