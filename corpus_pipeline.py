@@ -69,8 +69,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null text has no tokens. ``sequence`` numbers the rows, repeated ones too, in the order in
     which the mix stored them.
     """
-    tokenizer = load_tokenizer()
-    return bpe.decode(bpe.encode(with_stored_order(docs), tokenizer).drop("text"), tokenizer)
+    return bpe.encode_and_decode(with_stored_order(docs), load_tokenizer()).drop("text")
 
 
 STAGES = [
