@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 from prepwright.functions.draws import SEED
 from prepwright.llm.batches import scramble
 from prepwright.llm.columns import constant_array, count_up_to, packed, row_hash, unpacked
+from prepwright.operators.ranking import number_all
 from prepwright.sources import files
+from prepwright.workspace import checkpoint
 
 FEISTEL_LAYERS = 8
 MAX_ID_RANGES = 200_000
+# A range of ids up to this size is left to one task, whatever its share of the rows.
+SMALL_RANGE_ROWS = 1000
 # Shards are written once and read in every epoch, which repays a closer packing.
 COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "6"}
 
@@ -124,7 +128,8 @@ def _with_row_numbers(rows: DataFrame) -> DataFrame:
     """Number the rows within ranges of ids, adding the count of the ranges before.
 
     The ranges are fixed beforehand from the ids alone. So the texts are not stored on the way, and
-    a repeated task gives the same numbers.
+    a repeated task gives the same numbers. Only if one id, or the lack of one, makes a range larger
+    than a task's share are the rows sorted in full, which gives the same numbers too.
     """
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(16 * tasks, MAX_ID_RANGES)
@@ -133,6 +138,16 @@ def _with_row_numbers(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("id_range", count_up_to(constant_array(cuts), F.col("id")))
 
     sizes = dict(rows.groupBy("id_range").count().collect())
+    if max(sizes.values(), default=0) > max(SMALL_RANGE_ROWS, sum(sizes.values()) / tasks):
+        return _numbered_by_sorting(rows)
     before = constant_array(accumulate((sizes.get(n, 0) for n in range(len(cuts))), initial=0))
     within = F.row_number().over(Window.partitionBy("id_range").orderBy("id", row_hash()))
     return rows.withColumn("row_number", F.get(before, F.col("id_range")) + within - 1)
+
+
+def _numbered_by_sorting(rows: DataFrame) -> DataFrame:
+    """Number the rows by a range sort that can cut between equal ids, and between equal rows."""
+    # Stored, so that a repeated task sends each copy of a row to the same range as before.
+    ties = {"content": row_hash(), "copy": F.monotonically_increasing_id()}
+    numbered = number_all(checkpoint(rows.withColumns(ties)), ["id", *ties], "row_number")
+    return numbered.withColumn("row_number", F.col("row_number") - 1)

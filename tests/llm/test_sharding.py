@@ -1,12 +1,15 @@
 """The Feistel shuffle and the shards written by it."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from prepwright.llm import sharding
 from prepwright.llm.sharding import Shuffle, assign_shards, read_shuffle, write_shards
+from prepwright.session import session_settings
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import assert_clashes_survive, texts_table, with_clashes
 
@@ -48,6 +51,18 @@ def test_odd_rows_are_numbered_by_id_however_they_are_stored(spark):
     assert_same_rows(assign_shards(reordered, 6), placed)
 
 
+@pytest.mark.parametrize(("hot_id", "texts"), [(None, 1500), (7, 1500), (7, 1)])
+def test_the_rows_of_a_hot_id_are_spread_and_get_the_same_places(spark, monkeypatch, hot_id, texts):
+    hot = [(hot_id, f"hot {n % texts}") for n in range(1500)]
+    docs = with_clashes(texts_table(spark, [*ODD_ROWS, *hot, *((n, "x") for n in range(1500))]))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        placed = rows_of(assign_shards(docs, 6).withColumn("task", F.spark_partition_id()))
+    assert max(Counter(row.pop("task") for row in placed).values()) < len(placed) / 4
+
+    monkeypatch.setattr(sharding, "SMALL_RANGE_ROWS", len(placed))
+    assert_same_rows(assign_shards(docs, 6), placed)
+
+
 def test_files_hold_all_texts_in_slot_order(spark, tmp_path):
     folder = tmp_path / "shards"
     stored = rows_of(write_shards(texts_table(spark, ROWS), str(folder), 4, rows_per_file=20))
