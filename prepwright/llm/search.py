@@ -41,7 +41,7 @@ def top_matches(
     Other columns are ignored.
 
     Every block of candidates is indexed and searched by a task, for one block of queries. Only
-    ``k`` rows per query leave a task.
+    ``k`` rows per query leave a task. Blocks stay even however many rows share an id or a vector.
     """
 
     def usable(rows: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def top_matches(
         rows.agg(F.count("*"), F.max(F.size("vector"))).first() for rows in (queries, candidates)
     )
     width = max(1, query_width or 0, candidate_width or 0)
+    candidates = _without_surplus_repeats(candidates, k)
 
     cores = candidates.sparkSession.sparkContext.defaultParallelism
     query_blocks = max(1, math.ceil(n_queries * width / BLOCK_COMPONENTS))
@@ -64,7 +65,7 @@ def top_matches(
     blocks = max(blocks, min(cores, n_candidates // LEAST_BLOCK_ROWS))
 
     def in_tiles(rows: DataFrame, own: int, others: int, tile: Column) -> DataFrame:
-        rows = rows.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(own)))
+        rows = rows.withColumn("own", F.pmod(F.xxhash64("id", "vector"), F.lit(own)))
         rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
         rows = rows.select("id", "vector", tile.alias("tile"))
         return rows.repartition(4 * min(blocks * query_blocks, 16 * cores), "tile")
@@ -91,6 +92,13 @@ def top_matches(
     return ranked.filter(F.col("rank") <= k)
 
 
+def _without_surplus_repeats(candidates: DataFrame, k: int) -> DataFrame:
+    """Each row up to ``k`` times. No result has room for more, and they would share one block."""
+    repeats = F.array_repeat("id", F.least("count", F.lit(k)).cast("int"))
+    counted = candidates.groupBy("id", "vector").count()
+    return counted.select(F.explode(repeats).alias("id"), "vector")
+
+
 class ImpactIndex:
     """The postings of one block of vectors: for each dimension, its rows by descending impact.
 

@@ -46,6 +46,21 @@ def test_results_equal_brute_force(spark, monkeypatch, block_components):
     assert searched(spark, queries, candidates, 10) == brute_force(queries, candidates, 10)
 
 
+def test_a_hot_id_or_row_does_not_fill_one_block(spark, monkeypatch):
+    class SmallIndex(search.ImpactIndex):
+        def __init__(self, ids, vectors):
+            if len(ids) > 200:
+                raise MemoryError(f"A block of {len(ids)} rows")
+            super().__init__(ids, vectors)
+
+    monkeypatch.setattr(search, "BLOCK_COMPONENTS", 100 * 8)
+    monkeypatch.setattr(search, "ImpactIndex", SmallIndex)
+    vectors = np.random.default_rng(2).standard_normal((800, 8)).tolist()
+    rows = [(min(n, 400), vector, 0) for n, vector in enumerate(vectors)]
+    rows += [(500, [3 * x for x in vectors[0]], 0)] * 400
+    assert searched(spark, rows[:5], rows, 10) == brute_force(rows[:5], rows, 10)
+
+
 def test_few_or_no_candidates(spark):
     rows = [(1, [0.5, -0.5], 0), (2, [-0.0001, 1.0], 0)]
     assert searched(spark, rows, rows, 10) == [(1, 1, 2, -524_800), (2, 1, 1, -524_800)]
