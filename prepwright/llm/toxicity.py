@@ -4,10 +4,10 @@ The models read words in pieces of five characters, so that the forms of a word
 in any language. Wherever an array has two columns, they are the ordinary and the toxic model's.
 """
 
-import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -25,10 +25,8 @@ from prepwright.workspace import release, stored
 PIECE = re.compile(r"\w{1,5}")
 DISCOUNT = 0.75
 
-# An expression counted less often than MIN_COUNT is left to the backoff. That count is raised as
-# far as it takes to keep each table of the model within MAX_ENTRIES.
+# An expression counted less often than this is left to the backoff.
 MIN_COUNT = 3
-MAX_ENTRIES = 4_000_000
 
 # A class goes by its own count of an expression, and not by the shared one, where the classes'
 # rates are TELLING_RATIO apart and the G statistic of that difference passes TELLING_EVIDENCE.
@@ -82,6 +80,7 @@ def fit_toxicity(
     labels: DataFrame,
     *,
     max_documents_per_class: int = 20_000,
+    max_entries: int = 4_000_000,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
@@ -93,6 +92,9 @@ def fit_toxicity(
     many, which is reported. Other labels and null ids are ignored. A text counts once per class
     however often it or its label is repeated, and counts once for each pair of pieces in it.
     Unless both classes have text, the two models are equal and nothing is predicted toxic.
+
+    The model travels with the tasks. Only if it would have more than ``max_entries`` expressions
+    are the rarest of them left to the backoff as well, which is reported too.
     """
     limit_batches(docs.sparkSession)
     labels = labels.select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
@@ -104,7 +106,7 @@ def fit_toxicity(
     partial = examples.mapInArrow(_count_pairs, "pair bigint, ordinary int, toxic int")
     counts = partial.groupBy("pair").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic")))
     counts = stored(counts.withColumn("shared", F.col("ordinary") + F.col("toxic")))
-    model = _estimate(counts)
+    model = _estimate(counts, max_entries)
     release(counts)
     return model
 
@@ -153,26 +155,28 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"pair": pairs, "ordinary": ordinary, "toxic": toxic})
 
 
-def _estimate(counts: DataFrame) -> ToxicityModel:
+def _estimate(counts: DataFrame, max_entries: int) -> ToxicityModel:
     """Aggregate the pairs' counts by piece and by context, and fetch the frequent entries."""
     names = ("ordinary", "toxic", "shared")
     sums = [F.coalesce(F.sum(name), F.lit(0)) for name in names]
     # Kneser-Ney counts a piece by the different contexts that it continues.
     continued = [F.count_if(F.col(name) > 0).alias(name) for name in names]
     pair_totals, piece_totals = np.reshape(counts.agg(*sums, *continued).first(), (2, 3))
-    least = max(MIN_COUNT, math.ceil(pair_totals[2] / MAX_ENTRIES))
+
+    pair, uses = F.col("pair"), F.sum("shared").alias("uses")
+    by_pair = counts.selectExpr("*", "pair AS key", "shared AS uses")
+    by_piece = counts.groupBy(pair.bitwiseAND(0xFFFFFFFF).alias("key")).agg(*continued, uses)
+    by_context = counts.groupBy(F.shiftright(pair, 32).alias("key")).agg(uses)
+    least = _least_uses([by_pair, by_piece, by_context], max_entries)
 
     def fetch(table: DataFrame, *columns: str) -> tuple[pd.Index, np.ndarray]:
         frequent = table.filter(F.col("uses") >= least).select("key", *columns)
         keys, *values = (c.to_numpy() for c in frequent.toArrow().sort_by("key").columns)
         return pd.Index(keys), np.column_stack(values).astype(float)
 
-    uses = F.sum("shared").alias("uses")
-    by_piece = counts.groupBy(F.col("pair").bitwiseAND(0xFFFFFFFF).alias("key"))
-    by_context = counts.groupBy(F.shiftright("pair", 32).alias("key"))
-    pairs, pair_counts = fetch(counts.selectExpr("*", "pair AS key", "shared AS uses"), *names)
-    pieces, piece_counts = fetch(by_piece.agg(*continued, uses), *names)
-    contexts, context_counts = fetch(by_context.agg(uses), "uses")
+    pairs, pair_counts = fetch(by_pair, *names)
+    pieces, piece_counts = fetch(by_piece, *names)
+    contexts, context_counts = fetch(by_context, "uses")
 
     # What the discount and the rare entries leave over is spread evenly over the known pieces and
     # one more, which stands for all unknown ones.
@@ -194,6 +198,19 @@ def _estimate(counts: DataFrame) -> ToxicityModel:
     )
 
 
+def _least_uses(tables: list[DataFrame], max_entries: int) -> int:
+    """The lowest ``uses``, from ``MIN_COUNT`` on, that no more than ``max_entries`` rows reach."""
+    uses = reduce(DataFrame.union, (table.select("uses") for table in tables))
+    histogram = uses.filter(F.col("uses") >= MIN_COUNT).groupBy("uses").count().collect()
+    entries = 0
+    for count, rows in sorted(histogram, reverse=True):
+        entries += rows
+        if entries > max_entries:
+            report.figure("Least count of a modelled expression", count + 1)
+            return count + 1
+    return MIN_COUNT
+
+
 def _discounted(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The discounted counts that the two models go by, from ordinary, toxic and shared counts.
 

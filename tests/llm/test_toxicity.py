@@ -61,15 +61,22 @@ def test_odd_texts_get_scores_from_their_whole_length(spark, model):
     assert len({row["score"] for row in rows if row["doc_id"] == 3}) == 1
 
 
-def test_the_sample_and_the_model_are_bounded(spark, monkeypatch, reported, model):
-    monkeypatch.setattr(toxicity, "MAX_ENTRIES", 1000)
-    small = fit_toxicity(*training_tables(spark), max_documents_per_class=100)
+def test_the_sample_and_the_model_are_bounded(spark, reported, model):
+    small = fit_toxicity(*training_tables(spark), max_documents_per_class=100, max_entries=1000)
     assert reported()["Documents sampled with label 0"] == {"used": 100, "of": 241}
-    assert max(map(len, (small.pairs, small.contexts, small.pieces))) <= 1000 < len(model.pairs)
+    assert reported()["Least count of a modelled expression"] > toxicity.MIN_COUNT
+    assert sum(map(len, (small.pairs, small.contexts, small.pieces))) <= 1000 < len(model.pairs)
     toxic, clean = small.log_ratios([document(1000), document(1001)])
     assert toxic > toxicity.NEUTRAL_RATIO > clean
 
 
+def test_a_model_that_just_fits_loses_nothing(spark, reported, model):
+    entries = sum(map(len, (model.pairs, model.contexts, model.pieces)))
+    fitting = fit_toxicity(*training_tables(spark), max_entries=entries)
+    assert fitting.pairs.equals(model.pairs) and np.array_equal(fitting.seen, model.seen)
+    assert "Least count of a modelled expression" not in reported()
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_without_both_classes_nothing_is_toxic(spark, labels):
     docs = texts_table(spark, [document(0, 3000)])
