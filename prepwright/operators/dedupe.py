@@ -30,15 +30,19 @@ def with_fewer_copies(frame: DataFrame) -> DataFrame:
     return frame.mapInArrow(distinct, frame.schema)
 
 
-def tally_once(frame: DataFrame, row_id: str, columns: Sequence[str]) -> DataFrame:
+def tally_once(
+    frame: DataFrame, row_id: str, columns: Sequence[str], **figures: Column
+) -> DataFrame:
     """``without_copies`` for counting: ``columns`` with an ``n`` that sums to their distinct ids.
 
     Each integer id sets one bit in a word that it shares with 63 neighbours. Logs hand out ids in
     turn, so many rows merge into one before the shuffle; scattered ids merely cost a row each.
+    ``figures`` are further aggregates over the merged rows, copies included.
     """
     bit = F.expr(f"shiftleft(1L, int(`{row_id}` & 63))")
     words = frame.groupBy(*columns, F.shiftright(row_id, 6).alias("_word"))
-    return words.agg(F.bit_count(F.bit_or(bit)).alias("n")).drop("_word")
+    further = (figure.alias(name) for name, figure in figures.items())
+    return words.agg(F.bit_count(F.bit_or(bit)).alias("n"), *further).drop("_word")
 
 
 def keep_first(

@@ -33,13 +33,20 @@ def round_prices(cars: DataFrame) -> DataFrame:
 
 def first_of_each_model(listings: DataFrame) -> DataFrame:
     """Each model's first listing in extraction order, with its number of distinct listings."""
-    first = keep_first(listings.select(*LISTING), ["car_model"], EXTRACTION_ORDER)
-    tallies = tally_once(listings, ID, ["car_model"]).groupBy(F.col("car_model").alias("counted"))
-    counts = tallies.agg(F.sum("n").alias("n_listings"))
+    # Spark sorts all rows to aggregate a text. With the texts as keys, it sorts only the rivals.
+    numbers = (F.min_by(name, ID).alias(name) for name in (ID, "year_of_manufacture", "price"))
+    rivals = listings.groupBy("car_model", "source_format", "fuel").agg(*numbers)
+    first = keep_first(rivals.select(*LISTING), ["car_model"], EXTRACTION_ORDER)
+
+    tallies = tally_once(listings, ID, ["car_model"], rows=F.count("*"))
+    counts = tallies.groupBy(F.col("car_model").alias("counted")).agg(
+        F.sum("n").alias("n_listings"), F.sum("rows").alias("rows")
+    )
     same_model = F.col("car_model").eqNullSafe(F.col("counted"))
     kept = checkpoint(round_prices(first).join(counts, same_model).drop("counted"))
-    report.figure("Rows", {"before": listings.count(), "after": kept.count()})
-    return kept
+    before, after = kept.agg(F.sum("rows"), F.count("*")).first()
+    report.figure("Rows", {"before": before or 0, "after": after})
+    return kept.drop("rows")
 
 
 def merge_new_listings(spark: SparkSession, source: str, folder: str) -> DataFrame:

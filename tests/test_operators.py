@@ -10,7 +10,7 @@ from prepwright import report
 from prepwright.functions.numbers import grid_bin
 from prepwright.operators.encoding import CategoryIndex, OneHot
 from prepwright.operators.fills import fill_missing, learn_modes_and_means
-from prepwright.plans.cars.listings import CAR_FIELDS
+from prepwright.plans.cars.listings import CAR_FIELDS, first_of_each_model
 from prepwright.plans.census.reading import read_typed
 from prepwright.plans.credit.cleaning import Preparation, prepare_with_holdout
 from prepwright.plans.heart import cleaning
@@ -115,3 +115,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_first_listing_keeps_its_own_gaps_and_copies_count_only_as_rows(spark, reported):
+    rows = [(1, "json", "a", 2001, 1.0, "gas"), (3, "csv", "a", 2003, 3.0, None)]
+    rows += [(2, "csv", "a", None, None, None)] * 2 + [(4, "xml", None, 2004, 4.0, "gas")]
+    fields = ", ".join(f"{name} {kind}" for name, kind in CAR_FIELDS.items())
+    listings = inline_table(spark, rows, f"listing_id bigint, source_format string, {fields}")
+    assert sorted(first_of_each_model(listings).collect()) == [(*rows[2], 3), (*rows[4], 1)]
+    assert reported()["Rows"] == {"before": 5, "after": 2}
+
+    assert first_of_each_model(listings.limit(0)).isEmpty()
+    assert reported()["Rows"] == {"before": 0, "after": 0}
