@@ -17,6 +17,8 @@ from prepwright.sources import files
 from prepwright.workspace import checkpoint
 
 FEISTEL_LAYERS = 8
+# Runs and ranges of ids become part of the plan, at 16 bytes each.
+MAX_ID_RUNS = 200_000
 MAX_ID_RANGES = 200_000
 # A range of ids up to this size is left to one task, whatever its share of the rows.
 SMALL_RANGE_ROWS = 1000
@@ -78,6 +80,9 @@ def assign_shards(
     depend on the rows and the seed, not on how the rows are stored. Every row gets a place of its
     own, whatever its text: null ids come first, rows with equal ids are ordered by a hash of their
     content, and repeated rows are numbered one after the other.
+
+    Ids from a counter or from ``monotonically_increasing_id`` form few runs of consecutive numbers,
+    however large the corpus is. Such rows get their places where they lie; others are shuffled.
     """
     return _assign(docs, Shuffle(docs.count(), shards, seed), doc_id)
 
@@ -117,14 +122,41 @@ def _assign(docs: DataFrame, shuffle: Shuffle, doc_id: str) -> DataFrame:
         shard, slot = shuffle.locate(row_numbers.to_numpy())
         return pa.StructArray.from_arrays([shard.astype(np.int32), slot], ["shard", "slot"])
 
-    numbered = _with_row_numbers(packed(docs, id=F.col(doc_id).cast("bigint")))
+    rows = packed(docs, id=F.col(doc_id).cast("bigint"))
+    runs = _id_runs(rows)
+    numbered = _numbered_by_runs(rows, runs) if runs else _numbered_by_ranges(rows)
     placed = numbered.withColumn("place", locate("row_number"))
     return unpacked(
         placed, row_number=F.col("row_number"), shard=F.col("place.shard"), slot=F.col("place.slot")
     )
 
 
-def _with_row_numbers(rows: DataFrame) -> DataFrame:
+def _id_runs(rows: DataFrame) -> list[range] | None:
+    """The runs of consecutive ids, in order; None if they are too many or an id is null or shared.
+
+    Each id steps up at itself and down at the next number, so the steps inside a run cancel.
+    """
+    steps = rows.selectExpr("stack(2, id, 1, try_add(id, 1L), -1) AS (id, step)")
+    net = steps.groupBy("id").agg(F.sum("step").alias("step"))
+    edges = dict(net.filter("step != 0 OR id IS NULL").take(2 * MAX_ID_RUNS + 1))
+    if None in edges or len(edges) > 2 * MAX_ID_RUNS:
+        return None
+    bounds = sorted(edges)
+    if any(height > 1 for height in accumulate(map(edges.get, bounds))):
+        return None
+    return list(map(range, bounds[::2], bounds[1::2]))
+
+
+def _numbered_by_runs(rows: DataFrame, runs: list[range]) -> DataFrame:
+    """Number each row by its distance from the start of its run, adding the runs before."""
+    starts = constant_array(run.start for run in runs)
+    before = constant_array(accumulate(map(len, runs), initial=0))
+    rows = rows.withColumn("run", count_up_to(starts, F.col("id")) - 1)
+    within = F.col("id") - F.get(starts, F.col("run"))
+    return rows.withColumn("row_number", F.get(before, F.col("run")) + within)
+
+
+def _numbered_by_ranges(rows: DataFrame) -> DataFrame:
     """Number the rows within ranges of ids, adding the count of the ranges before.
 
     The ranges are fixed beforehand from the ids alone. So the texts are not stored on the way, and

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from prepwright.llm import sharding
 from prepwright.llm.sharding import Shuffle, assign_shards, read_shuffle, write_shards
 from prepwright.session import session_settings
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 from tests.llm.corpus import assert_clashes_survive, texts_table, with_clashes
 
 ODD_ROWS = [(None, "no id"), (5, "five"), (5, "five"), (5, "other"), (-9, None), (2**62, "")]
@@ -63,6 +63,26 @@ def test_the_rows_of_a_hot_id_are_spread_and_get_the_same_places(spark, monkeypa
     assert_same_rows(assign_shards(docs, 6), placed)
 
 
+def test_runs_of_ids_get_the_same_places_without_a_shuffle(spark, monkeypatch):
+    ids = [*range(2**33, 2**33 + 90), -(2**63), *range(-3, 50), 51, 2**63 - 2]
+    docs = with_clashes(texts_table(spark, [(n, f"text {n}") for n in ids]))
+    by_runs = assign_shards(docs, 6)
+    assert "Exchange" not in plan_of(by_runs)
+    placed = sorted(rows_of(by_runs), key=lambda row: row["row_number"])
+    assert [(row["row_number"], row["doc_id"]) for row in placed] == list(enumerate(sorted(ids)))
+
+    monkeypatch.setattr(sharding, "MAX_ID_RUNS", 4)
+    by_ranges = assign_shards(docs, 6)
+    assert "Window" in plan_of(by_ranges)
+    assert_same_rows(by_ranges, placed)
+
+
+@pytest.mark.parametrize("ids", [[1, 2, 2, 3], [1, 1], [None, 1, 2], [1, 2**63 - 1]])
+def test_ids_that_form_no_plain_runs_still_get_a_number_each(spark, ids):
+    placed = assign_shards(texts_table(spark, [(n, "text") for n in ids]), 2)
+    assert sorted(placed.select("row_number", "doc_id").collect()) == list(enumerate(ids))
+
+
 def test_files_hold_all_texts_in_slot_order(spark, tmp_path):
     folder = tmp_path / "shards"
     stored = rows_of(write_shards(texts_table(spark, ROWS), str(folder), 4, rows_per_file=20))
