@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from prepwright.functions.draws import SEED, shuffle_key
-from prepwright.llm.columns import packed, unpacked
+from prepwright.llm.columns import packed, row_hash, unpacked
 from prepwright.operators.joins import GroupLookup, broadcast_if_small
-from prepwright.operators.ranking import number_all, running_totals, sum_before
+from prepwright.operators.ranking import number_all, number_rows, running_totals, sum_before
 from prepwright.workspace import checkpoint
 
 
@@ -48,33 +48,30 @@ def plan_mix(
     whole, so a source misses its target by at most half of one.
 
     Null and blank texts have size 0 and no position. Null is a source and an id like any other.
-    A source without a schedule has the target 0. Rows equal in id, source and text are taken
-    together, at the same positions. Negative or missing weights, and two schedules for one source,
-    are a ``ValueError``.
+    A source without a schedule has the target 0. Every row is a document with positions of its
+    own, also if it or its id is repeated. Negative or missing weights, and two schedules for one
+    source, are a ``ValueError``.
     """
     if budget_share < 0 or max_epochs < 1:
         raise ValueError("budget_share must not be negative, and max_epochs must be at least 1.")
-    identity = F.struct(
-        F.col(doc_id).alias("id"), F.col(source).alias("source"), F.xxhash64(text).alias("content")
-    )
+    key = F.struct(F.col(doc_id).alias("id"), F.lit(0).cast("bigint").alias("copy"))
     words = F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("bigint")
-    rows = packed(docs, key=identity, size=words)
-    sizes = rows.groupBy("key").agg(F.max("size").alias("size"), F.sum("size").alias("words"))
-    draw = shuffle_key("key", "mix", seed)
-    sizes = checkpoint(sizes.withColumns({"source": F.col("key.source"), "draw": draw}))
+    rows = _with_unique_keys(packed(docs, key=key, source=F.col(source), size=words))
+    draw = shuffle_key("key", "mix", seed).alias("draw")
+    sizes = checkpoint(rows.select("key", "source", "size", draw))
 
     sources = _targets(sizes, schedules, budget_share, max_epochs)
-    queued = running_totals(sizes, F.col("words"), by=["source"], order_by=["draw", "key"])
+    queued = running_totals(sizes, F.col("size"), by=["source"], order_by=["draw", "key"])
     middles = F.transform(
         F.sequence(F.lit(0), F.lit(max_epochs - 1)),
-        lambda epoch: epoch * F.col("source_size") + F.col("before") + F.col("words") / 2,
+        lambda epoch: epoch * F.col("source_size") + F.col("before") + F.col("size") / 2,
     )
-    taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("words") > 0))
+    taken = F.filter(middles, lambda middle: (middle < F.col("target")) & (F.col("size") > 0))
     areas = F.transform(taken, lambda middle: middle / F.col("target") * F.col("weight"))
     positions = F.transform(areas, _moment_of).alias("positions")
     plan = sources.attach(queued, "source", "draw")
     plan = plan.select("key", "size", "source_size", "target", positions)
-    planned = rows.drop("size").join(plan, "key")
+    planned = rows.select("row", "key").join(plan, "key")
     return unpacked(planned, **{name: F.col(name) for name in plan.columns[1:]})
 
 
@@ -107,12 +104,29 @@ def with_stored_order(mix: DataFrame) -> DataFrame:
     return unpacked(placed, sequence=F.col("before") + F.col("index"))
 
 
+def _with_unique_keys(rows: DataFrame) -> DataFrame:
+    """Number the rows that share an id in the ``copy`` of their key, in the order of their content.
+
+    Only those rows are stored on the way, and the rows of a hot id are numbered by many tasks.
+    """
+    shared = broadcast_if_small(rows.groupBy("key").count().filter("count > 1").select("key"))
+    if not shared.count():
+        return rows
+    # Stored, so that a repeated task tells equal rows apart in the same way as before.
+    ties = {"content": row_hash(), "serial": F.monotonically_increasing_id()}
+    repeats = checkpoint(rows.join(shared, "key", "left_semi").withColumns(ties))
+    numbers = number_rows(repeats.select("key", *ties), by=["key"], order_by=list(ties))
+    keys = numbers.select("serial", F.col("key").withField("copy", F.col("position")).alias("key"))
+    numbered = repeats.drop("key").join(keys, "serial").select(*rows.columns)
+    return rows.join(shared, "key", "left_anti").unionByName(numbered)
+
+
 def _targets(
     sizes: DataFrame, schedules: DataFrame, budget_share: float, max_epochs: int
 ) -> GroupLookup:
     """Each source's size, integrated schedule and target."""
     totals = sizes.groupBy("source").agg(
-        F.count("*").alias("group_rows"), F.sum("words").alias("source_size")
+        F.count("*").alias("group_rows"), F.sum("size").alias("source_size")
     )
     scheduled = F.col("source").eqNullSafe(F.col("scheduled"))
     sources = totals.join(_integrated(schedules), scheduled, "left").drop("scheduled")

@@ -81,6 +81,23 @@ def test_sources_are_consumed_as_the_integrals_of_their_schedules(spark, tmp_pat
         assert [row["epoch"] for row in own] == [place // 500 for place in range(len(own))]
 
 
+@pytest.mark.parametrize("hot_id", [None, 7])
+def test_the_copies_of_a_hot_row_are_taken_one_by_one_all_through_training(spark, hot_id):
+    rows = [(hot_id, "b", "the same row")] * 600
+    rows += [(n, "b" if n % 10 == 0 else "a", f"row number {n}") for n in range(1200)]
+
+    def plan(table):
+        return mixing.plan_mix(table, mixing.cycled_schedules(table, [(5,), (2,)]))
+
+    found = rows_of(plan(inline_table(spark, rows, DOCS)))
+    assert Counter((row["doc_id"], row["source"], row["text"]) for row in found) == Counter(rows)
+    assert_mix_meets_targets(found)
+    moments = [at for row in found if row["text"] == "the same row" for at in row["positions"]]
+    assert len(set(moments)) == len(moments)
+    assert np.histogram(moments, 4, (0, 1))[0].min() > len(moments) / 5
+    assert_same_rows(plan(inline_table(spark, rows[::-1], DOCS).repartition(3)), found)
+
+
 def test_the_order_of_stored_files_is_recovered(spark, tmp_path):
     ordered = spark.range(0, 500, 1, 7)
     ordered.write.parquet(str(tmp_path / "mix"))
