@@ -1,5 +1,6 @@
 """How fits and searches divide their work when the rows or the models are large."""
 
+import threading
 import tracemalloc
 import uuid
 from contextlib import contextmanager
@@ -20,6 +21,7 @@ from prepwright.models.trees import BoostedTrees, RandomForest
 from prepwright.models.tuning import cross_validate
 from prepwright.plans.heart import selection
 from prepwright.plans.heart.features import Preparation
+from prepwright.session import working_ahead
 from prepwright.sources.datasets import HEART_EXAMS, STAT_PAGES
 from tests.helpers import to_pandas
 
@@ -217,3 +219,28 @@ def test_trees_score_rows_with_many_zeros_as_dense_vectors(points, monkeypatch):
     assembled = transform(rows.frame.withColumnRenamed("features", "_vector"))
     expected = assembled.select("row_id", vector_to_array("_chances")[1].alias("score"))
     assert scored.score.equals(to_pandas(expected).score)
+
+
+def test_a_search_grows_the_parts_of_one_forest_side_by_side(points, small_parts, monkeypatch):
+    rows, family = TrainingRows.of(points, "id", FEATURES), RandomForest((3,), (4,))
+    both_started, fit = threading.Barrier(2, timeout=20), RandomForestClassifier.fit
+
+    def together(learner, vectors):
+        both_started.wait()
+        return fit(learner, vectors)
+
+    def scores(parts_at_once):
+        monkeypatch.setattr(trees, "_parts_at_once", lambda *_: parts_at_once)
+        (scored,) = family.predict_group(rows.without_fold(0), *family.grid(), rows.held_out(0))
+        return to_pandas(scored)
+
+    one_by_one = scores(1)
+    monkeypatch.setattr(RandomForestClassifier, "fit", together)
+    assert scores(4).equals(one_by_one)
+
+
+def test_working_ahead_keeps_the_order_and_its_bound(spark):
+    numbers = iter(range(5))
+    results = working_ahead(spark, (lambda n=n: n for n in numbers), at_once=2)
+    assert (next(results), next(numbers)) == (0, 2)
+    assert list(results) == [1, 3, 4]
