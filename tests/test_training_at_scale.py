@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
@@ -244,3 +244,18 @@ def test_working_ahead_keeps_the_order_and_its_bound(spark):
     results = working_ahead(spark, (lambda n=n: n for n in numbers), at_once=2)
     assert (next(results), next(numbers)) == (0, 2)
     assert list(results) == [1, 3, 4]
+
+
+def test_a_search_boosts_on_all_rows_of_the_other_folds_in_few_tasks(points, monkeypatch):
+    monkeypatch.setattr(training, "PARTITION_ROWS", 60)
+    seen, fit = [], GBTClassifier.fit
+
+    def noting_rows(learner, vectors):
+        seen.append((vectors.rdd.getNumPartitions(), vectors.count()))
+        return fit(learner, vectors)
+
+    monkeypatch.setattr(GBTClassifier, "fit", noting_rows)
+    rows = TrainingRows.of(points, "id", FEATURES)
+    search = cross_validate(rows, [BoostedTrees((2,), (1, 2))], "accuracy")
+    assert seen == [(1, 300)] * 2
+    assert search.predictions.count() == 2 * 600 and search.best().mean > 0.8
