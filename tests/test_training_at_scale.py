@@ -19,11 +19,12 @@ from prepwright.models.storage import load_model, save_model
 from prepwright.models.training import TrainingRows
 from prepwright.models.trees import BoostedTrees, RandomForest
 from prepwright.models.tuning import cross_validate
+from prepwright.operators import metrics
 from prepwright.plans.heart import selection
 from prepwright.plans.heart.features import Preparation
 from prepwright.session import working_ahead
 from prepwright.sources.datasets import HEART_EXAMS, STAT_PAGES
-from tests.helpers import to_pandas
+from tests.helpers import auc, to_pandas
 
 FEATURES = ["x", "y"]
 
@@ -259,3 +260,19 @@ def test_a_search_boosts_on_all_rows_of_the_other_folds_in_few_tasks(points, mon
     search = cross_validate(rows, [BoostedTrees((2,), (1, 2))], "accuracy")
     assert seen == [(1, 300)] * 2
     assert search.predictions.count() == 2 * 600 and search.best().mean > 0.8
+
+
+def _assert_exact_areas(search):
+    distinct = to_pandas(search.predictions).drop_duplicates()
+    for (point, fold), rows in distinct.groupby(["point", "fold"]):
+        area = auc(rows.label, rows.score)
+        assert search.candidates[point].fold_scores[fold] == pytest.approx(area, abs=1e-12)
+
+
+@pytest.mark.parametrize("copies", [0, 90])
+def test_a_search_removes_copies_of_scores_only_if_ids_repeat(points, monkeypatch, copies):
+    calls, remove = [], metrics.without_copies
+    monkeypatch.setattr(metrics, "without_copies", lambda *own: calls.append(own) or remove(*own))
+    rows = TrainingRows.of(points.union(points.filter(F.col("id") < copies)), "id", FEATURES)
+    _assert_exact_areas(cross_validate(rows, [Logistic(c=(0.1, 1.0))], "auc"))
+    assert bool(calls) == bool(copies)
