@@ -276,3 +276,13 @@ def test_a_search_removes_copies_of_scores_only_if_ids_repeat(points, monkeypatc
     rows = TrainingRows.of(points.union(points.filter(F.col("id") < copies)), "id", FEATURES)
     _assert_exact_areas(cross_validate(rows, [Logistic(c=(0.1, 1.0))], "auc"))
     assert bool(calls) == bool(copies)
+
+
+def test_stored_training_rows_hold_each_feature_once(points, monkeypatch):
+    kept, store = [], training.checkpoint
+    monkeypatch.setattr(training, "checkpoint", lambda own: kept.append(own.columns) or store(own))
+    flags = {f"flag {n}": F.col("id") % 12 == n for n in range(12)}
+    flagged, names = points.withColumns(flags), [*FEATURES, *flags]
+    fold = to_pandas(TrainingRows.of(flagged, "id", names).held_out(1))
+    assert kept == [["row_id", "features", "label", "weight", "fold"]]
+    assert fold[names].equals(to_pandas(flagged.filter("fold = 1"))[names].astype(float))

@@ -16,6 +16,7 @@ from prepwright.plans.heart import flow, queries, scoring, selection
 from prepwright.plans.heart.sql import CLEANED_EXAMS
 from prepwright.plans.toy import flow as toy
 from prepwright.plans.toy.queries import toy_staged_training
+from prepwright.session import session_settings
 from prepwright.sources.datasets import (
     CENSUS_PEOPLE,
     CREDIT_APPLICATIONS,
@@ -218,3 +219,17 @@ def test_held_out_applications_affect_no_other_score(spark, awkward_dir, tmp_pat
     again = scores(tmp_path / "changed", "second")
     assert again.probability.between(0, 1).all()
     assert again[again.split != "test"].equals(found[found.split != "test"])
+
+
+def test_applications_are_prepared_in_short_methods(spark, awkward_dir, tmp_path, monkeypatch):
+    setting, limits = "spark.sql.codegen.hugeMethodLimit", []
+
+    def noting_limit(step):
+        return lambda *own, **named: limits.append(spark.conf.get(setting)) or step(*own, **named)
+
+    for name in ("training_part", "export_parquet"):
+        monkeypatch.setattr(default_risk, name, noting_limit(getattr(default_risk, name)))
+    with session_settings(spark, {setting: "65535"}):
+        source = CREDIT_APPLICATIONS.path(awkward_dir)
+        default_risk.train(spark, source, str(tmp_path), Logistic(l2=(1.0,)))
+        assert (limits, spark.conf.get(setting)) == (["8000", "8000"], "65535")
