@@ -13,7 +13,7 @@ from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from prepwright.models import training, trees
-from prepwright.models.kernel import RadialMap
+from prepwright.models.kernel import KernelSvm, RadialMap
 from prepwright.models.linear import Logistic
 from prepwright.models.storage import load_model, save_model
 from prepwright.models.training import TrainingRows
@@ -286,3 +286,15 @@ def test_stored_training_rows_hold_each_feature_once(points, monkeypatch):
     fold = to_pandas(TrainingRows.of(flagged, "id", names).held_out(1))
     assert kept == [["row_id", "features", "label", "weight", "fold"]]
     assert fold[names].equals(to_pandas(flagged.filter("fold = 1"))[names].astype(float))
+
+
+def test_a_kernel_fit_maps_each_row_once(spark, points, monkeypatch):
+    counter, mapped = spark.sparkContext.accumulator(0), RadialMap.mapped
+
+    def counting(radial_map, matrix):
+        counter.add(len(matrix))
+        return mapped(radial_map, matrix)
+
+    monkeypatch.setattr(RadialMap, "mapped", counting)
+    KernelSvm().fit(TrainingRows.of(points, "id", FEATURES), {"c": 0.1})
+    assert counter.value == 600
