@@ -298,3 +298,19 @@ def test_a_kernel_fit_maps_each_row_once(spark, points, monkeypatch):
     monkeypatch.setattr(RadialMap, "mapped", counting)
     KernelSvm().fit(TrainingRows.of(points, "id", FEATURES), {"c": 0.1})
     assert counter.value == 600
+
+
+@pytest.mark.parametrize("rare", [0, 1])
+def test_a_search_sorts_only_the_rare_class_twice(points, monkeypatch, rare):
+    negatives, roc_auc = [], metrics.roc_auc
+
+    def noting_negatives(predictions, *rest):
+        negatives.append(predictions.filter("label = 0").count())
+        return roc_auc(predictions, *rest)
+
+    monkeypatch.setattr(metrics, "roc_auc", noting_negatives)
+    label = F.when(F.expr("label = 1 AND id % 5 = 0"), rare).otherwise(1 - rare)
+    tied = points.withColumns({"label": label, "x": F.round("x")})
+    rows = TrainingRows.of(tied, "id", ["x"])
+    _assert_exact_areas(cross_validate(rows, [Logistic(c=(1.0,))], "auc"))
+    assert negatives == [tied.filter(F.col("label") == rare).count()]
