@@ -148,10 +148,10 @@ def test_the_tasks_that_judge_a_fold_follow_its_rows_and_not_its_files(points, m
 
 
 def test_growing_trees_cleans_each_exam_once(
-    spark, awkward_dir, tmp_path, cleaned_exams, small_parts, monkeypatch
+    spark, small_dir, tmp_path, cleaned_exams, small_parts, monkeypatch
 ):
     monkeypatch.setattr(selection, "FULL_TREES", [(RandomForest(), {"max_depth": 3, "trees": 3})])
-    models, found = selection.grow_tree_models(spark, HEART_EXAMS.path(awkward_dir), str(tmp_path))
+    models, found = selection.grow_tree_models(spark, HEART_EXAMS.path(small_dir), str(tmp_path))
     assert cleaned_exams.value == found.count()
     parts = models["random_forest"].classifier.parts
     leaves = [(tree.numNodes + 1) / 2 for part, _ in parts for tree in part.fitted.trees]
