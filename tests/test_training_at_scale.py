@@ -314,3 +314,19 @@ def test_a_search_sorts_only_the_rare_class_twice(points, monkeypatch, rare):
     rows = TrainingRows.of(tied, "id", ["x"])
     _assert_exact_areas(cross_validate(rows, [Logistic(c=(1.0,))], "auc"))
     assert negatives == [tied.filter(F.col("label") == rare).count()]
+
+
+def test_a_large_forest_meets_alike_rows_one_after_another(points, small_parts, monkeypatch):
+    flagged = points.withColumn("is odd", F.col("id") % 2 == 1).coalesce(1)
+    rows = TrainingRows.of(flagged, "id", ["x", "is odd"])
+    forest = RandomForest().fit(rows, {"max_depth": 3, "trees": 4})
+    expected = to_pandas(trees.PooledForest(forest.parts).apply(flagged))
+    met, apply = [], trees.TreeEnsemble.apply
+
+    def noting_order(part, frame):
+        met.append([(row["is odd"], row.x) for row in frame.collect()])
+        return apply(part, frame)
+
+    monkeypatch.setattr(trees.TreeEnsemble, "apply", noting_order)
+    assert to_pandas(forest.apply(flagged)).equals(expected)
+    assert met == [sorted(zip(expected["is odd"], expected.x))] * 2
