@@ -88,7 +88,7 @@ def _run_branch(
         f"features_{branch.name}",
         lambda: branch.split(extended, ID, test_share=TEST_SHARE, usable=usable),
     )
-    rows = cache(lambda: training_part(featured, ID, features))
+    rows = cache(lambda: training_part(featured, ID, features, as_columns=True))
 
     def train(family: LinearFamily) -> dict:
         model, _ = tune(rows(), family, branch.metric)

@@ -330,3 +330,32 @@ def test_a_large_forest_meets_alike_rows_one_after_another(points, small_parts,
     monkeypatch.setattr(trees.TreeEnsemble, "apply", noting_order)
     assert to_pandas(forest.apply(flagged)).equals(expected)
     assert met == [sorted(zip(expected["is odd"], expected.x))] * 2
+
+
+@pytest.mark.parametrize(("most_rows", "expected"), [(600, 12), (40, 15)])
+def test_tasks_grow_instead_of_multiplying_once_all_cores_have_one(
+    spark, points, monkeypatch, most_rows, expected
+):
+    whole = Logistic().fit(TrainingRows.of(points, "id", FEATURES), {"c": 1.0})
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    monkeypatch.setattr(training, "PARTITION_ROWS", 20)
+    monkeypatch.setattr(training, "TASK_ROWS", 20)
+    monkeypatch.setattr(training, "MAX_PARTITION_ROWS", most_rows)
+    rows = TrainingRows.of(points, "id", FEATURES)
+    with _stage_tasks(spark) as tasks:
+        model = Logistic().fit(rows, {"c": 1.0})
+    assert (rows.partitions, max(tasks)) == (30, expected)
+    assert model.weights == pytest.approx(whole.weights)
+
+
+def test_a_search_on_stored_columns_gives_the_scores_of_stored_vectors(points, monkeypatch):
+    def scores(as_columns):
+        rows = TrainingRows.of(with_copies, "id", FEATURES, as_columns=as_columns)
+        return to_pandas(cross_validate(rows, [Logistic(c=(1.0,))], "accuracy").predictions)
+
+    with_copies = points.union(points.filter("id < 50"))
+    expected = scores(as_columns=False)
+    monkeypatch.setattr(training, "TASK_ROWS", 100)
+    monkeypatch.setattr(training, "checkpoint", None)
+    assert len(expected) == 650
+    np.testing.assert_allclose(scores(as_columns=True), expected, atol=1e-9)
