@@ -24,7 +24,7 @@ from prepwright.plans.heart import selection
 from prepwright.plans.heart.features import Preparation
 from prepwright.session import working_ahead
 from prepwright.sources.datasets import HEART_EXAMS, STAT_PAGES
-from tests.helpers import auc, to_pandas
+from tests.helpers import auc, plan_of, to_pandas
 
 FEATURES = ["x", "y"]
 
@@ -359,3 +359,17 @@ def test_a_search_on_stored_columns_gives_the_scores_of_stored_vectors(points, m
     monkeypatch.setattr(training, "checkpoint", None)
     assert len(expected) == 650
     np.testing.assert_allclose(scores(as_columns=True), expected, atol=1e-9)
+
+
+def test_all_values_of_c_share_one_pass_over_the_held_out_rows(points):
+    rows, family = TrainingRows.of(points, "id", FEATURES), KernelSvm(c=(0.1, 1.0))
+    held_out = rows.held_out(0).withColumn("x", F.when(F.col("row_id") > 0, F.col("x")))
+    (group,) = family.grid()
+    scored = family.predict_points(rows.without_fold(0), group, held_out)
+    assert plan_of(scored).count("ArrowEvalPython") == 1
+    found = to_pandas(scored)
+    for point, params in enumerate(group):
+        alone = to_pandas(family.fit(rows.without_fold(0), params).apply(held_out))
+        columns = ["row_id", "score", "prediction"]
+        assert alone.score.isna().sum() == 1
+        np.testing.assert_allclose(found[found.point == point][columns], alone[columns], atol=1e-9)
